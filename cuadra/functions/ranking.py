@@ -44,8 +44,8 @@ def position_within_groups(df: DataFrame, keys: list[str], order: list[Column],
     aggs = [F.min("_g").alias("_first")]
     if size_name:
         aggs.append(F.count(F.lit(1)).alias(size_name))
-    firsts = ranked.groupBy(*keys).agg(*aggs)
-    joined = ranked.join(firsts, [ranked[k].eqNullSafe(firsts[k]) for k in keys])
-    out = joined.select(*[ranked[c] for c in ranked.columns],
-                        *[firsts[c] for c in firsts.columns if c not in keys])
-    return out.withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    firsts = ranked.groupBy(*keys).agg(*aggs).select(*renamed, *[a for a in ["_first", size_name] if a])
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = ranked.join(firsts, cond).drop(*[f"_key{i}" for i in range(len(keys))])
+    return joined.withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
