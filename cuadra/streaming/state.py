@@ -1,0 +1,50 @@
+"""Batch-versioned tables written from ``foreachBatch``.
+
+Each micro-batch writes its results as ``<root>/<name>/batch=<id>`` and
+reads the newest committed version below its own id. A batch replayed after
+a restart (same id, same input) rewrites the same version from the same
+predecessor, so the sink is exactly-once without a transactional format.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Batch ids of ``name`` whose write committed (``_SUCCESS`` present)."""
+    base, fs = _fs(spark, f"{root}/{name}")
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        leaf = status.getPath().getName()
+        if leaf.startswith("batch=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(leaf.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest(spark: SparkSession, root: str, name: str, schema, before: int | None = None) -> DataFrame | None:
+    """Newest committed version of ``name`` (below ``before`` if given)."""
+    ids = [b for b in committed_batches(spark, root, name) if before is None or b < before]
+    if not ids:
+        return None
+    return spark.read.schema(schema).parquet(f"{root}/{name}/batch={ids[-1]}")
+
+
+def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    path = f"{root}/{name}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_glob(base: str, name: str) -> str:
+    """A file-stream source path for one stored table file."""
+    return f"{base.rstrip('/')}/{name}.parquet*"
