@@ -93,7 +93,7 @@ class KeyedRegister:
     required: list[str]
     time_field: str
     build: Callable[[Column, Column, Column], dict]   # (payload, received_at, is_create) -> fields
-    on_delete: dict = field(default_factory=dict)     # field -> Column applied by a soft delete
+    on_delete: dict = field(default_factory=dict)     # field -> value set by a soft delete
     extra_refusal: Callable[[DataFrame], Column] | None = None
 
 
@@ -149,14 +149,14 @@ def _rule_tags_not_text(df: DataFrame) -> Column:
 INCIDENTS = KeyedRegister(
     "incidencias", "id_bitacora", INCIDENT_MODEL, INCIDENT_PAYLOAD, "CREATE", "UPDATE", "CLOSE",
     ["poliza_id_nk", "severidad", "descripcion_error", "valores"], "fec_actualizacion",
-    _incident_record, {"activo": F.lit(False), "status": F.lit("CERRADA-MANUAL")})
+    _incident_record, {"activo": False, "status": "CERRADA-MANUAL"})
 REQUESTS = KeyedRegister(
     "pedimentos", "id_pedimento", REQUEST_MODEL, REQUEST_PAYLOAD, "CREATE", "UPDATE", "DELETE",
-    ["titulo"], "fec_status", _request_record, {"activo": F.lit(False), "status": F.lit("CANCELADO")})
+    ["titulo"], "fec_status", _request_record, {"activo": False, "status": "CANCELADO"})
 RULES = KeyedRegister(
     "reglas", "id_incidencia", RULE_MODEL, RULE_PAYLOAD, "CREATE", "UPDATE", "DELETE",
     ["nombre_funcion", "severidad"], "fec_status", _rule_record,
-    {"activo": F.lit(False), "status": F.lit("INACTIVO")}, _rule_tags_not_text)
+    {"activo": False, "status": "INACTIVO"}, _rule_tags_not_text)
 
 
 def decide_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) -> d
     for f in fields:
         base = F.when(F.col("_rep_id").isNotNull(), F.col("_rep")[f]).otherwise(F.col("_cur")[f])
         if f in spec.on_delete:
-            base = F.when(deleted, spec.on_delete[f]).otherwise(base)
+            base = F.when(deleted, F.lit(spec.on_delete[f])).otherwise(base)
         if f == spec.time_field:
             base = F.when(F.col("_last_at").isNotNull(), F.col("_last_at")).otherwise(base)
         out_cols.append(base.cast(spec.model[f].dataType).alias(f))
