@@ -15,13 +15,14 @@ from cuadra.functions.dates import schema_of_period
 from cuadra.functions.text import trim_spaces_tabs
 
 # One CSV field at the start of the text: a double-quoted field (doubled
-# quotes escape, text after the closing quote kept), an unquoted field, or
-# an empty one.
-FIELD = r'"(?:[^"]|"")*"[^,]*|[^",][^,]*|'
+# quotes escape; text after the closing quote, which cannot start with a
+# quote, is kept), an unquoted field, or an empty one.
+QUOTED = r'"(?:[^"]|"")*"(?:[^",][^,]*)?'
+FIELD = rf'{QUOTED}|[^",][^,]*|'
 FIRST_FIELD = rf"^({FIELD})(?:,|$)"
 FIRST_TWO_AND_REST = rf"^({FIELD}),({FIELD}),(.*)$"
 # A line has three or more fields exactly when two fields each end in a comma.
-THREE_OR_MORE_FIELDS = r'^(?:(?:"(?:[^"]|"")*+"[^,]*|[^",][^,]*|),){2}'
+THREE_OR_MORE_FIELDS = rf"^(?:(?:{FIELD}),){{2}}"
 # Commas and underscores between two digits are digit-group separators.
 DIGIT_SEPARATOR = r"(?<=[0-9])[,_](?=[0-9])"
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
@@ -38,7 +39,7 @@ def _unquote(field: Column) -> Column:
 def _third_field(rest: Column) -> Column:
     closed = rest.rlike(r'^"(?:[^"]|"")*"')
     return (F.when(rest.startswith('"') & closed,
-                   _unquote(F.regexp_extract(rest, r'^("(?:[^"]|"")*"[^,]*)', 1)))
+                   _unquote(F.regexp_extract(rest, rf"^({QUOTED})", 1)))
             .when(rest.startswith('"'), F.regexp_replace(F.substring(rest, 2, 1 << 30), '""', '"'))
             .otherwise(F.substring_index(rest, ",", 1)))
 
