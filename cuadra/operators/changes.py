@@ -389,7 +389,8 @@ def update_by_key(raws: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     known = F.coalesce(F.col("_stored"), F.lit(False))
     return j.select("change_id", F.col("register").alias("registro"), "doc_id",
                     F.when(known, "applied").otherwise("unknown_key").alias("outcome"),
-                    F.when(known, F.size(F.json_object_keys("payload"))).cast("int").alias("campos"))
+                    F.when(known & F.json_object_keys("payload").isNotNull(),
+                           F.size(F.json_object_keys("payload"))).cast("int").alias("campos"))
 
 
 def soft_delete(raws: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
