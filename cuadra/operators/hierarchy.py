@@ -4,9 +4,9 @@
 (nearest first) by pointer doubling: each round joins every unfinished node
 to the node at the far end of its known chain and appends that node's
 chain, so chains double in length per round and a chain of depth ``d``
-needs about ``log2(d)`` rounds, not ``d``. Each round is checkpointed to the
-shared checkpoint folder, which cuts the lineage (the plan would otherwise
-double per round) and lets a restarted job resume from files. Cycles stop
+needs about ``log2(d)`` rounds, not ``d``. Each round is written to the shared
+checkpoint folder and read back, which cuts the lineage (the plan would
+otherwise double per round) and keeps finished rounds on shared storage. Cycles stop
 the walk: a chain ends at the first repeat.
 
 The join key of a round is the far end of each chain; many nodes of one
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.ranking import global_position
-from cuadra.session import checkpoint_root
+from cuadra.session import new_run_dir
 
 # States of a chain: still walking, ended at a node without parent, ended at
 # a node whose parent id names nothing, or ran into a repeat.
@@ -39,27 +39,35 @@ def ancestor_chains(edges: DataFrame) -> DataFrame:
     (state ``missing``) or a repeat (state ``cycle``); distinct, nearest
     first, never the node itself. ``on_cycle``: following parents returns
     to the node.
+
+    Finished nodes never change again, so each round writes only the nodes
+    it advanced, split by state; the far-end lookup reads every finished
+    part plus the current open part. Whether anything is still open is a
+    file-listing check, not a Spark job.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    work = new_run_dir(spark, "ancestor-rounds")
     ids = edges.select(F.col("id").alias("_known"))
     e = edges.join(ids, edges["parent"] == ids["_known"], "left")
     no_parent = F.col("parent").isNull() | (F.col("parent") == "")
     self_loop = F.col("parent") == F.col("id")
     state = (F.when(no_parent, ROOT).when(F.col("_known").isNull(), MISSING)
              .when(self_loop, CYCLE).otherwise(OPEN))
-    cur = e.select(
+    first = e.select(
         "id", "parent",
         F.when(state == OPEN, F.array(F.col("parent"))).otherwise(
             F.array().cast("array<string>")).alias("anc"),
         state.alias("state"),
         F.coalesce(self_loop & ~no_parent, F.lit(False)).alias("on_cycle"))
-    cur = cur.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        if cur.filter(F.col("state") == OPEN).limit(1).count() == 0:
-            return cur
-        far = cur.select(F.col("id").alias("_t"), F.col("anc").alias("_tanc"),
-                         F.col("state").alias("_tstate"))
-        walking = cur.filter(F.col("state") == OPEN).withColumn("_tip", F.try_element_at("anc", F.lit(-1)))
+    schema = first.schema
+    done, open_path = _write_round(first, f"{work}/round=0")
+    for step in range(1, MAX_ROUNDS + 1):
+        if open_path is None:
+            return _read(spark, schema, done)
+        walking = _read(spark, schema, [open_path]).withColumn(
+            "_tip", F.try_element_at("anc", F.lit(-1)))
+        far = _read(spark, schema, done + [open_path]).select(
+            F.col("id").alias("_t"), F.col("anc").alias("_tanc"), F.col("state").alias("_tstate"))
         stepped = walking.join(far, walking["_tip"] == far["_t"], "inner")
         seq = F.concat(F.array(F.col("id")), F.col("anc"), F.col("_tanc"))
         distinct = F.array_distinct(seq)
@@ -69,10 +77,35 @@ def ancestor_chains(edges: DataFrame) -> DataFrame:
             "id", "parent", F.slice(distinct, 2, F.size(distinct)).alias("anc"),
             F.when(repeat, CYCLE).otherwise(F.col("_tstate")).alias("state"),
             (F.col("on_cycle") | returns).alias("on_cycle"))
-        cur = cur.filter(F.col("state") != OPEN).unionByName(advanced).checkpoint(eager=True)
+        finished, open_path = _write_round(advanced, f"{work}/round={step}")
+        done = done + finished
     raise RuntimeError("ancestor walk did not finish")
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _write_round(df: DataFrame, path: str) -> tuple[list[str], str | None]:
+    """Write one round to the shared folder split by state; return the
+    finished parts and the open part (None when nothing is open). The next
+    round's plan starts at a file scan, and a lost executor costs at most
+    the current round."""
+    df.withColumn("_part", F.col("state")).write.partitionBy("_part").parquet(path)
+    spark = df.sparkSession
+    finished = [f"{path}/_part={s}" for s in (ROOT, MISSING, CYCLE) if _exists(spark, f"{path}/_part={s}")]
+    open_part = f"{path}/_part={OPEN}"
+    return finished, (open_part if _exists(spark, open_part) else None)
+
+
+def _read(spark, schema, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def request_edges(requests: DataFrame) -> DataFrame:
     """Parent of a request: the request whose doc_id equals
     ``id_pedimento_padre`` exactly (no trimming)."""
