@@ -56,16 +56,26 @@ def latest_per_key(candidates: DataFrame, key: list[str], order: str) -> DataFra
     return candidates.groupBy(*key).agg(packed).select(*key, "_r.*")
 
 
-def control_upsert(stored: DataFrame, candidates: DataFrame, run_id: str, as_of) -> DataFrame:
+def row_violation() -> "F.Column":
+    """A candidate row breaks a per-row constraint (null, length, status)."""
+    return (F.col("database").isNull() | F.col("tabla").isNull() | F.col("unloaded").isNull()
+            | F.col("copied").isNull() | (F.char_length("database") > MAX_DATABASE_LENGTH)
+            | (F.char_length("tabla") > MAX_TABLA_LENGTH)
+            | ~F.coalesce(F.col("estatus").isin(STATUSES), F.lit(False)))
+
+
+def control_upsert(stored: DataFrame, candidates: DataFrame, run_id: str, as_of,
+                   latest: bool = False) -> DataFrame:
     """Merge reconciliation results into the stored control rows.
 
-    The last line per key wins; a key with a change takes its counts, status
+    The last line per key wins (``latest=True`` when ``candidates`` already
+    holds one row per key); a key with a change takes its counts, status
     and note (even null) and the run's id and time; every other stored row
     is kept as it is. Nothing is deleted, and applying the same changes
     twice gives the same table.
     """
-    changes = latest_per_key(candidates, CONTROL_KEY, "line_id").select(
-        *CONTROL_KEY, "unloaded", "copied", "estatus", "observaciones")
+    chosen = candidates if latest else latest_per_key(candidates, CONTROL_KEY, "line_id")
+    changes = chosen.select(*CONTROL_KEY, "unloaded", "copied", "estatus", "observaciones")
     changed = changes.select(
         *CONTROL_KEY, "unloaded", "copied",
         (F.col("unloaded") - F.col("copied")).alias("diferencia"), "estatus",
@@ -191,13 +201,6 @@ def period_labels(landed_tables: DataFrame, control_totals: DataFrame) -> DataFr
         F.format_string("insumos_%04d%02d", anio, mes).alias("esquema_rebuilt"))
 
 
-def constraint_refusals_keys(candidates: DataFrame) -> DataFrame:
-    """Keys of the latest candidate line that breaks any constraint."""
-    latest = latest_per_key(candidates, CONTROL_KEY, "line_id")
-    bad = control_constraints(candidates).filter(F.col("violation") != "duplicate_key")
-    return latest.join(bad.select("line_id").distinct(), "line_id", "left_semi").select(*CONTROL_KEY)
-
-
 __all__ = ["control_constraints", "control_upsert", "prepare_period_control", "control_summary",
            "discrepancy_ranking", "report_lines", "discrepancy_alerts", "discrepancy_report",
            "control_drift", "period_labels", "stored_control", "latest_per_key", "schema_of_period"]

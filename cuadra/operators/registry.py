@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import ts_literal
 from cuadra.functions.formatting import folio
-from cuadra.functions.joins import broadcast_if_small
 from cuadra.functions.ranking import position_within_groups
 from cuadra.functions.text import is_blank, split_tags
 
@@ -80,7 +79,8 @@ def dangling_references(incidents: DataFrame, requests: DataFrame, comments: Dat
 
     The distinct referenced values are checked against the target ids first
     (a small set even when one request or user is hot), and only the values
-    found missing are joined back to the links.
+    found missing are joined back to the links; AQE broadcasts that set when
+    its measured size is small.
     """
     def links(df: DataFrame, origen: str, id_col: str, campo: str, value, target: str) -> DataFrame:
         return df.select(F.lit(origen).alias("origen"), F.col(id_col).alias("id_origen"),
@@ -103,7 +103,7 @@ def dangling_references(incidents: DataFrame, requests: DataFrame, comments: Dat
                .unionByName(users.select(F.lit("user").alias("_target"), F.col("doc_id").alias("valor"))))
     values = all_links.select("_target", "valor").distinct()
     missing = values.join(targets, ["_target", "valor"], "left_anti")
-    return (all_links.join(broadcast_if_small(missing), ["_target", "valor"], "left_semi")
+    return (all_links.join(missing, ["_target", "valor"], "left_semi")
             .select("origen", "id_origen", "campo", "valor").distinct())
 
 

@@ -52,11 +52,16 @@ def active_rules(rules: DataFrame) -> DataFrame:
 
 
 def _in_scope(rule_col: str, row_col: str) -> Column:
-    return is_blank(F.col(rule_col)) | (F.col(rule_col) == F.col(row_col))
+    """The rule's scope field is blank (flag computed once per rule, before
+    the broadcast) or equals the row's value."""
+    return F.col(f"{rule_col}_any") | (F.col(rule_col) == F.col(row_col))
 
 
 def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
-    """One row per distinct (row_id, rule) where an active rule in scope fails."""
+    """One row per distinct (row_id, rule) where an active rule in scope fails.
+
+    Landed rows with the same row_id are copies, so the distinct over the
+    output columns keeps one row per (row_id, rule)."""
     checks = check_failures()
     failing = F.array_compact(F.array(*[
         F.when(fails, F.struct(F.lit(name).alias("fn"), value.alias("valor")))
@@ -70,12 +75,14 @@ def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
         F.col("linea_producto").alias("_r_linea"), F.col("ramo").alias("_r_ramo"),
         F.col("subramo").alias("_r_subramo"), F.col("cve_producto").alias("_r_producto"),
         F.col("descripcion").alias("_r_desc"))
+    for c in ("_r_linea", "_r_ramo", "_r_subramo", "_r_producto"):
+        r = r.withColumn(f"{c}_any", is_blank(c))
     j = failures.join(broadcast_if_small(r), "nombre_funcion")
     scoped = j.filter(_in_scope("_r_linea", "linea_negocio") & _in_scope("_r_ramo", "ramo")
                       & _in_scope("_r_subramo", "subramo") & _in_scope("_r_producto", "cve_producto"))
     return scoped.select("row_id", "esquema", "tabla", "id_regla", "nombre_funcion",
                          F.col("_sev").alias("severidad"), "poliza_id", "valor_incorrecto",
-                         F.col("_r_desc").alias("descripcion")).dropDuplicates(["row_id", "id_regla"])
+                         F.col("_r_desc").alias("descripcion")).distinct()
 
 
 def failures_to_incidents(failures: DataFrame, existing_ids: DataFrame, as_of_col: Column) -> DataFrame:

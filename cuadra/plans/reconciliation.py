@@ -19,7 +19,7 @@ from cuadra.session import job_dir, new_run_dir
 from cuadra.sources import catalog
 from cuadra.sources.manifest import manifest_scan
 from cuadra.sources.schemas import CONTROL_MODEL
-from cuadra.sources.sinks import publish_partitions
+from cuadra.sources.sinks import path_exists, publish_partitions
 from cuadra.sources.tables import Tables
 
 
@@ -161,9 +161,12 @@ def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of)
     parsed = reconcile.manifest_parse(scan)
     candidates = reconcile.reconcile_counts(parsed, counts)
     refusals = ctl.control_constraints(candidates)
-    refused_keys = ctl.constraint_refusals_keys(candidates)
-    accepted = candidates.join(refused_keys, ctl.CONTROL_KEY, "left_anti")
-    merged = ctl.control_upsert(stored, accepted, run_id, as_of)
+    # The last line of each key decides; a key whose last line breaks a
+    # per-row constraint is not stored (its stored row, if any, stays).
+    latest = ctl.latest_per_key(candidates.withColumn("_bad", ctl.row_violation()),
+                                ctl.CONTROL_KEY, "line_id")
+    accepted = latest.filter(~F.col("_bad")).drop("_bad")
+    merged = ctl.control_upsert(stored, accepted, run_id, as_of, latest=True)
     if periods is None:
         listed = scan.select(schema_of_period("periodo").alias("esquema")).distinct()
         merged = merged.join(listed, "esquema", "left_semi")
@@ -171,6 +174,13 @@ def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of)
             "refusals": refusals}
 
 
+def _staging_for(spark: SparkSession, base: str, target: str) -> str | None:
+    """A staging folder when the target is the stored control table itself."""
+    stored = f"{base.rstrip('/')}/control_totals.parquet"
+    same = target.rstrip("/") in (stored, base.rstrip("/"))
+    return new_run_dir(spark, "staging") if same else None
+
+
 def monthly_reconciliation_job(spark: SparkSession, base: str, period: str, run_id: str,
                                as_of, target: str) -> dict:
     """Reconcile one period and publish its partition of the control table
@@ -179,8 +189,8 @@ def monthly_reconciliation_job(spark: SparkSession, base: str, period: str, run_
     if not (len(period) == 6 and period.isdigit()):
         raise ValueError("period must be six digits (yyyyMM)")
     out = reconcile_periods(Tables(spark, base), [period], run_id, as_of)
-    staging = new_run_dir(spark, "staging")
-    publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS), target, ["esquema"], staging)
+    publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
+                       ["esquema"], _staging_for(spark, base, target))
     out["published"] = (spark.read.schema(CONTROL_MODEL).parquet(target)
                         .filter(F.col("esquema") == f"insumos_{period}")
                         .select(*ctl.CONTROL_COLUMNS))
@@ -204,18 +214,16 @@ def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_
                      .filter(F.col("periodo").isNotNull()).collect())
     progress = job_dir(spark, "backfill-progress", f"{target}|{run_id}")
     done: set[str] = set()
-    try:
-        done = {r["periodo"] for r in spark.read.parquet(progress).collect()}
-    except Exception:
-        done = set()
+    if path_exists(spark, progress):
+        done = {r["periodo"] for r in spark.read.schema("periodo string").parquet(progress).collect()}
     todo = [p for p in periods if p not in done]
     size = periods_per_batch or max(len(todo), 1)
     rejects = []
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
         out = reconcile_periods(t, batch, run_id, as_of)
-        staging = new_run_dir(spark, "staging")
-        publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS), target, ["esquema"], staging)
+        publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
+                           ["esquema"], _staging_for(spark, base, target))
         spark.createDataFrame([(p,) for p in batch], "periodo string").write.mode("append").parquet(progress)
         rejects.append(out["rejects"])
     published = spark.read.schema(CONTROL_MODEL).parquet(target).select(*ctl.CONTROL_COLUMNS)
@@ -235,8 +243,7 @@ def discrepancy_report_job(spark: SparkSession, base: str, target: str) -> DataF
     """Write one alert record per period with discrepancies (partitioned by
     ``esquema``) and return the published alerts."""
     report = ctl.discrepancy_report(Tables(spark, base).control_totals)
-    staging = new_run_dir(spark, "staging")
-    publish_partitions(report, target, ["esquema"], staging)
+    publish_partitions(report.repartition("esquema"), target, ["esquema"])
     return spark.read.schema(report.schema).parquet(target).select(*report.columns)
 
 

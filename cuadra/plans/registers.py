@@ -17,7 +17,7 @@ from cuadra.sources import registers as reg
 from cuadra.sources.exports import (INCIDENT_EXPORT_COLUMNS, REQUEST_EXPORT_COLUMNS,
                                     export_incidents_frame, export_requests_frame)
 from cuadra.sources.schemas import INCIDENT_MODEL, REQUEST_MODEL, RULE_MODEL, USER_MODEL
-from cuadra.sources.sinks import publish_snapshot, read_csv, write_csv
+from cuadra.sources.sinks import path_exists, publish_snapshot, read_csv, write_csv
 from cuadra.sources.tables import Tables
 
 
@@ -149,8 +149,7 @@ def match_counts(t: Tables, params: dict | None = None) -> DataFrame:
         cnt = F.count(F.lit(1)) if cond is None else F.count_if(cond)
         parts.append(tables[name].agg(cnt.cast("long").alias("matches"))
                      .select(F.lit(name).alias("search"), "matches"))
-    matches = search.request_search_fields(t.work_requests, **p.get("request_search_fields", {}))
-    closure = hierarchy.ancestor_closure(t.work_requests, matches)
+    closure = search_with_ancestors(t.work_requests, p.get("request_search_fields", {}))
     parts.append(closure.agg(F.count(F.lit(1)).alias("matches"))
                  .select(F.lit("request_search_with_ancestors").alias("search"), "matches"))
     out = parts[0]
@@ -165,9 +164,18 @@ def run_match_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # -------------------------------------------------------------- hierarchy
 
+def search_with_ancestors(requests: DataFrame, params: dict | None = None) -> DataFrame:
+    """Browser request search plus every ancestor of its matches. With no
+    predicate every request matches, and ancestors are requests too, so the
+    closure is the register itself and no walk is needed."""
+    params = params or {}
+    if not search.request_search_fields_predicates(**params):
+        return requests.select(F.col("doc_id").alias("id_pedimento"), F.lit(True).alias("es_match"))
+    return hierarchy.ancestor_closure(requests, search.request_search_fields(requests, **params))
+
+
 def run_ancestor_closure(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return hierarchy.ancestor_closure(t.work_requests, search.request_search_fields(t.work_requests))
+    return search_with_ancestors(Tables(spark, base).work_requests)
 
 
 def run_tree_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -205,13 +213,9 @@ def comment_append_job(spark: SparkSession, submitted: DataFrame, target: str, a
     ``target``: rows whose id is already stored are left alone, earlier
     files are never rewritten, and a rerun appends nothing."""
     new = registry.comment_append(submitted, as_of)
-    try:
+    if path_exists(spark, target):
         stored = spark.read.schema(new.schema).parquet(target)
-        stored.limit(1).count()
         new = new.join(stored.select("id_comentario"), "id_comentario", "left_anti")
-    except Exception as exc:  # no stored table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     staged = new_run_dir(spark, "staging")
     new.write.parquet(staged)
     spark.read.schema(new.schema).parquet(staged).write.mode("append").parquet(target)

@@ -9,8 +9,12 @@ from cuadra.functions.dates import ts_literal
 from cuadra.operators import rules
 from cuadra.plans import defaults
 from cuadra.session import new_run_dir
+from cuadra.sources.sinks import path_exists
 from cuadra.sources.tables import Tables
 
+INCIDENT_ROWS = ("id_bitacora string, poliza_id_nk string, severidad string, status string, "
+                 "fase_proceso string, fec_deteccion timestamp_ntz, descripcion_error string, "
+                 "valor_incorrecto string, activo boolean")
 FAILURE_COLUMNS = ["row_id", "esquema", "tabla", "id_regla", "nombre_funcion", "severidad",
                    "poliza_id", "valor_incorrecto"]
 
@@ -27,14 +31,12 @@ def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str,
     t = Tables(spark, base)
     failures = rules.apply_rules(t.quality_rules, t.landed_rows)
     existing = t.incidents.select("doc_id")
-    try:
-        appended = spark.read.parquet(target).select(F.col("id_bitacora").alias("doc_id"))
-        appended.limit(1).count()
-        existing = existing.unionByName(appended)
-    except Exception as exc:  # nothing appended yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if path_exists(spark, target):
+        appended = spark.read.schema(INCIDENT_ROWS).parquet(target)
+        existing = existing.unionByName(appended.select(F.col("id_bitacora").alias("doc_id")))
     new = rules.failures_to_incidents(failures, existing, ts_literal(as_of))
+    # The new rows are materialised first: the append then never races the
+    # read of ``target`` that decided which ids are new.
     staged = new_run_dir(spark, "staging")
     new.write.parquet(staged)
     added = spark.read.schema(new.schema).parquet(staged)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,14 +25,16 @@ def stage(df: DataFrame, staging_path: str) -> DataFrame:
 
 
 def publish_partitions(df: DataFrame, target: str, partition_cols: list[str],
-                       staging_path: str) -> None:
+                       staging_path: str | None = None) -> None:
     """Replace only the partitions present in ``df`` under ``target``.
 
     Dynamic partition overwrite stages the new files and swaps the touched
     partitions in at job commit, so readers never see half a period and
-    untouched partitions are never rewritten.
+    untouched partitions are never rewritten. When ``df`` reads ``target``
+    itself, pass ``staging_path``: the result is first materialised there,
+    so the overwrite never deletes files its own plan still reads.
     """
-    staged = stage(df, staging_path)
+    staged = stage(df, staging_path) if staging_path else df
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(target))
@@ -46,7 +48,7 @@ def publish_snapshot(df: DataFrame, target: str, version: str) -> str:
     job publishes the same snapshot once.
     """
     path = f"{target.rstrip('/')}/version={version}"
-    if not _fs_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
     return path
 

@@ -86,3 +86,14 @@ def test_chain_results_survive_repartition(spark, sf001):
     a = sorted(map(tuple, hierarchy.tree_flatten(reqs).collect()))
     b = sorted(map(tuple, hierarchy.tree_flatten(reqs.repartition(7)).collect()))
     assert a == b
+
+
+def test_search_with_ancestors_with_and_without_predicates(spark):
+    from cuadra.plans.registers import search_with_ancestors
+    reqs = spark.createDataFrame(
+        [("R1", None, "raíz", None), ("A", "R1", "hijo", ["#x"]), ("B", "A", "nieto", None), ("C", "Q", "huérfano", None)],
+        "doc_id string, id_pedimento_padre string, titulo string, tags_pedimento array<string>")
+    everything = {r["id_pedimento"]: r["es_match"] for r in search_with_ancestors(reqs).collect()}
+    assert everything == {"R1": True, "A": True, "B": True, "C": True}
+    got = {r["id_pedimento"]: r["es_match"] for r in search_with_ancestors(reqs, {"texto": "niet"}).collect()}
+    assert got == {"B": True, "A": False, "R1": False}
