@@ -187,9 +187,23 @@ def decide_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) ->
     return ch.withColumn("reason", reason)
 
 
-def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) -> dict:
-    """New snapshot of a keyed register, refusals, and per-document stats."""
+def release(out: dict) -> None:
+    """Drop the cached intermediates of an ``apply_*`` result."""
+    for df in out.get("cached", []):
+        df.unpersist()
+
+
+def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame,
+                cache: bool = False) -> dict:
+    """New snapshot of a keyed register, refusals, and per-document stats
+    (last applied change and number of applied changes).
+
+    With ``cache`` the decided changes are kept (memory, spilling to disk)
+    so writing the three outputs decides the feed once; ``release`` frees
+    them."""
     decided = decide_keyed(spec, stored, changes)
+    if cache:
+        decided = decided.persist()
     applied = decided.filter(F.col("reason").isNull())
     fields = [f.name for f in spec.model.fields if f.name != spec.key]
     is_create = F.col("action") == spec.create
@@ -203,6 +217,8 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) -> d
         F.max_by("received_at", "change_id").alias("_last_at"),
         F.max("change_id").alias("last_change_id"),
         F.count(F.lit(1)).alias("applied"))
+    if cache:
+        per_doc = per_doc.persist()
     cur = stored.select(F.col(spec.key).alias("doc_id"),
                         F.struct(*[F.col(f) for f in fields]).alias("_cur"))
     j = cur.join(per_doc, "doc_id", "full")
@@ -216,12 +232,12 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) -> d
             base = F.when(F.col("_last_at").isNotNull(), F.col("_last_at")).otherwise(base)
         out_cols.append(base.cast(spec.model[f].dataType).alias(f))
     snapshot = j.select(*out_cols)
-    stats = per_doc.join(snapshot.select(F.col(spec.key).alias("doc_id"), "activo"), "doc_id").select(
-        F.lit(spec.name).alias("registro"), "doc_id", "last_change_id", "activo",
-        F.col("applied").cast("long"))
+    stats = per_doc.select(F.lit(spec.name).alias("registro"), "doc_id", "last_change_id",
+                           F.col("applied").cast("long"))
     refusals = decided.filter(F.col("reason").isNotNull()).select(
         "change_id", F.col("register").alias("registro"), "doc_id", "action", "reason")
-    return {"snapshot": snapshot, "refusals": refusals, "stats": stats}
+    return {"snapshot": snapshot, "refusals": refusals, "stats": stats,
+            "cached": [decided, per_doc] if cache else []}
 
 
 # --------------------------------------------------------------------- users
@@ -308,9 +324,10 @@ def _users_fold(stored: DataFrame, ops: DataFrame, edits_only: bool) -> DataFram
     return folded
 
 
-def apply_users(stored: DataFrame, changes: DataFrame) -> dict:
+def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> dict:
     """New user register: upserts, updates, soft deletes and responsibility
-    edits in change order per user; resends ignored."""
+    edits in change order per user; resends ignored. ``cache`` as in
+    ``apply_keyed``."""
     ch = feed(changes, "usuarios")
     pre = (F.when(F.col("doc_id").isNull(), "null_doc_id").when(F.col("_resent"), "resent")
            .when(F.col("_keys").isNull(), "unparseable_payload"))
@@ -318,6 +335,9 @@ def apply_users(stored: DataFrame, changes: DataFrame) -> dict:
     early = ch.filter(F.col("reason").isNotNull()).select(
         "change_id", F.col("register").alias("registro"), "doc_id", "action", "reason")
     folded = _users_fold(stored, _user_ops(ch.filter(F.col("reason").isNull())), edits_only=False)
+    if cache:
+        ch = ch.persist()
+        folded = folded.persist()
     exists = folded.filter(F.col("_s.exists"))
     new_rows = exists.select(F.col("doc_id").alias("id_usuario"),
                              *[F.col("_s.row")[f].alias(f) for f in USER_FIELDS])
@@ -329,8 +349,9 @@ def apply_users(stored: DataFrame, changes: DataFrame) -> dict:
         "change_id", F.col("register").alias("registro"), "doc_id", "action", "reason")
     stats = folded.filter(F.col("_s.applied") > 0).select(
         F.lit("usuarios").alias("registro"), "doc_id", F.col("_s.last_id").alias("last_change_id"),
-        F.col("_s.row.activo").alias("activo"), F.col("_s.applied").cast("long").alias("applied"))
-    return {"snapshot": snapshot, "refusals": early.unionByName(late), "stats": stats}
+        F.col("_s.applied").cast("long").alias("applied"))
+    return {"snapshot": snapshot, "refusals": early.unionByName(late), "stats": stats,
+            "cached": [ch, folded] if cache else []}
 
 
 def edit_responsibilities(users: DataFrame, changes: DataFrame) -> DataFrame:

@@ -25,22 +25,23 @@ TABLE = {"incidencias": "incidents", "pedimentos": "work_requests", "reglas": "q
          "usuarios": "gov_users"}
 
 
-def apply_changes(register: str, stored_raw: DataFrame, changes: DataFrame) -> dict:
+def apply_changes(register: str, stored_raw: DataFrame, changes: DataFrame, cache: bool = False) -> dict:
     stored = CONFORM[register](stored_raw)
     if register == "usuarios":
-        return chg.apply_users(stored, changes)
-    return chg.apply_keyed(SPECS[register], stored, changes)
+        return chg.apply_users(stored, changes, cache=cache)
+    return chg.apply_keyed(SPECS[register], stored, changes, cache=cache)
 
 
 def apply_register_changes(spark: SparkSession, base: str, register: str, target: str) -> dict:
     """Apply the feed to one register and publish snapshot and refusals."""
     t = Tables(spark, base)
     changes = t.register_changes
-    out = apply_changes(register, getattr(t, TABLE[register]), changes)
+    out = apply_changes(register, getattr(t, TABLE[register]), changes, cache=True)
     last = changes.filter(F.col("register") == register).agg(F.max("change_id")).first()[0]
     version = f"through-{last if last is not None else 'none'}"
     snap_path = publish_snapshot(out["snapshot"], f"{target}/{register}", version)
     ref_path = publish_snapshot(out["refusals"], f"{target}/{register}_refused", version)
+    chg.release(out)
     out["published"] = spark.read.schema(out["snapshot"].schema).parquet(snap_path)
     out["published_refusals"] = spark.read.schema(out["refusals"].schema).parquet(ref_path)
     return out

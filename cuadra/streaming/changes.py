@@ -6,13 +6,16 @@ Each micro-batch (the feed arrives in change_id order):
 2. applies the rest to the newest committed snapshot of each register with
    the same set-at-a-time rules as the batch jobs;
 3. writes the four new snapshots, the refused changes (quarantine), the
-   per-document counters and the hash table as versions of this batch.
+   per-document counters and the hash table as versions of this batch; the
+   four registers are independent and their Spark jobs run side by side.
 A replayed batch rewrites its own versions from the same predecessors, so
 nothing is applied twice or lost across restarts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,9 +44,9 @@ def content_hash() -> F.Column:
 
 def apply_on_snapshot(register: str, snapshot: DataFrame, changes: DataFrame) -> dict:
     if register == "usuarios":
-        return chg.apply_users(snapshot, changes)
+        return chg.apply_users(snapshot, changes, cache=True)
     spec = {"incidencias": chg.INCIDENTS, "pedimentos": chg.REQUESTS, "reglas": chg.RULES}[register]
-    return chg.apply_keyed(spec, snapshot, changes)
+    return chg.apply_keyed(spec, snapshot, changes, cache=True)
 
 
 def change_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str,
@@ -51,32 +54,37 @@ def change_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
     hashed = batch.withColumn("_h", content_hash())
     seen = latest(spark, out_root, SEEN, SEEN_SCHEMA, before=batch_id)
     seen = seen if seen is not None else spark.createDataFrame([], SEEN_SCHEMA)
-    fresh = hashed.join(seen, "_h", "left_anti").drop("_h")
+    fresh = hashed.join(seen, "_h", "left_anti").drop("_h").persist()
     new_seen = (hashed.groupBy("_h").agg(F.min("change_id").alias("_first"))
                 .unionByName(seen).groupBy("_h").agg(F.min("_first").alias("_first")))
     prev_stats = latest(spark, out_root, STATS, STATS_SCHEMA, before=batch_id)
     prev_stats = prev_stats if prev_stats is not None else spark.createDataFrame([], STATS_SCHEMA)
-    batch_stats, refused = [], []
-    for register in REGISTERS:
+
+    def one_register(register: str) -> tuple[DataFrame, DataFrame]:
         prev = latest(spark, out_root, register, MODELS[register], before=batch_id)
         prev = prev if prev is not None else initial[register]
         out = apply_on_snapshot(register, prev, fresh)
         write_version(out["snapshot"].select(*[f.name for f in MODELS[register].fields]),
                       out_root, register, batch_id)
-        batch_stats.append(out["stats"].select("registro", "doc_id", "last_change_id", "applied"))
-        refused.append(out["refusals"])
-    stats = batch_stats[0]
-    for s in batch_stats[1:]:
-        stats = stats.unionByName(s)
-    merged = (stats.unionByName(prev_stats).groupBy("registro", "doc_id")
+        stats = write_version(out["stats"].select("registro", "doc_id", "last_change_id", "applied"),
+                              out_root, f"{STATS}_{register}", batch_id)
+        refused = write_version(out["refusals"], out_root, f"{QUARANTINE}_{register}", batch_id)
+        chg.release(out)
+        return stats, refused
+
+    # The four registers are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(REGISTERS)) as pool:
+        seen_job = pool.submit(write_version, new_seen, out_root, SEEN, batch_id)
+        parts = list(pool.map(one_register, REGISTERS))
+        seen_job.result()
+    stats = prev_stats
+    for delta, _ in parts:
+        stats = stats.unionByName(delta)
+    merged = (stats.groupBy("registro", "doc_id")
               .agg(F.max("last_change_id").alias("last_change_id"),
                    F.sum("applied").cast("long").alias("applied")))
     write_version(merged, out_root, STATS, batch_id)
-    quarantine = refused[0]
-    for r in refused[1:]:
-        quarantine = quarantine.unionByName(r)
-    write_version(quarantine, out_root, QUARANTINE, batch_id)
-    write_version(new_seen, out_root, SEEN, batch_id)
+    fresh.unpersist()
 
 
 def start_change_feed_stream(spark: SparkSession, source_path: str, initial: dict[str, DataFrame],
@@ -112,8 +120,10 @@ def read_change_feed_state(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every refused change of every committed batch, with its reason."""
     from cuadra.streaming.state import committed_batches
-    ids = committed_batches(spark, out_root, QUARANTINE)
-    if not ids:
+    paths = [f"{out_root}/{QUARANTINE}_{r}/batch={i}" for r in REGISTERS
+             for i in committed_batches(spark, out_root, f"{QUARANTINE}_{r}")]
+    if not paths:
         return spark.createDataFrame([], REFUSED_SCHEMA)
-    return spark.read.schema(REFUSED_SCHEMA).parquet(*[f"{out_root}/{QUARANTINE}/batch={i}" for i in ids])
+    return spark.read.schema(REFUSED_SCHEMA).parquet(*paths)

@@ -69,6 +69,6 @@ def test_change_feed_matches_batch_jobs(spark, sf001, tmp_path):
         keys = {"incidencias": "id_bitacora", "pedimentos": "id_pedimento", "reglas": "id_incidencia",
                 "usuarios": "id_usuario"}
         act = res["snapshot"].select(F.col(keys[register]).alias("doc_id"), "activo")
-        want += res["stats"].drop("activo").join(act, "doc_id").select(
+        want += res["stats"].join(act, "doc_id").select(
             "registro", "doc_id", "last_change_id", "activo", "applied").collect()
     assert got == sorted(map(tuple, want))
