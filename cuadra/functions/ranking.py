@@ -12,16 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.session import checkpoint_root
+from cuadra.session import new_run_dir
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "posicion") -> DataFrame:
     """Add a 1-based position by ``order`` (which should be a unique key)."""
-    checkpoint_root(df.sparkSession)
-    indexed = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    spark = df.sparkSession
+    path = new_run_dir(spark, "positions")
+    # The sorted rows with their partition and in-partition index are
+    # written once to the shared folder: both the offsets and the final
+    # positions read the same files, so the ids cannot drift between two
+    # evaluations, and the lineage ends there.
+    (df.orderBy(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    indexed = spark.read.parquet(path)
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -152,7 +152,12 @@ def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of)
     scan = manifest_scan(t.manifest_lines)
     stored = ctl.stored_control(t.control_totals)
     if periods is not None:
-        scan = scan.filter(F.col("periodo").isin(periods))
+        # The name prefix reaches the Parquet scan as a pushed filter; the
+        # exact period test follows.
+        by_name = F.lit(False)
+        for p in periods:
+            by_name = by_name | F.col("file_name").startswith(f"cifras_{p}")
+        scan = manifest_scan(t.manifest_lines.filter(by_name)).filter(F.col("periodo").isin(periods))
         esquemas = [f"insumos_{p}" for p in periods]
         stored = stored.filter(F.col("esquema").isin(esquemas))
         counts = _row_counts(t, esquemas)
