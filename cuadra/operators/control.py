@@ -204,3 +204,15 @@ def period_labels(landed_tables: DataFrame, control_totals: DataFrame) -> DataFr
 __all__ = ["control_constraints", "control_upsert", "prepare_period_control", "control_summary",
            "discrepancy_ranking", "report_lines", "discrepancy_alerts", "discrepancy_report",
            "control_drift", "period_labels", "stored_control", "latest_per_key", "schema_of_period"]
+
+
+def stale_pending_controls(control: DataFrame, as_of) -> DataFrame:
+    """Stored rows still PENDIENTE after their period's reconciliation
+    cut-off (08:00 on the 1st of the following month) has passed at
+    ``as_of``, with the whole days elapsed since the cut-off."""
+    from cuadra.functions.dates import reconciliation_cutoff, whole_days
+    cutoff = reconciliation_cutoff("esquema")
+    now = ts_literal(as_of)
+    return (control.filter((F.col("estatus") == "PENDIENTE") & (cutoff < now))
+            .select("esquema", "database", "tabla", "fecha_ejecucion", cutoff.alias("corte"),
+                    whole_days(cutoff, now).cast("int").alias("dias_vencido")))

@@ -97,3 +97,33 @@ def failures_to_incidents(failures: DataFrame, existing_ids: DataFrame, as_of_co
         .alias("descripcion_error"),
         "valor_incorrecto", F.lit(True).alias("activo"))
     return new.join(existing_ids.select(F.col("doc_id").alias("id_bitacora")), "id_bitacora", "left_anti")
+
+
+def rule_failure_rates(rules: DataFrame, landed_rows: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per active rule and period: distinct rows in the rule's scope, distinct
+    failing rows, and the failure rate.
+
+    Rows are first counted per (period, line, branch, sub-branch, product),
+    a small table, and only those counts meet the rules' scope conditions;
+    no landed row is paired with a rule.
+    """
+    scope_cols = ["linea_negocio", "ramo", "subramo", "cve_producto"]
+    per_scope = (landed_rows.select("esquema", "row_id", *scope_cols).distinct()
+                 .groupBy("esquema", *scope_cols).agg(F.count(F.lit(1)).alias("_rows")))
+    r = active_rules(rules).select(
+        F.col("doc_id").alias("id_regla"), "nombre_funcion",
+        F.col("linea_producto").alias("_r_linea"), F.col("ramo").alias("_r_ramo"),
+        F.col("subramo").alias("_r_subramo"), F.col("cve_producto").alias("_r_producto"))
+    for c in ("_r_linea", "_r_ramo", "_r_subramo", "_r_producto"):
+        r = r.withColumn(f"{c}_any", is_blank(c))
+    in_scope = (per_scope.join(broadcast_if_small(r), _in_scope("_r_linea", "linea_negocio")
+                               & _in_scope("_r_ramo", "ramo") & _in_scope("_r_subramo", "subramo")
+                               & _in_scope("_r_producto", "cve_producto"))
+                .groupBy("esquema", "id_regla", "nombre_funcion")
+                .agg(F.sum("_rows").cast("long").alias("filas")))
+    failing = (failures.select("esquema", "id_regla", "row_id").distinct()
+               .groupBy("esquema", "id_regla").agg(F.count(F.lit(1)).alias("fallas")))
+    return (in_scope.join(failing, ["esquema", "id_regla"], "left")
+            .select("esquema", "id_regla", "nombre_funcion", "filas",
+                    F.coalesce("fallas", F.lit(0)).cast("long").alias("fallas"),
+                    (F.coalesce("fallas", F.lit(0)) / F.col("filas")).cast("double").alias("tasa")))

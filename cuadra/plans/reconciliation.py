@@ -255,3 +255,7 @@ def discrepancy_report_job(spark: SparkSession, base: str, target: str) -> DataF
 def discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
     return discrepancy_report_job(spark, base, new_run_dir(spark, "alerts"))
 
+
+
+def run_stale_pending_controls(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.stale_pending_controls(Tables(spark, base).control_totals, defaults.AS_OF)

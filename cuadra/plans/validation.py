@@ -46,3 +46,9 @@ def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str,
 
 def run_rule_failures_to_incidents(spark: SparkSession, base: str) -> DataFrame:
     return rule_failures_to_incidents_job(spark, base, new_run_dir(spark, "incidents"), defaults.AS_OF)
+
+
+def run_rule_failure_rates(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    failures = rules.apply_rules(t.quality_rules, t.landed_rows)
+    return rules.rule_failure_rates(t.quality_rules, t.landed_rows, failures)

@@ -18,6 +18,8 @@ JOBS = {
     "period_labels": rec.run_period_labels, "unlisted_tables": rec.run_unlisted_tables,
     "monthly_reconciliation": rec.monthly_reconciliation,
     "reconciliation_backfill": rec.reconciliation_backfill,
+    "stale_pending_controls": rec.run_stale_pending_controls,
+    "rule_failure_rates": val.run_rule_failure_rates,
     "duplicate_load_detection": rec.run_duplicate_load_detection,
     "late_arrivals": rec.run_late_arrivals,
     "period_over_period_volume": rec.run_period_over_period_volume,
