@@ -8,5 +8,5 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}

@@ -1,14 +1,14 @@
-"""Every job with reference SQL returns the same rows as DuckDB running
+"""Every job with result SQL returns the same rows as DuckDB running
 that SQL over the same stored tables (regular and odd data)."""
 
 import pytest
 
 from compare import assert_same, duck
 from conftest import data_dir
-from cuadra.plans.sql import reference_sql
+from cuadra.plans.sql import result_sql
 from jobs import JOBS
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 @pytest.fixture(scope="module")
@@ -18,5 +18,5 @@ def ducks():
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, ducks, name, sf):
+def test_job_matches_result_sql(spark, ducks, name, sf):
     assert_same(JOBS[name](spark, data_dir(sf)), ducks[sf], SQL[name])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from cuadra.plans.sql import reference_sql
+from cuadra.plans.sql import result_sql
 from cuadra.sources import registers as reg
 from cuadra.sources.tables import Tables
 from cuadra.streaming.changes import read_change_feed_state, start_change_feed_stream
@@ -15,7 +15,7 @@ from cuadra.streaming.intake import read_intake_counts, start_incident_intake_st
 from cuadra.streaming.landing import read_landing_counts, start_landing_count_stream
 from cuadra.plans import changes as chg
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def _split(src, folder, parts, order):
