@@ -259,3 +259,17 @@ def discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stale_pending_controls(spark: SparkSession, base: str) -> DataFrame:
     return ctl.stale_pending_controls(Tables(spark, base).control_totals, defaults.AS_OF)
+
+
+def control_table_write_job(spark: SparkSession, base: str, period: str, as_of, target: str) -> DataFrame:
+    """Create the period's control rows (defaults for listed tables, stored
+    rows kept) and publish them as the period's partition at ``target``;
+    running it again publishes the same rows."""
+    rows = run_prepare_period_control(spark, base, period, as_of)
+    publish_partitions(rows.repartition("esquema"), target, ["esquema"], _staging_for(spark, base, target))
+    return (spark.read.schema(CONTROL_MODEL).parquet(target)
+            .filter(F.col("esquema") == f"insumos_{period}").select(*ctl.CONTROL_COLUMNS))
+
+
+def control_table_write(spark: SparkSession, base: str) -> DataFrame:
+    return control_table_write_job(spark, base, defaults.PERIOD, defaults.AS_OF, new_run_dir(spark, "control"))

@@ -15,7 +15,8 @@ from cuadra.plans import defaults
 from cuadra.session import new_run_dir
 from cuadra.sources import registers as reg
 from cuadra.sources.exports import (INCIDENT_EXPORT_COLUMNS, REQUEST_EXPORT_COLUMNS,
-                                    export_incidents_frame, export_requests_frame)
+                                    RULE_EXPORT_COLUMNS, USER_EXPORT_COLUMNS, export_incidents_frame,
+                                    export_requests_frame, export_rules_frame, export_users_frame)
 from cuadra.sources.schemas import INCIDENT_MODEL, REQUEST_MODEL, RULE_MODEL, USER_MODEL
 from cuadra.sources.sinks import path_exists, publish_snapshot, read_csv, write_csv
 from cuadra.sources.tables import Tables
@@ -301,10 +302,11 @@ def run_dashboard_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def export_job(spark: SparkSession, frame: DataFrame, columns: list[str], path: str) -> DataFrame:
+def export_job(spark: SparkSession, frame: DataFrame, columns: list[str], path: str,
+               quote_all: bool = False) -> DataFrame:
     """Write ``frame`` as RFC 4180 CSV at ``path`` and return it read back."""
     from pyspark.sql.types import StringType, StructField, StructType
-    write_csv(frame, path)
+    write_csv(frame, path, quote_all=quote_all)
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     back = read_csv(spark, path, schema)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
@@ -318,3 +320,13 @@ def run_export_incidents(spark: SparkSession, base: str) -> DataFrame:
 def run_export_requests(spark: SparkSession, base: str) -> DataFrame:
     frame = export_requests_frame(_requests(Tables(spark, base)))
     return export_job(spark, frame, REQUEST_EXPORT_COLUMNS, new_run_dir(spark, "export-requests"))
+
+
+def run_export_rules(spark: SparkSession, base: str) -> DataFrame:
+    frame = export_rules_frame(reg.conform_rules(Tables(spark, base).quality_rules))
+    return export_job(spark, frame, RULE_EXPORT_COLUMNS, new_run_dir(spark, "export-rules"))
+
+
+def run_export_users(spark: SparkSession, base: str) -> DataFrame:
+    frame = export_users_frame(reg.conform_users(Tables(spark, base).gov_users))
+    return export_job(spark, frame, USER_EXPORT_COLUMNS, new_run_dir(spark, "export-users"), quote_all=True)

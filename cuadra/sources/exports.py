@@ -37,3 +37,33 @@ def export_requests_frame(requests: DataFrame) -> DataFrame:
             F.col("cve_producto"), F.array_join("usuarios_involucrados", ";"),
             F.array_join("tags_pedimento", "|")]
     return requests.select(*[_text(c).alias(n) for c, n in zip(cols, REQUEST_EXPORT_COLUMNS)])
+
+RULE_EXPORT_COLUMNS = ["ID", "Función", "Descripción", "Severidad", "Línea", "Ramo", "Subramo", "Producto",
+                       "Tags", "Status", "Fecha Actualización"]
+USER_EXPORT_COLUMNS = ["ID Usuario", "Nombre", "Email", "Rol", "Reporta A", "Lineas_Asignadas", "Status"]
+
+
+def shown_status(activo) -> F.Column:
+    """Status as the registers show it: ACTIVO when active, else INACTIVO."""
+    return F.when(activo == F.lit(True), "ACTIVO").otherwise("INACTIVO")
+
+
+def export_rules_frame(rules: DataFrame) -> DataFrame:
+    """Conformed rules as eleven text columns; status shown from ``activo``,
+    the update time as ISO text."""
+    cols = [F.col("id_incidencia"), F.col("nombre_funcion"), F.col("descripcion"), F.col("severidad"),
+            F.col("linea_producto"), F.col("ramo"), F.col("subramo"), F.col("cve_producto"),
+            F.col("tags_config"), shown_status(F.col("activo")),
+            F.date_format("fec_status", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")]
+    return rules.select(*[_text(c).alias(n) for c, n in zip(cols, RULE_EXPORT_COLUMNS)])
+
+
+def export_users_frame(users: DataFrame) -> DataFrame:
+    """Conformed users as seven text columns; responsibilities as
+    ``[line-branch]`` items joined by ``; ``."""
+    assigned = F.array_join(F.transform("responsabilidades", lambda r: F.concat(
+        F.lit("["), F.coalesce(r["linea_negocio"], F.lit("")), F.lit("-"),
+        F.coalesce(r["ramo"], F.lit("")), F.lit("]"))), "; ")
+    cols = [F.col("id_usuario"), F.col("nombre_completo"), F.col("correo_electronico"),
+            F.col("rol_jerarquico"), F.col("id_reporta_a"), assigned, shown_status(F.col("activo"))]
+    return users.select(*[_text(c).alias(n) for c, n in zip(cols, USER_EXPORT_COLUMNS)])

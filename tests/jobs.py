@@ -19,6 +19,8 @@ JOBS = {
     "monthly_reconciliation": rec.monthly_reconciliation,
     "reconciliation_backfill": rec.reconciliation_backfill,
     "stale_pending_controls": rec.run_stale_pending_controls,
+    "control_table_write": rec.control_table_write,
+    "export_rules": regs.run_export_rules, "export_users": regs.run_export_users,
     "rule_failure_rates": val.run_rule_failure_rates,
     "duplicate_load_detection": rec.run_duplicate_load_detection,
     "late_arrivals": rec.run_late_arrivals,
