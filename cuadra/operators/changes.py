@@ -194,13 +194,15 @@ def release(out: dict) -> None:
 
 
 def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame,
-                cache: bool = False) -> dict:
+                cache: bool = False, preserve: tuple[str, ...] = ()) -> dict:
     """New snapshot of a keyed register, refusals, and per-document stats
     (last applied change and number of applied changes).
 
-    With ``cache`` the decided changes are kept (memory, spilling to disk)
-    so writing the three outputs decides the feed once; ``release`` frees
-    them."""
+    An update overwrites every non-key field, except the fields listed in
+    ``preserve`` (empty by default), which keep the value the document had
+    when it was stored or created. With ``cache`` the decided changes are
+    kept (memory, spilling to disk) so writing the three outputs decides
+    the feed once; ``release`` frees them."""
     decided = decide_keyed(spec, stored, changes)
     if cache:
         decided = decided.persist()
@@ -213,6 +215,7 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame,
     per_doc = applied.groupBy("doc_id").agg(
         F.max_by(F.when(replacing, record), F.when(replacing, F.col("change_id"))).alias("_rep"),
         F.max(F.when(replacing, F.col("change_id"))).alias("_rep_id"),
+        F.max_by(F.when(is_create, record), F.when(is_create, F.col("change_id"))).alias("_created"),
         F.max(F.when(F.col("action") == spec.delete, F.col("change_id"))).alias("_del_id"),
         F.max_by("received_at", "change_id").alias("_last_at"),
         F.max("change_id").alias("last_change_id"),
@@ -226,6 +229,9 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame,
     out_cols = [F.col("doc_id").alias(spec.key)]
     for f in fields:
         base = F.when(F.col("_rep_id").isNotNull(), F.col("_rep")[f]).otherwise(F.col("_cur")[f])
+        if f in preserve:
+            base = (F.when(F.col("_created").isNotNull(), F.col("_created")[f])
+                    .otherwise(F.col("_cur")[f]))
         if f in spec.on_delete:
             base = F.when(deleted, F.lit(spec.on_delete[f])).otherwise(base)
         if f == spec.time_field:

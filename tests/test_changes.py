@@ -81,3 +81,24 @@ def test_refusals_have_reasons(spark, sf001, tmp_path):
     assert reasons and None not in reasons
     assert reasons <= {"null_doc_id", "resent", "unknown_action", "unparseable_payload", "duplicate_key",
                        "unknown_key", "missing_required", "bad_field_type"}
+
+
+def test_update_can_preserve_fields(spark):
+    import datetime as dt
+    from cuadra.operators import changes as ops
+    from cuadra.sources import registers as reg
+    from cuadra.sources.schemas import TABLE_SCHEMAS
+    t0 = dt.datetime(2024, 1, 1)
+    # A made-up stored incident and a made-up update that omits the detection time.
+    stored = spark.createDataFrame([("I1", "I1", "POL-1", None, "2024-01-01T10:00:00", None, "DETECTADA", None,
+                                     "ALTA", None, None, None, None, None, "x", ("a", "b"), [], True)],
+                                   TABLE_SCHEMAS["incidents"])
+    feed = spark.createDataFrame([(1, "incidencias", "UPDATE", "I1", t0,
+                                   '{"poliza_id_nk": "POL-1", "severidad": "BAJA", "descripcion_error": "y",'
+                                   ' "valores": {"valor_incorrecto": "1"}}')], TABLE_SCHEMAS["register_changes"])
+    conformed = reg.conform_incidents(stored)
+    plain = ops.apply_keyed(ops.INCIDENTS, conformed, feed)["snapshot"].first()
+    kept = ops.apply_keyed(ops.INCIDENTS, conformed, feed, preserve=("fec_deteccion",))["snapshot"].first()
+    assert plain["fec_deteccion"] is None
+    assert kept["fec_deteccion"] == dt.datetime(2024, 1, 1, 10, 0)
+    assert kept["severidad"] == "BAJA" and kept["fec_actualizacion"] == t0
