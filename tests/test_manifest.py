@@ -80,3 +80,18 @@ def test_accepted_rejected_skipped_add_up(spark, sf001):
     from cuadra.operators.reconcile import classify_manifest_lines
     skipped = classify_manifest_lines(scan).filter(F.col("kind").isin("blank", "header")).count()
     assert accepted + rejected + skipped == n
+
+
+def test_manifest_files_read_from_storage(spark, tmp_path):
+    from cuadra.sources.manifest import manifest_scan, read_manifest_files
+    # Two made-up manifest files as a source system would drop them.
+    (tmp_path / "cifras_202401.csv").write_text("Database,Tabla,Unloaded\ncore,pol,10\ncore,prod,\"1,500\"\n")
+    (tmp_path / "cifras_202402.csv").write_text("DATABASE,TABLA,UNLOADED\n\ndwh,facts,+7\n")
+    lines = read_manifest_files(spark, [str(tmp_path / "cifras_202401.csv"), str(tmp_path / "cifras_202402.csv")])
+    rows = sorted((r["file_name"], r["line_no"], r["line_id"], r["line"]) for r in lines.collect())
+    assert [r[:2] for r in rows] == [("cifras_202401.csv", 1), ("cifras_202401.csv", 2), ("cifras_202401.csv", 3),
+                                     ("cifras_202402.csv", 1), ("cifras_202402.csv", 2), ("cifras_202402.csv", 3)]
+    assert [r[2] for r in rows] == [1, 2, 3, 4, 5, 6]
+    parsed = {(r["periodo"], r["tabla"]): r["unloaded"]
+              for r in manifest_parse(manifest_scan(lines)).collect()}
+    assert parsed == {("202401", "pol"): 10, ("202401", "prod"): 1500, ("202402", "facts"): 7}
