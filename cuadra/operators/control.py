@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import period_of_schema, schema_of_period, ts_literal
+from cuadra.functions.dates import period_of_schema, reconciliation_cutoff, ts_literal, whole_days
 from cuadra.functions.formatting import report_line
 
 CONTROL_KEY = ["esquema", "database", "tabla"]
@@ -201,16 +201,11 @@ def period_labels(landed_tables: DataFrame, control_totals: DataFrame) -> DataFr
         F.format_string("insumos_%04d%02d", anio, mes).alias("esquema_rebuilt"))
 
 
-__all__ = ["control_constraints", "control_upsert", "prepare_period_control", "control_summary",
-           "discrepancy_ranking", "report_lines", "discrepancy_alerts", "discrepancy_report",
-           "control_drift", "period_labels", "stored_control", "latest_per_key", "schema_of_period"]
-
 
 def stale_pending_controls(control: DataFrame, as_of) -> DataFrame:
     """Stored rows still PENDIENTE after their period's reconciliation
     cut-off (08:00 on the 1st of the following month) has passed at
     ``as_of``, with the whole days elapsed since the cut-off."""
-    from cuadra.functions.dates import reconciliation_cutoff, whole_days
     cutoff = reconciliation_cutoff("esquema")
     now = ts_literal(as_of)
     return (control.filter((F.col("estatus") == "PENDIENTE") & (cutoff < now))

@@ -18,7 +18,7 @@ HIGH_SEVERITY = "ALTA"
 REPROCESSED_STATUS = "CERRADA-REPROCESO"
 
 
-def open_request(df: DataFrame | None = None) -> Column:
+def open_request() -> Column:
     return (F.col("activo") == F.lit(True)) & ~F.coalesce(
         F.col("status").isin(CLOSED_REQUEST_STATUSES), F.lit(False))
 

@@ -5,8 +5,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from cuadra.operators import control as ctl
 from cuadra.operators import reconcile
 from cuadra.plans import reconciliation as rec
@@ -126,4 +124,3 @@ def test_row_counts_keep_empty_tables(spark):
     scan = {r["tabla"]: (r["in_catalog"], r["has_rows"])
             for r in catalog.period_table_scan(tables, rows).collect()}
     assert scan == {"empty": (True, False), "full": (True, True), "Full": (False, True)}
-    assert F is not None
