@@ -35,15 +35,70 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
-def whole_days(start: Column, end: Column) -> Column:
-    """Elapsed whole days from start to end, truncated toward zero."""
-    return F.timestamp_diff("DAY", start, end)
+MICROS_PER_DAY = 86_400_000_000
 
 
-def fractional_days(start: Column, end: Column) -> Column:
+def elapsed_micros(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from one wall-clock time to another, computed from the
+    calendar fields so that no session time zone (and no daylight-saving
+    gap) plays a part."""
+    start, end = col_(start), col_(end)
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+
+    def of_day(c: Column) -> Column:
+        seconds = F.date_part(F.lit("SECOND"), c) * 1_000_000
+        return (F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000
+                + seconds.cast("long"))
+    return days * MICROS_PER_DAY + of_day(end) - of_day(start)
+
+
+def whole_days(start: str | Column, end: str | Column) -> Column:
+    """Elapsed whole days from start to end, truncated toward zero
+    (23:00 to 01:00 the next day is 0; 36 hours back is -1)."""
+    micros = elapsed_micros(start, end)
+    return F.when(micros >= 0, F.floor(micros / MICROS_PER_DAY)).otherwise(
+        F.ceil(micros / MICROS_PER_DAY)).cast("long")
+
+
+def fractional_days(start: str | Column, end: str | Column) -> Column:
     """Elapsed days from start to end as a double (may be negative)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return micros.cast("double") / F.lit(86_400_000_000.0)
+    return elapsed_micros(start, end).cast("double") / F.lit(float(MICROS_PER_DAY))
+
+
+# Pattern letters understood by ``wall_text``: four- and two-digit year,
+# month, day, hour, minute, second and microseconds.
+_WALL_TOKENS = ["yyyy", "yy", "MM", "dd", "HH", "mm", "ss", "SSSSSS"]
+
+
+def wall_text(c: str | Column, pattern: str) -> Column:
+    """Format a timestamp_ntz by its calendar fields (``date_format`` would
+    pass through the session time zone and move times in a daylight-saving
+    gap). Text in single quotes is copied literally."""
+    c = col_(c)
+    fields = {
+        "yyyy": ("%04d", F.year(c)), "yy": ("%02d", F.year(c) % 100), "MM": ("%02d", F.month(c)),
+        "dd": ("%02d", F.dayofmonth(c)), "HH": ("%02d", F.hour(c)), "mm": ("%02d", F.minute(c)),
+        "ss": ("%02d", F.second(c)),
+        "SSSSSS": ("%06d", ((F.date_part(F.lit("SECOND"), c) * 1_000_000) % 1_000_000).cast("int")),
+    }
+    fmt, args, i = [], [], 0
+    while i < len(pattern):
+        if pattern[i] == "'":
+            j = pattern.index("'", i + 1)
+            fmt.append(pattern[i + 1:j].replace("%", "%%"))
+            i = j + 1
+            continue
+        for tok in _WALL_TOKENS:
+            if pattern.startswith(tok, i):
+                spec, value = fields[tok]
+                fmt.append(spec)
+                args.append(value)
+                i += len(tok)
+                break
+        else:
+            fmt.append(pattern[i].replace("%", "%%"))
+            i += 1
+    return F.when(c.isNotNull(), F.format_string("".join(fmt), *args))
 
 
 def period_of_schema(esquema: str | Column) -> Column:

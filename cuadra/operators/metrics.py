@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import fractional_days, parse_iso_timestamp, ts_literal, whole_days
+from cuadra.functions.dates import (fractional_days, parse_iso_timestamp, ts_literal, wall_text,
+                                    whole_days)
 
 CLOSED_REQUEST_STATUSES = ["FINALIZADO", "CANCELADO"]
 OPEN_INCIDENT_STATUSES = ["DETECTADA", "EN_PEDIMENTO"]
@@ -64,7 +65,7 @@ def attention_time_trend(incidents: DataFrame) -> DataFrame:
     update month, with the previous calendar month's mean and the change."""
     done = incidents.filter(~open_incident() & F.col("fec_deteccion").isNotNull()
                             & F.col("fec_actualizacion").isNotNull())
-    monthly = done.groupBy(F.date_format("fec_actualizacion", "yyyy-MM").alias("mes")).agg(
+    monthly = done.groupBy(wall_text("fec_actualizacion", "yyyy-MM").alias("mes")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(fractional_days(F.col("fec_deteccion"), F.col("fec_actualizacion"))).alias("dias_promedio"))
     prev = monthly.select(
@@ -77,7 +78,7 @@ def attention_time_trend(incidents: DataFrame) -> DataFrame:
 def remediation_rate(incidents: DataFrame) -> DataFrame:
     """Share of each detection month's incidents now closed by reprocessing."""
     detected = incidents.filter(F.col("fec_deteccion").isNotNull())
-    monthly = detected.groupBy(F.date_format("fec_deteccion", "yyyy-MM").alias("mes")).agg(
+    monthly = detected.groupBy(wall_text("fec_deteccion", "yyyy-MM").alias("mes")).agg(
         F.count(F.lit(1)).alias("detectadas"),
         F.count_if(F.col("status") == REPROCESSED_STATUS).alias("reprocesadas"))
     return monthly.withColumn(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import ts_literal
+from cuadra.functions.dates import ts_literal, wall_text
 from cuadra.functions.formatting import folio
 from cuadra.functions.ranking import position_within_groups
 from cuadra.functions.text import is_blank, split_tags
@@ -141,11 +141,11 @@ def time_stamped_ids(changes: DataFrame) -> DataFrame:
     """Supplied ids kept; missing ones built from the arrival time."""
     at = F.col("received_at")
     built = (F.when(F.col("register") == "incidencias",
-                    F.concat(F.lit("INC-"), F.date_format(at, "yyMMddHHmmss")))
+                    F.concat(F.lit("INC-"), wall_text(at, "yyMMddHHmmss")))
              .when(F.col("register") == "pedimentos",
-                   F.concat(F.lit("PED-"), F.date_format(at, "yyyy"), F.lit("-"),
-                            F.date_format(at, "HHmmss")))
-             .otherwise(F.concat(F.lit("ID-"), F.date_format(at, "yyyyMMddHHmmss"))))
+                   F.concat(F.lit("PED-"), wall_text(at, "yyyy"), F.lit("-"),
+                            wall_text(at, "HHmmss")))
+             .otherwise(F.concat(F.lit("ID-"), wall_text(at, "yyyyMMddHHmmss"))))
     return changes.select(
-        "change_id", F.concat(F.lit("cifras_"), F.date_format(at, "yyyyMMdd_HHmmss")).alias("run_id"),
+        "change_id", F.concat(F.lit("cifras_"), wall_text(at, "yyyyMMdd_HHmmss")).alias("run_id"),
         F.when(is_blank("doc_id"), built).otherwise(F.col("doc_id")).alias("new_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import ts_literal, whole_days
+from cuadra.functions.dates import ts_literal, wall_text, whole_days
 
 INCIDENT_EXPORT_COLUMNS = ["ID_Bitacora", "Poliza_NK", "Severidad", "Status", "Fec_Status",
                            "Antiguedad", "Linea", "Ramo", "Subramo", "Producto", "Fase",
@@ -22,7 +22,7 @@ def export_incidents_frame(incidents: DataFrame, as_of) -> DataFrame:
     """All conformed incidents as fifteen text columns (nulls as empty)."""
     age = F.coalesce(whole_days(F.col("fec_deteccion"), ts_literal(as_of)), F.lit(0))
     cols = [F.col("id_bitacora"), F.col("poliza_id_nk"), F.col("severidad"), F.col("status"),
-            F.date_format("fec_actualizacion", "yyyy-MM-dd HH:mm"), age,
+            wall_text("fec_actualizacion", "yyyy-MM-dd HH:mm"), age,
             F.col("linea_negocio"), F.col("ramo"), F.col("sub_ramo"), F.col("cve_producto"),
             F.col("fase_proceso"), F.col("valores.valor_incorrecto"), F.col("valores.valor_sugerido"),
             F.col("descripcion_error"), F.array_join("tags_config", "|")]
@@ -54,7 +54,7 @@ def export_rules_frame(rules: DataFrame) -> DataFrame:
     cols = [F.col("id_incidencia"), F.col("nombre_funcion"), F.col("descripcion"), F.col("severidad"),
             F.col("linea_producto"), F.col("ramo"), F.col("subramo"), F.col("cve_producto"),
             F.col("tags_config"), shown_status(F.col("activo")),
-            F.date_format("fec_status", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")]
+            wall_text("fec_status", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")]
     return rules.select(*[_text(c).alias(n) for c, n in zip(cols, RULE_EXPORT_COLUMNS)])
 
 
