@@ -7,7 +7,8 @@ Each micro-batch (the feed arrives in change_id order):
    the same set-at-a-time rules as the batch jobs;
 3. writes the four new snapshots, the refused changes (quarantine), the
    per-document counters and the hash table as versions of this batch; the
-   four registers are independent and their Spark jobs run side by side.
+   four registers are independent and their Spark jobs run side by side,
+   and a register the batch does not touch keeps its newest snapshot.
 A replayed batch rewrites its own versions from the same predecessors, so
 nothing is applied twice or lost across restarts.
 """
@@ -60,7 +61,9 @@ def change_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
     prev_stats = latest(spark, out_root, STATS, STATS_SCHEMA, before=batch_id)
     prev_stats = prev_stats if prev_stats is not None else spark.createDataFrame([], STATS_SCHEMA)
 
-    def one_register(register: str) -> tuple[DataFrame, DataFrame]:
+    def one_register(register: str) -> tuple[DataFrame, DataFrame] | None:
+        if fresh.filter(F.col("register") == register).limit(1).count() == 0:
+            return None  # untouched: its newest snapshot stays current as it is
         prev = latest(spark, out_root, register, MODELS[register], before=batch_id)
         prev = prev if prev is not None else initial[register]
         out = apply_on_snapshot(register, prev, fresh)
@@ -78,8 +81,9 @@ def change_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
         parts = list(pool.map(one_register, REGISTERS))
         seen_job.result()
     stats = prev_stats
-    for delta, _ in parts:
-        stats = stats.unionByName(delta)
+    for part in parts:
+        if part is not None:
+            stats = stats.unionByName(part[0])
     merged = (stats.groupBy("registro", "doc_id")
               .agg(F.max("last_change_id").alias("last_change_id"),
                    F.sum("applied").cast("long").alias("applied")))
@@ -112,6 +116,8 @@ def read_change_feed_state(spark: SparkSession, out_root: str) -> DataFrame:
     actives = None
     for register in REGISTERS:
         snap = latest(spark, out_root, register, MODELS[register])
+        if snap is None:
+            continue
         part = snap.select(F.lit(register).alias("registro"),
                            F.col(KEYS[register]).alias("doc_id"), "activo")
         actives = part if actives is None else actives.unionByName(part)

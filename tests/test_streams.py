@@ -4,6 +4,7 @@ split into micro-batches, and a restart neither loses nor repeats rows."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
@@ -53,9 +54,24 @@ def test_intake_counts_any_split(spark, sf001, tmp_path):
     assert_same(read_intake_counts(spark, out), duck(sf001), SQL["incident_intake_stream"])
 
 
-def test_change_feed_matches_batch_jobs(spark, sf001, tmp_path):
+def _split_by_register(src, folder):
+    """One file per register (each doc keeps its change order)."""
+    import pyarrow.compute as pc
+    table = pq.read_table(src).sort_by("change_id")
+    os.makedirs(folder, exist_ok=True)
+    for i, register in enumerate(["incidencias", "reglas", "usuarios", "pedimentos"]):
+        part = table.filter(pc.equal(table["register"], register))
+        pq.write_table(part, f"{folder}/part-{i:03d}.parquet")
+        os.utime(f"{folder}/part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+
+
+@pytest.mark.parametrize("layout", ["by_change_id", "by_register"])
+def test_change_feed_matches_batch_jobs(spark, sf001, tmp_path, layout):
     src = str(tmp_path / "changes")
-    _split(f"{sf001}/register_changes.parquet", src, 3, "change_id")
+    if layout == "by_change_id":
+        _split(f"{sf001}/register_changes.parquet", src, 3, "change_id")
+    else:
+        _split_by_register(f"{sf001}/register_changes.parquet", src)
     t = Tables(spark, sf001)
     initial = {"incidencias": reg.conform_incidents(t.incidents),
                "pedimentos": reg.conform_requests(t.work_requests),
