@@ -60,8 +60,10 @@ def _in_scope(rule_col: str, row_col: str) -> Column:
 def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """One row per distinct (row_id, rule) where an active rule in scope fails.
 
-    Landed rows with the same row_id are copies, so the distinct over the
-    output columns keeps one row per (row_id, rule)."""
+    Landed rows with the same row_id are copies, so the failing (row, check)
+    pairs are made distinct before the join (the smallest set to shuffle);
+    each rule has one check, so the join then yields one row per
+    (row_id, rule)."""
     checks = check_failures()
     failing = F.array_compact(F.array(*[
         F.when(fails, F.struct(F.lit(name).alias("fn"), value.alias("valor")))
@@ -69,7 +71,8 @@ def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
     failures = (landed_rows.select("row_id", "esquema", "tabla", "poliza_id", "linea_negocio",
                                    "ramo", "subramo", "cve_producto", F.explode(failing).alias("_f"))
                 .select("*", F.col("_f.fn").alias("nombre_funcion"),
-                        F.col("_f.valor").alias("valor_incorrecto")).drop("_f"))
+                        F.col("_f.valor").alias("valor_incorrecto")).drop("_f")
+                .distinct())
     r = active_rules(rules).select(
         F.col("doc_id").alias("id_regla"), "nombre_funcion", F.col("severidad").alias("_sev"),
         F.col("linea_producto").alias("_r_linea"), F.col("ramo").alias("_r_ramo"),
@@ -82,7 +85,7 @@ def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
                       & _in_scope("_r_subramo", "subramo") & _in_scope("_r_producto", "cve_producto"))
     return scoped.select("row_id", "esquema", "tabla", "id_regla", "nombre_funcion",
                          F.col("_sev").alias("severidad"), "poliza_id", "valor_incorrecto",
-                         F.col("_r_desc").alias("descripcion")).distinct()
+                         F.col("_r_desc").alias("descripcion"))
 
 
 def failures_to_incidents(failures: DataFrame, existing_ids: DataFrame, as_of_col: Column) -> DataFrame:
