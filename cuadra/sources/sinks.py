@@ -44,12 +44,13 @@ def publish_snapshot(df: DataFrame, target: str, version: str) -> str:
     """Write ``df`` as version ``version`` of the snapshot at ``target``.
 
     The version folder gets Spark's ``_SUCCESS`` marker only when the whole
-    write committed; a rerun of a committed version is a no-op, so a retried
-    job publishes the same snapshot once.
+    write committed (files move into place at job commit); a rerun of a
+    committed version is a no-op, so a retried job publishes the same
+    snapshot once, and nothing already written is ever deleted.
     """
     path = f"{target.rstrip('/')}/version={version}"
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("append").parquet(path)
     return path
 
 
@@ -79,8 +80,9 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Write ``df`` as CSV part files with a header in column order."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as CSV part files with a header in column order into a
+    new folder ``path`` (an existing folder is refused, never replaced)."""
+    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if quote_all:
         writer = writer.option("quoteAll", "true")
     writer.csv(path)

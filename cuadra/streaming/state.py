@@ -2,8 +2,9 @@
 
 Each micro-batch writes its results as ``<root>/<name>/batch=<id>`` and
 reads the newest committed version below its own id. A batch replayed after
-a restart (same id, same input) rewrites the same version from the same
-predecessor, so the sink is exactly-once without a transactional format.
+a restart (same id, same input) finds its version committed or writes it
+from the same predecessor, so the sink is exactly-once without a
+transactional format, and nothing written is ever deleted.
 """
 
 from __future__ import annotations
@@ -40,9 +41,15 @@ def latest(spark: SparkSession, root: str, name: str, schema, before: int | None
 
 
 def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Write this batch's version unless an earlier attempt of the same batch
+    already committed it (a replay computes the same rows from the same
+    input), and read it back."""
+    spark = df.sparkSession
     path = f"{root}/{name}/batch={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    base, fs = _fs(spark, f"{path}/_SUCCESS")
+    if not fs.exists(base):
+        df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_glob(base: str, name: str) -> str:
