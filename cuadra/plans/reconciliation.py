@@ -143,14 +143,16 @@ def run_top_policies(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs
 
-def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of) -> dict:
-    """Parse, count, validate and merge the given periods (all when None).
+def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of,
+                      stored: DataFrame | None = None) -> dict:
+    """Parse, count, validate and merge the given periods (all when None)
+    into ``stored`` control rows (default: the stored ``control_totals``).
 
     Returns the merged control rows of those periods plus the rejected
     manifest lines and the constraint refusals, all lazy.
     """
     scan = manifest_scan(t.manifest_lines)
-    stored = ctl.stored_control(t.control_totals)
+    stored = ctl.stored_control(t.control_totals) if stored is None else stored
     if periods is not None:
         # The name prefix reaches the Parquet scan as a pushed filter; the
         # exact period test follows.
@@ -186,16 +188,31 @@ def _staging_for(spark: SparkSession, base: str, target: str) -> str | None:
     return new_run_dir(spark, "staging") if same else None
 
 
+def read_control_table(spark: SparkSession, path: str) -> DataFrame:
+    """A published control table (partitioned by ``esquema``)."""
+    return spark.read.schema(CONTROL_MODEL).parquet(path).select(*ctl.CONTROL_COLUMNS)
+
+
 def monthly_reconciliation_job(spark: SparkSession, base: str, period: str, run_id: str,
-                               as_of, target: str) -> dict:
+                               as_of, target: str, merge_into_target: bool = False) -> dict:
     """Reconcile one period and publish its partition of the control table
     at ``target`` (partitioned by ``esquema``); other periods are untouched.
-    Rerunning with the same inputs writes the same partition again."""
+
+    By default the stored rows come from the tables folder; with
+    ``merge_into_target`` the control table at ``target`` is the stored
+    table (the usual deployment), and the merged partition is staged before
+    it replaces the one it was read from. Rerunning with the same inputs
+    writes the same partition again."""
     if not (len(period) == 6 and period.isdigit()):
         raise ValueError("period must be six digits (yyyyMM)")
-    out = reconcile_periods(Tables(spark, base), [period], run_id, as_of)
+    stored = None
+    staging = _staging_for(spark, base, target)
+    if merge_into_target and path_exists(spark, target):
+        stored = read_control_table(spark, target)
+        staging = new_run_dir(spark, "staging")
+    out = reconcile_periods(Tables(spark, base), [period], run_id, as_of, stored)
     publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
-                       ["esquema"], _staging_for(spark, base, target))
+                       ["esquema"], staging)
     out["published"] = (spark.read.schema(CONTROL_MODEL).parquet(target)
                         .filter(F.col("esquema") == f"insumos_{period}")
                         .select(*ctl.CONTROL_COLUMNS))

@@ -124,3 +124,18 @@ def test_row_counts_keep_empty_tables(spark):
     scan = {r["tabla"]: (r["in_catalog"], r["has_rows"])
             for r in catalog.period_table_scan(tables, rows).collect()}
     assert scan == {"empty": (True, False), "full": (True, True), "Full": (False, True)}
+
+
+def test_monthly_job_merges_into_its_own_table(spark, sf001):
+    target = tempfile.mkdtemp(prefix="cuadra-control-")
+    first = rec.monthly_reconciliation_job(spark, sf001, "202412", "run-1", "2025-01-01 08:00:00", target,
+                                           merge_into_target=True)["published"]
+    rows = sorted(map(tuple, first.collect()))
+    again = rec.monthly_reconciliation_job(spark, sf001, "202412", "run-1", "2025-01-01 08:00:00", target,
+                                           merge_into_target=True)["published"]
+    assert sorted(map(tuple, again.collect())) == rows
+    later = rec.monthly_reconciliation_job(spark, sf001, "202411", "run-2", "2024-12-01 08:00:00", target,
+                                           merge_into_target=True)["published"]
+    assert later.count() > 0
+    table = rec.read_control_table(spark, target)
+    assert sorted(map(tuple, table.filter("esquema = 'insumos_202412'").collect())) == rows
