@@ -226,10 +226,12 @@ def monthly_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_of, target: str,
-                                periods_per_batch: int | None = None) -> dict:
+                                periods_per_batch: int | None = None,
+                                merge_into_target: bool = False) -> dict:
     """Reconcile every period that has manifest lines and publish each
     period's partition. Finished periods are recorded per run id, so a run
-    restarted after a stop skips them. Returns the whole control table."""
+    restarted after a stop skips them. ``merge_into_target`` as in
+    ``monthly_reconciliation_job``. Returns the whole control table."""
     t = Tables(spark, base)
     periods = sorted(r["periodo"] for r in
                      manifest_scan(t.manifest_lines).select("periodo").distinct()
@@ -243,15 +245,21 @@ def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_
     rejects = []
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
-        out = reconcile_periods(t, batch, run_id, as_of)
+        stored, staging = None, _staging_for(spark, base, target)
+        if merge_into_target and path_exists(spark, target):
+            stored, staging = read_control_table(spark, target), new_run_dir(spark, "staging")
+        out = reconcile_periods(t, batch, run_id, as_of, stored)
         publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
-                           ["esquema"], _staging_for(spark, base, target))
+                           ["esquema"], staging)
         spark.createDataFrame([(p,) for p in batch], "periodo string").write.mode("append").parquet(progress)
         rejects.append(out["rejects"])
-    published = spark.read.schema(CONTROL_MODEL).parquet(target).select(*ctl.CONTROL_COLUMNS)
-    untouched = (ctl.stored_control(t.control_totals)
-                 .join(published.select("esquema").distinct(), "esquema", "left_anti"))
-    result = published.unionByName(untouched.select(*ctl.CONTROL_COLUMNS))
+    published = read_control_table(spark, target)
+    if merge_into_target:
+        result = published
+    else:
+        untouched = (ctl.stored_control(t.control_totals)
+                     .join(published.select("esquema").distinct(), "esquema", "left_anti"))
+        result = published.unionByName(untouched.select(*ctl.CONTROL_COLUMNS))
     all_rejects = reconcile.manifest_rejects(manifest_scan(t.manifest_lines))
     return {"control": result, "rejects": all_rejects}
 

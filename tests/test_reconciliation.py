@@ -139,3 +139,16 @@ def test_monthly_job_merges_into_its_own_table(spark, sf001):
     assert later.count() > 0
     table = rec.read_control_table(spark, target)
     assert sorted(map(tuple, table.filter("esquema = 'insumos_202412'").collect())) == rows
+
+
+def test_backfill_into_an_existing_control_table(spark, sf001):
+    from cuadra.operators import control as ops
+    from cuadra.sources.tables import Tables
+    target = tempfile.mkdtemp(prefix="cuadra-control-")
+    stored = ops.stored_control(Tables(spark, sf001).control_totals)
+    stored.repartition("esquema").write.partitionBy("esquema").mode("append").parquet(target)
+    whole = sorted(map(tuple, rec.reconciliation_backfill_job(
+        spark, sf001, "run-m", "2025-01-01 08:00:00", tempfile.mkdtemp(prefix="cuadra-bf-"))["control"].collect()))
+    merged = rec.reconciliation_backfill_job(spark, sf001, "run-m", "2025-01-01 08:00:00", target,
+                                             periods_per_batch=10, merge_into_target=True)["control"]
+    assert sorted(map(tuple, merged.collect())) == whole
