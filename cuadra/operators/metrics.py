@@ -53,11 +53,15 @@ def deadline_status(requests: DataFrame, as_of) -> DataFrame:
 
 def dashboard_kpis(requests: DataFrame, incidents: DataFrame, as_of) -> DataFrame:
     """One row: open requests, escalated open requests, open ALTA incidents."""
-    req = deadline_status(requests, as_of).agg(
-        F.count(F.lit(1)).alias("pedimentos_abiertos"),
-        F.count_if(F.col("semaforo") == "ESCALADO").alias("pedimentos_escalados"))
-    inc = incidents.agg(F.count_if(critical_incident()).alias("incidencias_criticas"))
-    return req.crossJoin(inc)
+    req = deadline_status(requests, as_of).select(
+        F.lit(1).alias("_open"), (F.col("semaforo") == "ESCALADO").cast("int").alias("_esc"),
+        F.lit(0).alias("_crit"))
+    inc = incidents.select(F.lit(0).alias("_open"), F.lit(0).alias("_esc"),
+                           F.coalesce(critical_incident(), F.lit(False)).cast("int").alias("_crit"))
+    return req.unionByName(inc).agg(
+        F.coalesce(F.sum("_open"), F.lit(0)).cast("long").alias("pedimentos_abiertos"),
+        F.coalesce(F.sum("_esc"), F.lit(0)).cast("long").alias("pedimentos_escalados"),
+        F.coalesce(F.sum("_crit"), F.lit(0)).cast("long").alias("incidencias_criticas"))
 
 
 def attention_time_trend(incidents: DataFrame) -> DataFrame:

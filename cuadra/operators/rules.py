@@ -3,9 +3,10 @@
 A rule names a check (``nombre_funcion``) and a scope (line, branch,
 sub-branch, product; blank means any). Each landed row is checked once per
 known check, in one pass over the table; only failing (row, check) pairs
-are exploded and joined to the rules of that check, so the work is one scan
-plus a join on the (few) failures. The rule register is broadcast only
-after its size is checked.
+are exploded and joined to the rules of that check on equal keys (the
+scope wildcards become key variants), so the work is one scan plus an
+equi-join on the (few) failures. The rule register is broadcast only after
+its size is checked.
 """
 
 from __future__ import annotations
@@ -51,10 +52,51 @@ def active_rules(rules: DataFrame) -> DataFrame:
     return rules.filter(active & F.col("nombre_funcion").isin(list(check_failures())))
 
 
-def _in_scope(rule_col: str, row_col: str) -> Column:
-    """The rule's scope field is blank (flag computed once per rule, before
-    the broadcast) or equals the row's value."""
-    return F.col(f"{rule_col}_any") | (F.col(rule_col) == F.col(row_col))
+# Scope fields of a rule and the landed-row fields they are compared with.
+SCOPE_FIELDS = [("linea_producto", "linea_negocio"), ("ramo", "ramo"), ("subramo", "subramo"),
+                ("cve_producto", "cve_producto")]
+
+
+def rule_scope_keys(rules: DataFrame) -> DataFrame:
+    """Each rule's scope as join keys: per field a flag "any" (blank) and
+    the required value (null when any)."""
+    out = rules
+    for i, (rule_col, _) in enumerate(SCOPE_FIELDS):
+        out = (out.withColumn(f"_a{i}", is_blank(rule_col))
+               .withColumn(f"_v{i}", F.when(is_blank(rule_col), F.lit(None).cast("string"))
+                           .otherwise(F.col(rule_col))))
+    return out
+
+
+def row_scope_variants(df: DataFrame) -> DataFrame:
+    """Each row once per way a rule can scope it (every field either "any"
+    or the row's own value): sixteen variants, exactly one of which has the
+    key of any rule whose scope the row is in. Rules then join on equal
+    keys, with no comparison of every row against every rule."""
+    variants = []
+    for mask in range(1 << len(SCOPE_FIELDS)):
+        parts = []
+        for i, (_, row_col) in enumerate(SCOPE_FIELDS):
+            anyf = bool(mask >> i & 1)
+            parts += [F.lit(anyf).alias(f"_a{i}"),
+                      (F.lit(None).cast("string") if anyf else F.col(row_col)).alias(f"_v{i}")]
+        variants.append(F.struct(*parts))
+    keys = [c for i in range(len(SCOPE_FIELDS)) for c in (f"_a{i}", f"_v{i}")]
+    return df.withColumn("_k", F.explode(F.array(*variants))).select(
+        "*", *[F.col(f"_k.{c}").alias(c) for c in keys]).drop("_k")
+
+
+def _scope_join(rows: DataFrame, rules: DataFrame, extra_keys: list[str]) -> DataFrame:
+    cond = [rows[k] == rules[k] for k in extra_keys]
+    for i in range(len(SCOPE_FIELDS)):
+        cond += [rows[f"_a{i}"] == rules[f"_a{i}"], rows[f"_v{i}"].eqNullSafe(rules[f"_v{i}"])]
+    joined = rows.join(rules, cond)
+    drop = [rules[k] for k in extra_keys] + [rules[f"_{x}{i}"] for i in range(len(SCOPE_FIELDS))
+                                             for x in "av"]
+    drop += [rows[f"_{x}{i}"] for i in range(len(SCOPE_FIELDS)) for x in "av"]
+    for c in drop:
+        joined = joined.drop(c)
+    return joined
 
 
 def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
@@ -73,16 +115,10 @@ def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
                 .select("*", F.col("_f.fn").alias("nombre_funcion"),
                         F.col("_f.valor").alias("valor_incorrecto")).drop("_f")
                 .distinct())
-    r = active_rules(rules).select(
+    r = rule_scope_keys(active_rules(rules)).select(
         F.col("doc_id").alias("id_regla"), "nombre_funcion", F.col("severidad").alias("_sev"),
-        F.col("linea_producto").alias("_r_linea"), F.col("ramo").alias("_r_ramo"),
-        F.col("subramo").alias("_r_subramo"), F.col("cve_producto").alias("_r_producto"),
-        F.col("descripcion").alias("_r_desc"))
-    for c in ("_r_linea", "_r_ramo", "_r_subramo", "_r_producto"):
-        r = r.withColumn(f"{c}_any", is_blank(c))
-    j = failures.join(broadcast_if_small(r), "nombre_funcion")
-    scoped = j.filter(_in_scope("_r_linea", "linea_negocio") & _in_scope("_r_ramo", "ramo")
-                      & _in_scope("_r_subramo", "subramo") & _in_scope("_r_producto", "cve_producto"))
+        F.col("descripcion").alias("_r_desc"), *[f"_{x}{i}" for i in range(len(SCOPE_FIELDS)) for x in "av"])
+    scoped = _scope_join(row_scope_variants(failures), broadcast_if_small(r), ["nombre_funcion"])
     return scoped.select("row_id", "esquema", "tabla", "id_regla", "nombre_funcion",
                          F.col("_sev").alias("severidad"), "poliza_id", "valor_incorrecto",
                          F.col("_r_desc").alias("descripcion"))
@@ -107,21 +143,16 @@ def rule_failure_rates(rules: DataFrame, landed_rows: DataFrame, failures: DataF
     failing rows, and the failure rate.
 
     Rows are first counted per (period, line, branch, sub-branch, product),
-    a small table, and only those counts meet the rules' scope conditions;
-    no landed row is paired with a rule.
+    a small table, and only those counts meet the rules, by equal scope
+    keys; no landed row is paired with a rule.
     """
     scope_cols = ["linea_negocio", "ramo", "subramo", "cve_producto"]
     per_scope = (landed_rows.select("esquema", "row_id", *scope_cols).distinct()
                  .groupBy("esquema", *scope_cols).agg(F.count(F.lit(1)).alias("_rows")))
-    r = active_rules(rules).select(
+    r = rule_scope_keys(active_rules(rules)).select(
         F.col("doc_id").alias("id_regla"), "nombre_funcion",
-        F.col("linea_producto").alias("_r_linea"), F.col("ramo").alias("_r_ramo"),
-        F.col("subramo").alias("_r_subramo"), F.col("cve_producto").alias("_r_producto"))
-    for c in ("_r_linea", "_r_ramo", "_r_subramo", "_r_producto"):
-        r = r.withColumn(f"{c}_any", is_blank(c))
-    in_scope = (per_scope.join(broadcast_if_small(r), _in_scope("_r_linea", "linea_negocio")
-                               & _in_scope("_r_ramo", "ramo") & _in_scope("_r_subramo", "subramo")
-                               & _in_scope("_r_producto", "cve_producto"))
+        *[f"_{x}{i}" for i in range(len(SCOPE_FIELDS)) for x in "av"])
+    in_scope = (_scope_join(row_scope_variants(per_scope), broadcast_if_small(r), [])
                 .groupBy("esquema", "id_regla", "nombre_funcion")
                 .agg(F.sum("_rows").cast("long").alias("filas")))
     failing = (failures.select("esquema", "id_regla", "row_id").distinct()

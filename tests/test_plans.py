@@ -17,10 +17,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMS))
-def test_no_python_in_plan(spark, name):
+def test_no_python_and_no_pair_joins_in_plan(spark, name):
     plan = _plan(JOBS[name](spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PAIR_NODES), plan
 
 
 def test_period_filter_reaches_landed_rows_scan(spark):
