@@ -19,7 +19,7 @@ from cuadra.session import job_dir, new_run_dir
 from cuadra.sources import catalog
 from cuadra.sources.manifest import manifest_scan
 from cuadra.sources.schemas import CONTROL_MODEL
-from cuadra.sources.sinks import path_exists, publish_partitions
+from cuadra.sources.sinks import path_exists, publish_partitions, publish_snapshot
 from cuadra.sources.tables import Tables
 
 
@@ -269,12 +269,15 @@ def reconciliation_backfill(spark: SparkSession, base: str) -> DataFrame:
     return reconciliation_backfill_job(spark, base, defaults.RUN_ID, defaults.AS_OF, target)["control"]
 
 
-def discrepancy_report_job(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Write one alert record per period with discrepancies (partitioned by
-    ``esquema``) and return the published alerts."""
+def discrepancy_report_job(spark: SparkSession, base: str, target: str,
+                           version: str = defaults.RUN_ID) -> DataFrame:
+    """Publish the alerts of one report run as version ``version`` under
+    ``target``: one record per period with discrepancies and none for the
+    others. Each run is a complete set, so a period whose discrepancies were
+    fixed since an earlier run simply has no record in the new version."""
     report = ctl.discrepancy_report(Tables(spark, base).control_totals)
-    publish_partitions(report.repartition("esquema"), target, ["esquema"])
-    return spark.read.schema(report.schema).parquet(target).select(*report.columns)
+    path = publish_snapshot(report, target, version)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
