@@ -53,7 +53,7 @@ def load_register_job(spark: SparkSession, raw: DataFrame, register: str, target
 
 
 def _load(spark: SparkSession, base: str, table: str, register: str) -> DataFrame:
-    raw = Tables(spark, base).__getattr__(table)
+    raw = getattr(Tables(spark, base), table)
     return load_register_job(spark, raw, register, new_run_dir(spark, "registers"),
                              "loaded")["register"]
 
