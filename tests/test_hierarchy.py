@@ -70,6 +70,7 @@ def test_deep_chain_has_no_depth_limit(spark):
 
 
 def test_manager_chain(spark):
+    # Made-up users and managers.
     users = spark.createDataFrame(
         [("boss", ""), ("mid", "boss"), ("dev", "mid"), ("lost", "ghost"), ("a", "b"), ("b", "a"),
          ("me", "me"), ("top", None)], "doc_id string, id_reporta_a string")

@@ -13,7 +13,7 @@ from cuadra.sources.schemas import TABLE_SCHEMAS
 
 T0 = dt.datetime(2024, 2, 1, 7, 0)
 
-# A small month: loaded counts chosen so that one table is short, one has
+# A made-up month: loaded counts chosen so that one table is short, one has
 # surplus rows, one matches, and two were never loaded.
 SAMPLE = [
     ("core", "policies", 1500000, 1499990),
