@@ -20,11 +20,14 @@ LANDED_COLUMNS = ["row_id", "esquema", "tabla", "poliza_id", "rfc", "linea_negoc
 def duplicate_load_detection(landed_rows: DataFrame) -> DataFrame:
     """Tables holding repeated rows (equal in every column, nulls equal).
 
-    Step 1 collapses each set of copies (grouping treats nulls as equal),
-    step 2 folds copies per row id, step 3 sums per table. Each step
-    shuffles already-combined rows.
+    The rows are hash-partitioned once by (esquema, tabla, row_id): that
+    partitioning already clusters both step 1 (collapse each set of copies;
+    grouping treats nulls as equal) and step 2 (fold copies per row id), so
+    the full-width rows cross the network once and only the small per-id
+    results are shuffled again for step 3 (sum per table).
     """
-    copies = landed_rows.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = landed_rows.repartition("esquema", "tabla", "row_id")
+    copies = keyed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = copies.groupBy("esquema", "tabla", "row_id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     per_table = per_id.groupBy("esquema", "tabla").agg(
