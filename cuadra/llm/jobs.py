@@ -6,17 +6,64 @@ files to lengths and digests, so that results can be compared across runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import chat, exact_dedup, licenses
+from cuadra.llm import bpe, chat, exact_dedup, licenses, packing, token_files
 from cuadra.llm.common import table
+from cuadra.session import new_run_dir
+
+WINDOW = 2048         # ids of a training sequence
+FILE_END_ID = 2       # ends a document in token files
+SEQUENCE_END_ID = 1   # ends a document in training sequences
 
 
 def sha256(text: str) -> Column:
     return F.sha2(F.col(text).cast("binary"), 256)
 
 
+def word_tokenizer() -> str:
+    """The word tokenizer's ``tokenizer.json`` text, from ``TOKENIZER_DIR``. The
+    text itself goes to the tasks, so only the driver needs the file."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def n_ids(ids: str) -> Column:
+    return (F.length(ids) / 4).cast("long")
+
+
+def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to."""
+    spec = word_tokenizer()
+    ids = bpe.decode(bpe.encode(table(spark, folder, "documents"), spec), spec)
+    return ids.select("doc_id", n_ids("ids").alias("n_tokens"), sha256("ids").alias("ids_sha256"),
+                      sha256("text").alias("decoded_sha256"))
+
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to seekable files and read them back."""
+    docs = table(spark, folder, "documents")
+    catalog = token_files.write_token_files(
+        bpe.encode(docs, word_tokenizer()), docs.select("doc_id"), new_run_dir(spark, "tokens"), FILE_END_ID)
+    return token_files.read_token_files(catalog).select(
+        "doc_id", "start", n_ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Where each piece of each of ``docs`` lies in the training sequences."""
+    pieces = packing.pack_documents(bpe.encode(docs, word_tokenizer()), WINDOW, SEQUENCE_END_ID)
+    return pieces.select("doc_id", "start", n_ids("ids").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into training sequences."""
+    return pack(table(spark, folder, "documents"))
+
+
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each group of equal texts."""
     return exact_dedup.find_copies(table(spark, folder, "documents"))
