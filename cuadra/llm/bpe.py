@@ -6,31 +6,34 @@ numbered, the distinct words of all blocks meet in buckets where each is encoded
 once, and the ids go back to the blocks and take the place of the numbers.
 Decoding looks every id up in the table of pieces.
 
-Only numbers, distinct words and ids travel, all compressed; a word that fills a
-third of a corpus travels once per block.
+Only distinct words and their ids travel; a word that fills a third of a corpus
+travels once per block. A block's numbers wait in a file of the shared storage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cuadra.llm.common import shuffle_partitions, stored
+from cuadra.llm.common import open_folder, shuffle_partitions, stored
+from cuadra.session import new_run_dir
 
 BUCKET_WORDS = 500_000   # distinct words of all blocks that one bucket holds, about
 SLICE_WORDS = 1_000_000  # words of a block that are replaced by ids at a time
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(spec: str) -> Tokenizer:
     """The tokenizer of a ``tokenizer.json`` text, without truncation and padding.
     It must treat words parted by white space independently."""
@@ -66,29 +69,36 @@ def list_offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-_BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()),
-                     ("numbers", pa.binary()), ("n_words", pa.int64()), ("words", pa.binary())])
+_NUMBERED = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("numbers", pa.binary())])
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block per batch: its distinct words, most frequent first, and its
-    documents as numbers of such words."""
-    task = TaskContext.get().partitionId()
-    for i, batch in enumerate(b for b in batches if b.num_rows):
-        split = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
-        coded = split.flatten().dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        words = "\n".join(coded.dictionary.take(pa.array(order)).to_pylist()).encode()
-        yield pa.RecordBatch.from_arrays([
-            pa.array([(task << 32) + i], pa.int64()),
-            pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-            pa.array([pack_ints(pc.list_value_length(split).to_numpy())], pa.binary()),
-            pa.array([pack_ints(rank[numbers])], pa.binary()),
-            pa.array([len(order)], pa.int64()),
-            pa.array([zstandard.compress(words, 3)], pa.binary())], schema=_BLOCKS)
+def _number_words(folder: str):
+    """Make a block of each batch. A file takes its documents as numbers of its
+    distinct words, the most frequent being 0; the words themselves are returned."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner = open_folder(folder)
+        system.create_dir(inner, recursive=True)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            split = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
+            coded = split.flatten().dictionary_encode()
+            numbers = coded.indices.to_numpy()
+            order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
+            rank = np.empty(len(order), "<u4")
+            rank[order] = np.arange(len(order))
+            block = pa.RecordBatch.from_arrays([
+                pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                pa.array([pack_ints(pc.list_value_length(split).to_numpy())], pa.binary()),
+                pa.array([pack_ints(rank[numbers])], pa.binary())], schema=_NUMBERED)
+            name = uuid.uuid4().hex
+            with system.open_output_stream(f"{inner}/{name}") as out, pa.ipc.new_stream(out, _NUMBERED) as file:
+                file.write_batch(block)
+            words = "\n".join(coded.dictionary.take(pa.array(order)).to_pylist()).encode()
+            yield pa.RecordBatch.from_pydict({
+                "block": [name], "n_words": pa.array([len(order)], pa.int64()),
+                "words": pa.array([zstandard.compress(words, 3)], pa.binary())})
+    return number
 
 
 def _deal_words(buckets: int):
@@ -103,7 +113,7 @@ def _deal_words(buckets: int):
                 full = [b for b in range(buckets) if ends[b] < ends[b + 1]]
                 places = [order[ends[b]:ends[b + 1]] for b in full]
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(full, pa.int64()), "block": pa.array([block] * len(full), pa.int64()),
+                    "bucket": pa.array(full, pa.int64()), "block": [block] * len(full),
                     "places": pa.array([pack_ints(np.diff(p, prepend=0)) for p in places], pa.binary()),
                     "words": pa.array([zstandard.compress(b"\n".join([words[j] for j in p]), 3)
                                        for p in places], pa.binary())})
@@ -131,25 +141,27 @@ def _encode_bucket(spec: str):
     return encode
 
 
-def _fill_block(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put ids in the place of a block's word numbers."""
-    places = np.concatenate([np.cumsum(unpack_ints(p), dtype=np.int64) for p in answers["places"].to_pylist()])
-    lengths = np.concatenate([unpack_ints(n) for n in answers["lengths"].to_pylist()]).astype(np.int64)
-    ids = np.concatenate([unpack_ints(x) for x in answers["ids"].to_pylist()])
-    by_place = np.argsort(places)
-    lengths, ids = take_lists(list_offsets(lengths), ids, by_place)
-    offsets = list_offsets(lengths)
-    numbers = unpack_ints(blocks["numbers"][0].as_py())
-    ends = list_offsets(unpack_ints(blocks["sizes"][0].as_py()))
-    texts, first = [], 0
-    while first < len(ends) - 1:  # some documents at a time
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_WORDS, "right")) - 1)
-        each, found = take_lists(offsets, ids, numbers[ends[first]:ends[last]])
-        data, cut = found.astype("<u4").tobytes(), list_offsets(each)[ends[first:last + 1] - ends[first]] * 4
-        texts += [data[a:b] for a, b in zip(cut, cut[1:])]
-        first = last
-    return pa.table({"doc_id": pa.array(blocks["doc_ids"][0].as_py(), pa.int64()),
-                     "ids": pa.array(texts, pa.binary())})
+def _fill_block(folder: str):
+    """Put ids in the place of a block's numbers."""
+    def fill(answers: pa.Table) -> pa.Table:
+        system, inner = open_folder(folder)
+        with system.open_input_stream(f"{inner}/{answers['block'][0]}") as file:
+            doc_ids, sizes, numbers = (c[0].as_py() for c in pa.ipc.open_stream(file).read_all().columns)
+        places = np.concatenate([np.cumsum(unpack_ints(p), dtype=np.int64) for p in answers["places"].to_pylist()])
+        lengths = np.concatenate([unpack_ints(n) for n in answers["lengths"].to_pylist()]).astype(np.int64)
+        ids = np.concatenate([unpack_ints(x) for x in answers["ids"].to_pylist()])
+        lengths, ids = take_lists(list_offsets(lengths), ids, np.argsort(places))
+        offsets, numbers, ends = list_offsets(lengths), unpack_ints(numbers), list_offsets(unpack_ints(sizes))
+        texts, first = [], 0
+        while first < len(doc_ids):  # some documents at a time
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_WORDS, "right")) - 1)
+            each, found = take_lists(offsets, ids, numbers[ends[first]:ends[last]])
+            cut = list_offsets(each)[ends[first:last + 1] - ends[first]] * 4
+            texts.append(pa.Array.from_buffers(pa.binary(), last - first, [
+                None, pa.py_buffer(cut.astype("<i4")), pa.py_buffer(found.astype("<u4"))]))
+            first = last
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.chunked_array(texts)})
+    return fill
 
 
 def encode(docs: DataFrame, spec: str) -> DataFrame:
@@ -160,18 +172,17 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
     integers. Null and empty texts have none. Repeated rows stay.
     """
     load_tokenizer(spec)
+    folder = new_run_dir(docs.sparkSession, "numbered_words")
     blocks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                F.col("text").cast("string").alias("text")).mapInArrow(
-        _number_words, "block long, doc_ids array<long>, sizes binary, numbers binary, "
-                       "n_words long, words binary"), "word_numbers")
+                                F.col("text").cast("string").alias("text"))
+                    .mapInArrow(_number_words(folder), "block string, n_words long, words binary"), "block_words")
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-total // BUCKET_WORDS))
-    answers = (blocks.select("block", "words")
-               .mapInArrow(_deal_words(buckets), "bucket long, block long, places binary, words binary")
-               .groupBy("bucket").applyInArrow(
-                   _encode_bucket(spec), "block long, places binary, lengths binary, ids binary"))
-    return (blocks.select("block", "doc_ids", "sizes", "numbers").groupBy("block")
-            .cogroup(answers.groupBy("block")).applyInArrow(_fill_block, "doc_id long, ids binary"))
+    return (blocks.select("block", "words")
+            .mapInArrow(_deal_words(buckets), "bucket long, block string, places binary, words binary")
+            .groupBy("bucket").applyInArrow(
+                _encode_bucket(spec), "block string, places binary, lengths binary, ids binary")
+            .groupBy("block").applyInArrow(_fill_block(folder), "doc_id long, ids binary"))
 
 
 def decode(encoded: DataFrame, spec: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.session import new_run_dir
@@ -25,3 +26,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, local or an object store, and the folder's path in it."""
+    return fs.FileSystem.from_uri(path)

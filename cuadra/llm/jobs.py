@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import bpe, chat, exact_dedup, licenses, packing, token_files
+from cuadra.llm import bpe, chat, exact_dedup, licenses, ngram_join, packing, token_files
 from cuadra.llm.common import table
 from cuadra.session import new_run_dir
 
@@ -69,6 +69,11 @@ def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(table(spark, folder, "documents"))
 
 
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share most of their four-word sequences."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices per document."""
     return licenses.scan_licenses(table(spark, folder, "documents"))

@@ -21,11 +21,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.common import shuffle_partitions, stored
+from cuadra.llm.common import open_folder, shuffle_partitions, stored
 
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
@@ -37,11 +36,6 @@ _FRAMES = "file int, doc_id long, content long, checksum long, frame binary"
 _CATALOG = "file int, path string, n_docs long, n_tokens long"
 
 
-def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and the folder's path in it."""
-    return fs.FileSystem.from_uri(path)
-
-
 def _compress(bounds: list[int], end_id: int):
     """A frame per document, and the file it belongs to."""
     ending = np.array([end_id], "<u4").tobytes()
