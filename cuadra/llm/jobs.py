@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import bpe, chat, exact_dedup, licenses, ngram_join, packing, token_files
+from cuadra.llm import bpe, chat, exact_dedup, html_text, licenses, ngram_join, packing, quality, token_files, warc
 from cuadra.llm.common import table
 from cuadra.session import new_run_dir
 
@@ -74,6 +74,27 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicates(table(spark, folder, "documents"))
 
 
+def run_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure and decide for every document."""
+    return quality.judge(table(spark, folder, "documents")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
+
+
+def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and list the records that the archives hold."""
+    files = warc.write_archives(table(spark, folder, "pages"), new_run_dir(spark, "web_archives"))
+    page = lambda c: F.try_element_at(F.split(c, ":"), F.lit(3)).try_cast("long")
+    return warc.read_archives(files).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page(F.col("refers_to")).alias("refers_to"))
+
+
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices per document."""
     return licenses.scan_licenses(table(spark, folder, "documents"))

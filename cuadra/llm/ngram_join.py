@@ -11,7 +11,8 @@ a flattened tree. What the document lacks of a shared beginning is counted once,
 and a branch is left as soon as too few n-grams remain for the threshold.
 
 A group of near copies is never expanded into pairs. First each document meets
-only the smallest one under each shared n-gram, which joins nearly all copies.
+only the most central one under each shared n-gram, the one with the fewest
+n-grams of its own; as an original does for its copies, it joins nearly all.
 Then just those pairs are compared that no chain of links has joined yet.
 """
 
@@ -33,8 +34,8 @@ from cuadra.llm.components import connected_components
 SIZE = 4               # words of an n-gram
 PERCENT = 85           # least intersection, in hundredths of the union
 SHARED_PERCENT = 10    # n-grams that two similar sets must share at their beginnings, of a set's size
-FREQUENT = 1000        # an n-gram is frequent in a block if one of so many documents has it
-LAST = 50_000          # frequent n-grams that go last in the global order; this moves work, not results
+FREQUENT = 4           # documents of a block that make an n-gram frequent there
+LAST = 200_000         # frequent n-grams that go last in the global order; this moves work, not results
 BLOCK = 256            # sets in one prefix tree
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -85,7 +86,7 @@ def _describe(size: int):
                 continue
             sets = ngram_sets(batch.column("text"), size)
             found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(8, batch.num_rows / FREQUENT)
+            often = counts >= FREQUENT
             listed = [list(zip(found[often].view(np.int64).tolist(), counts[often].tolist()))]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -109,22 +110,27 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dic
         yield {_node(s): s for s in ngram_sets(batch.column("text"), size) if len(s)}
 
 
-def _beginning(n: int, percent: int) -> int:
-    """How many n-grams of a set of ``n`` a similar one may lack, and those that both must share."""
-    return n - -(-percent * n // 100) + 1 + n * SHARED_PERCENT // 100
+def _beginning(n: int, percent: int) -> tuple[int, int]:
+    """Of the first n-grams of a set of ``n``, how many hold one, and how many
+    hold ``SHARED_PERCENT`` more, of those that it shares with any similar set."""
+    one = n - -(-percent * n // 100) + 1
+    return one, one + n * SHARED_PERCENT // 100
 
 
 def _beginnings(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
     """The first n-grams of each set: as many as it may lack, and those to share."""
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, size):
-            first = {k: _in_order(s, last, ranks)[:_beginning(len(s), percent)] for k, s in sets.items()}
+            parts = [_beginning(len(s), percent) for s in sets.values()]
+            first = {k: _in_order(s, last, ranks)[:b] for (k, s), (_, b) in zip(sets.items(), parts)}
             lengths = [len(f) for f in first.values()]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*first.values(), last[:0]]).view(np.int64)),
                 pa.array(np.repeat(np.array(list(first), np.int64), lengths)),
-                pa.array(np.repeat(np.array([len(s) for s in sets.values()], np.int64), lengths))],
-                names=["ngram", "node", "n"])
+                pa.array(np.repeat(np.array([len(s) for s in sets.values()], np.int64), lengths)),
+                pa.array(np.concatenate([np.zeros(0, bool), *(np.arange(len(f)) < a for f, (a, _) in
+                                                               zip(first.values(), parts))]))],
+                names=["ngram", "node", "n", "early"])
     return begin
 
 
@@ -183,27 +189,28 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                   .applyInArrow(_match(percent), "a long, b long"), "similar_sets")
 
 
-def _unjoined_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share enough n-grams at their beginnings and lie in different
-    components. Under an n-gram, only nodes outside its largest component look
-    for partners, so a large group of copies does not meet itself."""
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _may_link(n: str, most: str, m: str, other: str, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` n-grams can be similar when each has so
+    many at ``most`` that occur in any other set."""
+    return F.least(most, other) * (100 + percent) >= (F.col(n) + F.col(m)) * percent
+
+
+def _unjoined_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar and lie in different components. Under an n-gram,
+    only nodes outside its largest component look for partners, so a large group
+    of linked copies does not meet itself."""
+    placed = members.filter("early").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("ngram", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("ngram").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
                                           F.count("*").alias("groups")).filter("groups > 1")
-    placed = stored(placed.join(largest.drop("groups"), "ngram"), "unjoined")
+    placed = stored(placed.join(largest, "ngram").select("ngram", "node", "n", "most", "root", "largest"), "unjoined")
     few = placed.filter("root <> largest").select(
-        "ngram", F.col("node").alias("probe"), F.col("n").alias("m"), F.col("root").alias("own"))
-    fits = (F.col("own") != F.col("root")) & (
+        F.col("ngram").alias("key"), F.col("node").alias("probe"), F.col("n").alias("m"),
+        F.col("most").alias("other"), F.col("root").alias("own"))
+    apart = (F.col("own") != F.col("root")) & (
         (F.col("root") == F.col("largest")) | (F.col("probe") < F.col("node")))
-    return (few.join(placed, "ngram").filter(fits & _sizes_fit("n", "m"))
-            .groupBy(F.least("probe", "node").alias("probe"), F.greatest("probe", "node").alias("node"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("n", "m")).alias("n"))
-            .filter(F.col("shared") > F.floor(F.col("n") * SHARED_PERCENT / 100)).select("probe", "node"))
-
-
-def _sizes_fit(a: str, b: str, percent: int = PERCENT) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    return (few.join(placed, (F.col("key") == F.col("ngram")) & apart & _may_link("n", "most", "m", "other", percent))
+            .select(F.least("probe", "node").alias("probe"), F.greatest("probe", "node").alias("node")).distinct())
 
 
 def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
@@ -224,22 +231,26 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     order = np.argsort(last)
     last, ranks = last[order], len(last) - order  # the most frequent n-gram goes last
 
-    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, n long")
+    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, n long, early boolean")
     shared = begun.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     members = stored(begun.join(shared, "ngram", "left_semi").distinct(), "shared_ngrams")
-    alike = members.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n")).filter(
-        F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) * SHARED_PERCENT / 100)).select("node")
-    alike = stored(alike, "shared_ngrams")
-    members = stored(members.join(alike, "node", "left_semi"), "shared_ngrams")
+    size_begun = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") * SHARED_PERCENT / 100)
+    alike = stored(
+        members.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+        .filter(F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) * SHARED_PERCENT / 100))
+        .select("node", F.least("n", F.col("n") - size_begun + F.col("shared")).alias("most")), "shared_ngrams")
+    members = stored(members.join(alike, "node"), "shared_ngrams")
     sets = stored(texts.select("text").mapInArrow(_whole_sets(size, last, ranks), "node long, ngrams binary")
-                  .join(broadcast_if_small(alike), "node", "left_semi")
+                  .join(broadcast_if_small(alike.select("node")), "node", "left_semi")
                   .groupBy("node").agg(F.first("ngrams").alias("ngrams")), "similar_sets")
 
-    least = members.groupBy("ngram").agg(F.min(F.struct("n", "node")).alias("least"))
-    pairs = (members.join(least, "ngram").select(F.col("least.node").alias("probe"), "node", "n", F.col("least.n").alias("m"))
-             .filter((F.col("probe") != F.col("node")) & _sizes_fit("n", "m", percent)).select("probe", "node").distinct())
+    middle = members.groupBy("ngram").agg(F.max(F.struct((F.col("most") / F.col("n")).alias("central"), "n", "node", "most")).alias("middle"))
+    pairs = (members.join(middle, "ngram")
+             .filter((F.col("middle.node") != F.col("node"))
+                     & _may_link("n", "most", "middle.n", "middle.most", percent))
+             .select(F.col("middle.node").alias("probe"), "node").distinct())
     links = _links(pairs, sets, percent)
-    rest = _unjoined_pairs(members, connected_components(links))
+    rest = _unjoined_pairs(members, connected_components(links), percent)
     links = links.unionByName(_links(rest.join(pairs, ["probe", "node"], "left_anti"), sets, percent))
     roots = connected_components(links)
 
@@ -247,3 +258,13 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     names = placed.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(names, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``docs`` with one document of each component, the one that names it. Rows
+    that share a doc_id stay if one of them names a component; rows without a
+    doc_id stay."""
+    found = near_duplicates(docs, size, percent).select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("names"))
+    dropped = stored(found.groupBy("doc_id").agg(F.bool_or("names").alias("names")).filter(~F.col("names"))
+                     .select("doc_id"), "near_copies")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
