@@ -20,7 +20,8 @@ WINDOW = 5            # words that count as repeated when they recur in a row
 MIN_WORDS = 10
 MAX_REPEATED = 20     # percent of the words in recurring windows
 
-# Character classes; what they leave out is a class of its own.
+# Character classes; what they leave out is a class of its own. The first has most
+# characters of a text and is taken out before the others are counted.
 CLASSES = ["[a-z]", "[A-Z]", "[0-9]", "[^\\x00-\\x7F]", "[.,;:!?'\"()-]"]
 # Common words of the languages that texts are compared with.
 COMMON_WORDS = {
@@ -50,6 +51,10 @@ def _repeated_words(grams: Column) -> Column:
     return covered["n"]
 
 
+def _count_chars(text: str, kind: str) -> Column:
+    return (F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))).cast("long")
+
+
 def _count_of(word: str) -> Column:
     return F.size(F.filter("common", lambda w: w == word)).cast("long")
 
@@ -59,10 +64,11 @@ def measure(docs: DataFrame) -> DataFrame:
     counts of character classes and common words."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.filter(F.split("text", WORD_GAP), lambda w: w != ""))
-    rows = rows.withColumn("common", F.filter(F.transform("words", F.lower), lambda w: w.isin(_ALL_COMMON)))
+    rows = rows.withColumn("common", F.filter("words", lambda w: w.isin(_ALL_COMMON)))
     rows = rows.withColumns({"n_words": F.size("words").cast("long"),
-                             "word_chars": F.length(F.array_join("words", "")).cast("long")})
-    found = [F.regexp_count("text", F.lit(c)).cast("long") for c in CLASSES]
+                             "word_chars": F.length(F.array_join("words", "")).cast("long"),
+                             "thinned": F.regexp_replace("text", f"{CLASSES[0]}+", "")})
+    found = [(F.length("text") - F.length("thinned")).cast("long"), *(_count_chars("thinned", c) for c in CLASSES[1:])]
     return rows.withColumns({
         "classes": F.array(*found),
         "uses": F.array(*map(_count_of, _ALL_COMMON))})
@@ -72,7 +78,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
     """Shares of character classes and of common words in all texts of each
     language (column ``lang``) that has a word list. Languages without texts are
     left out. The result has at most one entry per word list."""
-    measured = measure(docs.filter(F.col("lang").isin(list(COMMON_WORDS)))).filter(F.col("n_words") >= MIN_WORDS)
+    measured = measure(docs.filter(F.col("lang").isin(list(COMMON_WORDS))))
     total = lambda column, n: [F.sum(F.col(column)[i]) for i in range(n)]
     rows = measured.groupBy("row.lang").agg(
         F.sum("word_chars"), F.sum("n_words"), *total("classes", len(CLASSES)), *total("uses", len(_ALL_COMMON))).collect()
@@ -81,7 +87,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
         return [c / whole for c in counts] + [max(0.0, 1 - sum(counts) / whole)]
 
     return {lang: (shares(counts[:len(CLASSES)], chars), shares(counts[len(CLASSES):], words))
-            for lang, chars, words, *counts in rows}
+            for lang, chars, words, *counts in rows if words}
 
 
 def js_distance(counts: Column, whole: Column, reference: list[float]) -> Column:
@@ -116,7 +122,7 @@ def judge(docs: DataFrame) -> DataFrame:
         "grams": F.when(F.size("words") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), gram))
         .otherwise(F.array().cast("array<long>"))})
     rows = rows.withColumns({
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long"),
+        "n_symbols": _count_chars("thinned", "[#*$%&|<>]"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.when(F.size(F.array_distinct("grams")) < F.size("grams"), _repeated_words(F.col("grams")))
         .otherwise(F.lit(0)).cast("long")})
@@ -138,4 +144,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns."""
-    return judge(docs).filter("kept").select("row.*")
+    # A filter on a column that isn't deterministic stays above the measures;
+    # pushed below them, it would repeat them for every use.
+    judged = judge(docs).withColumn("verdict", F.when(F.col("kept"), F.monotonically_increasing_id()).otherwise(-1))
+    return judged.filter("verdict >= 0").select("row.*")
