@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cuadra.functions.text import col_
 
 # ISO date-time with optional fraction and optional trailing Z, or a bare date.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def ts_literal(value) -> Column:

@@ -166,7 +166,8 @@ def decide_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) ->
     required = F.lit(True)
     for f in spec.required:
         required = required & F.col("_p")[f].isNotNull()
-    ch = ch.withColumn("_ok", parsed & required)
+    extra = spec.extra_refusal(ch) if spec.extra_refusal else F.lit(False)
+    ch = ch.withColumn("_ok", parsed & required & ~extra)
     keys = stored.select(F.col(spec.key).alias("doc_id")).distinct().withColumn("_stored", F.lit(True))
     ch = ch.join(keys, "doc_id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     creates = (ch.filter((F.col("action") == spec.create) & F.col("doc_id").isNotNull()
@@ -175,7 +176,6 @@ def decide_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame) ->
     ch = ch.join(creates, "doc_id", "left")
     exists_before = F.col("_stored") | F.coalesce(F.col("_first_create") < F.col("change_id"), F.lit(False))
     action = F.col("action")
-    extra = spec.extra_refusal(ch) if spec.extra_refusal else F.lit(False)
     reason = (F.when(F.col("doc_id").isNull(), "null_doc_id")
               .when(F.col("_resent"), "resent")
               .when(~action.isin(spec.create, spec.update, spec.delete), "unknown_action")

@@ -13,26 +13,18 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import period_of_schema, reconciliation_cutoff, shift_period
 
-LANDED_COLUMNS = ["row_id", "esquema", "tabla", "poliza_id", "rfc", "linea_negocio", "ramo",
-                  "subramo", "cve_producto", "fec_emision", "prima_centavos", "record", "loaded_at"]
-
 
 def duplicate_load_detection(landed_rows: DataFrame) -> DataFrame:
-    """Tables holding repeated rows (equal in every column, nulls equal).
+    """Tables holding repeated rows.
 
-    The rows are hash-partitioned once by (esquema, tabla, row_id): that
-    partitioning already clusters both step 1 (collapse each set of copies;
-    grouping treats nulls as equal) and step 2 (fold copies per row id), so
-    the full-width rows cross the network once and only the small per-id
-    results are shuffled again for step 3 (sum per table).
+    Rows of a table with one ``row_id`` are copies of each other, so counting
+    ids is enough: the wide columns, the raw source line above all, are neither
+    read nor shuffled, and copies are counted before the shuffle.
     """
-    keyed = landed_rows.repartition("esquema", "tabla", "row_id")
-    copies = keyed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = copies.groupBy("esquema", "tabla", "row_id").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    per_id = landed_rows.groupBy("esquema", "tabla", "row_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_table = per_id.groupBy("esquema", "tabla").agg(
         F.sum("_rows").cast("long").alias("total_rows"),
-        F.sum("_distinct").cast("long").alias("distinct_rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
         F.count_if(F.col("_rows") > 1).alias("repeated_ids"))
     return (per_table.withColumn("extra_rows", F.col("total_rows") - F.col("distinct_rows"))
             .filter(F.col("extra_rows") > 0)

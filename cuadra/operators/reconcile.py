@@ -17,27 +17,30 @@ from cuadra.functions.text import trim_spaces_tabs
 # One CSV field at the start of the text: a double-quoted field (doubled
 # quotes escape; text after the closing quote, which cannot start with a
 # quote, is kept), an unquoted field, or an empty one.
-QUOTED = r'"(?:[^"]|"")*"(?:[^",][^,]*)?'
+# Runs of other characters are taken whole: a pattern that repeats a choice
+# per character needs stack for each and fails on long fields.
+INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+QUOTED = rf'"{INSIDE}"(?:[^",][^,]*)?'
 FIELD = rf'{QUOTED}|[^",][^,]*|'
-FIRST_FIELD = rf"^({FIELD})(?:,|$)"
-FIRST_TWO_AND_REST = rf"^({FIELD}),({FIELD}),(.*)$"
+FIRST_FIELD = rf"^({FIELD})(?:,|\z)"
+FIRST_TWO_AND_REST = rf"(?s)^({FIELD}),({FIELD}),(.*)\z"
 # A line has three or more fields exactly when two fields each end in a comma.
 THREE_OR_MORE_FIELDS = rf"^(?:(?:{FIELD}),){{2}}"
 # Commas and underscores between two digits are digit-group separators.
 DIGIT_SEPARATOR = r"(?<=[0-9])[,_](?=[0-9])"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 NOT_FOUND_NOTE = "Tabla no encontrada en "
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"((?:[^"]|"")*)"', 1), '""', '"')
-    tail = F.regexp_extract(field, r'^"(?:[^"]|"")*"(.*)$', 1)
+    inner = F.regexp_replace(F.regexp_extract(field, rf'^"({INSIDE})"', 1), '""', '"')
+    tail = F.regexp_extract(field, rf'(?s)^"{INSIDE}"(.*)\z', 1)
     return F.when(field.startswith('"'), F.concat(inner, tail)).otherwise(field)
 
 
 def _third_field(rest: Column) -> Column:
-    closed = rest.rlike(r'^"(?:[^"]|"")*"')
+    closed = rest.rlike(rf'^"{INSIDE}"')
     return (F.when(rest.startswith('"') & closed,
                    _unquote(F.regexp_extract(rest, rf"^({QUOTED})", 1)))
             .when(rest.startswith('"'), F.regexp_replace(F.substring(rest, 2, 1 << 30), '""', '"'))
@@ -82,10 +85,10 @@ def manifest_rejects(scan: DataFrame) -> DataFrame:
 
 
 def with_difference(df: DataFrame) -> DataFrame:
-    """Signed difference (positive: rows missing) and the status it implies."""
-    dif = F.col("unloaded") - F.col("copied")
-    return (df.withColumn("diferencia", dif)
-            .withColumn("estatus", F.when(dif == 0, "OK").otherwise("DISCREPANCIA")))
+    """Signed difference (positive: rows missing; null beyond 64 bits) and the
+    status it implies."""
+    return (df.withColumn("diferencia", F.try_subtract("unloaded", "copied"))
+            .withColumn("estatus", F.when(F.col("unloaded") == F.col("copied"), "OK").otherwise("DISCREPANCIA")))
 
 
 def reconcile_counts(parsed: DataFrame, row_counts: DataFrame) -> DataFrame:

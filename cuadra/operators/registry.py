@@ -12,10 +12,10 @@ from cuadra.functions.ranking import position_within_groups
 from cuadra.functions.text import is_blank, split_tags
 
 # Request ids that count for folio numbering: PED-<four-digit year>-<digits>.
-FOLIO_PATTERN = r"^PED-([0-9]{4})-([0-9]+)$"
+FOLIO_PATTERN = r"^PED-([0-9]{4})-([0-9]+)\z"
 # User form rules: id characters, and an e-mail of the form text@text.text.
-USER_ID_PATTERN = r"^[A-Za-z0-9._@-]+$"
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+USER_ID_PATTERN = r"^[A-Za-z0-9._@-]+\z"
+EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
 def comment_thread(comments: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cuadra.functions.text import is_blank, trim_white
 
 # Branch catalogue of the ramo check, and the policy id format.
 BRANCH_CATALOGUE = ["VIDA", "GMM", "AUTOS", "DAÑOS"]
-POLICY_PATTERN = r"^POL-[0-9]{8}$"
+POLICY_PATTERN = r"^POL-[0-9]{8}\z"
 # Valid tax-id lengths.
 RFC_LENGTHS = [12, 13]
 
@@ -155,8 +155,7 @@ def rule_failure_rates(rules: DataFrame, landed_rows: DataFrame, failures: DataF
     in_scope = (_scope_join(row_scope_variants(per_scope), broadcast_if_small(r), [])
                 .groupBy("esquema", "id_regla", "nombre_funcion")
                 .agg(F.sum("_rows").cast("long").alias("filas")))
-    failing = (failures.select("esquema", "id_regla", "row_id").distinct()
-               .groupBy("esquema", "id_regla").agg(F.count(F.lit(1)).alias("fallas")))
+    failing = failures.groupBy("esquema", "id_regla").agg(F.count(F.lit(1)).alias("fallas"))  # a row fails a rule once
     return (in_scope.join(failing, ["esquema", "id_regla"], "left")
             .select("esquema", "id_regla", "nombre_funcion", "filas",
                     F.coalesce("fallas", F.lit(0)).cast("long").alias("fallas"),

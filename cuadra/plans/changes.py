@@ -32,13 +32,18 @@ def apply_changes(register: str, stored_raw: DataFrame, changes: DataFrame, cach
     return chg.apply_keyed(SPECS[register], stored, changes, cache=cache)
 
 
+def _fingerprint(df: DataFrame) -> str:
+    """Tells whether the rows of a table changed, in whatever order they come."""
+    n, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}x{int(total or 0) % (1 << 64):016x}"
+
+
 def apply_register_changes(spark: SparkSession, base: str, register: str, target: str) -> dict:
     """Apply the feed to one register and publish snapshot and refusals."""
     t = Tables(spark, base)
     changes = t.register_changes
     out = apply_changes(register, getattr(t, TABLE[register]), changes, cache=True)
-    last = changes.filter(F.col("register") == register).agg(F.max("change_id")).first()[0]
-    version = f"through-{last if last is not None else 'none'}"
+    version = f"{_fingerprint(getattr(t, TABLE[register]))}-{_fingerprint(changes.filter(F.col('register') == register))}"
     snap_path = publish_snapshot(out["snapshot"], f"{target}/{register}", version)
     ref_path = publish_snapshot(out["refusals"], f"{target}/{register}_refused", version)
     chg.release(out)

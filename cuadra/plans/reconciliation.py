@@ -154,11 +154,11 @@ def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of,
     scan = manifest_scan(t.manifest_lines)
     stored = ctl.stored_control(t.control_totals) if stored is None else stored
     if periods is not None:
-        # The name prefix reaches the Parquet scan as a pushed filter; the
-        # exact period test follows.
+        # The part of the name that holds the period reaches the Parquet scan
+        # as a pushed filter; the exact period test follows.
         by_name = F.lit(False)
         for p in periods:
-            by_name = by_name | F.col("file_name").startswith(f"cifras_{p}")
+            by_name = by_name | F.col("file_name").contains(f"cifras_{p}")
         scan = manifest_scan(t.manifest_lines.filter(by_name)).filter(F.col("periodo").isin(periods))
         esquemas = [f"insumos_{p}" for p in periods]
         stored = stored.filter(F.col("esquema").isin(esquemas))
@@ -219,10 +219,17 @@ def monthly_reconciliation_job(spark: SparkSession, base: str, period: str, run_
     return out
 
 
-def monthly_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    target = new_run_dir(spark, "control")
-    return monthly_reconciliation_job(spark, base, defaults.PERIOD, defaults.RUN_ID,
-                                      defaults.AS_OF, target)["published"]
+def monthly_reconciliation(spark: SparkSession, base: str, period: str = defaults.PERIOD,
+                           run_id: str = defaults.RUN_ID, as_of: str = defaults.AS_OF,
+                           target: str | None = None) -> DataFrame:
+    """The control rows of one period after its reconciliation. A ``target``
+    that exists is the control table into which the period is merged."""
+    return monthly_reconciliation_job(spark, base, period, run_id, as_of, target or new_run_dir(spark, "control"),
+                                      merge_into_target=target is not None)["published"]
+
+
+# Periods that a backfill reconciles together: progress is kept after each batch.
+PERIODS_PER_BATCH = 6
 
 
 def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_of, target: str,
@@ -241,7 +248,7 @@ def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_
     if path_exists(spark, progress):
         done = {r["periodo"] for r in spark.read.schema("periodo string").parquet(progress).collect()}
     todo = [p for p in periods if p not in done]
-    size = periods_per_batch or max(len(todo), 1)
+    size = periods_per_batch or PERIODS_PER_BATCH
     rejects = []
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
@@ -264,9 +271,12 @@ def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_
     return {"control": result, "rejects": all_rejects}
 
 
-def reconciliation_backfill(spark: SparkSession, base: str) -> DataFrame:
-    target = new_run_dir(spark, "control")
-    return reconciliation_backfill_job(spark, base, defaults.RUN_ID, defaults.AS_OF, target)["control"]
+def reconciliation_backfill(spark: SparkSession, base: str, run_id: str = defaults.RUN_ID,
+                            as_of: str = defaults.AS_OF, target: str | None = None) -> DataFrame:
+    """The control table after every period's reconciliation; ``target`` as in
+    ``monthly_reconciliation``."""
+    return reconciliation_backfill_job(spark, base, run_id, as_of, target or new_run_dir(spark, "control"),
+                                       merge_into_target=target is not None)["control"]
 
 
 def discrepancy_report_job(spark: SparkSession, base: str, target: str,
@@ -291,10 +301,19 @@ def run_stale_pending_controls(spark: SparkSession, base: str) -> DataFrame:
 
 def control_table_write_job(spark: SparkSession, base: str, period: str, as_of, target: str) -> DataFrame:
     """Create the period's control rows (defaults for listed tables, stored
-    rows kept) and publish them as the period's partition at ``target``;
-    running it again publishes the same rows."""
+    rows kept) and publish them as the period's partition at ``target``. Rows
+    that the target already has stay as they are, so preparing a reconciled
+    period again changes nothing; without new rows nothing is written."""
     rows = run_prepare_period_control(spark, base, period, as_of)
-    publish_partitions(rows.repartition("esquema"), target, ["esquema"], _staging_for(spark, base, target))
+    staging, new = _staging_for(spark, base, target), True
+    if path_exists(spark, target):
+        there = read_control_table(spark, target).filter(F.col("esquema") == f"insumos_{period}")
+        missing = rows.join(there, ctl.CONTROL_KEY, "left_anti").select(*ctl.CONTROL_COLUMNS)
+        new = not missing.isEmpty()
+        rows = there.unionByName(missing)
+        staging = staging or new_run_dir(spark, "staging")
+    if new:
+        publish_partitions(rows.repartition("esquema"), target, ["esquema"], staging)
     return (spark.read.schema(CONTROL_MODEL).parquet(target)
             .filter(F.col("esquema") == f"insumos_{period}").select(*ctl.CONTROL_COLUMNS))
 

@@ -7,6 +7,8 @@ first materialised in a staging folder and only then published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +19,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the write to ``folder`` that counts, if one was finished.
+    If two were, it is the first by name, for every reader."""
+    if not path_exists(spark, folder):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    return next((f"{folder}/{n}" for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS")), None)
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` below ``folder`` unless an earlier attempt finished, and
+    return where the finished one lies. Every attempt has a folder of its own, so
+    files left by an interrupted one are never read."""
+    done = committed_attempt(df.sparkSession, folder)
+    if done is None:
+        df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+        done = committed_attempt(df.sparkSession, folder)
+    return done
+
+
 def stage(df: DataFrame, staging_path: str) -> DataFrame:
     """Materialise ``df`` under ``staging_path`` and return it read back, so
     the publish step reads a finished copy and not the live inputs."""
@@ -43,19 +67,17 @@ def publish_partitions(df: DataFrame, target: str, partition_cols: list[str],
 def publish_snapshot(df: DataFrame, target: str, version: str) -> str:
     """Write ``df`` as version ``version`` of the snapshot at ``target``.
 
-    The version folder gets Spark's ``_SUCCESS`` marker only when the whole
-    write committed (files move into place at job commit); a rerun of a
-    committed version is a no-op, so a retried job publishes the same
-    snapshot once, and nothing already written is ever deleted.
+    A rerun of a finished version is a no-op, so a retried job publishes the
+    same snapshot once, and nothing already written is ever deleted. Returns
+    the folder to read.
     """
-    path = f"{target.rstrip('/')}/version={version}"
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
-    return path
+    return write_once(df, f"{target.rstrip('/')}/version={version}")
 
 
 def read_snapshot(spark: SparkSession, target: str, version: str, schema=None) -> DataFrame:
-    path = f"{target.rstrip('/')}/version={version}"
+    path = committed_attempt(spark, f"{target.rstrip('/')}/version={version}")
+    if path is None:
+        raise FileNotFoundError(f"{target} has no finished version {version}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -128,8 +128,8 @@ def read_change_feed_state(spark: SparkSession, out_root: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """Every refused change of every committed batch, with its reason."""
     from cuadra.streaming.state import committed_batches
-    paths = [f"{out_root}/{QUARANTINE}_{r}/batch={i}" for r in REGISTERS
-             for i in committed_batches(spark, out_root, f"{QUARANTINE}_{r}")]
+    paths = [path for r in REGISTERS
+             for path in committed_batches(spark, out_root, f"{QUARANTINE}_{r}").values()]
     if not paths:
         return spark.createDataFrame([], REFUSED_SCHEMA)
     return spark.read.schema(REFUSED_SCHEMA).parquet(*paths)

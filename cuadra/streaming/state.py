@@ -11,45 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadra.sources.sinks import committed_attempt, path_exists, write_once
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-
-def committed_batches(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Batch ids of ``name`` whose write committed (``_SUCCESS`` present)."""
-    base, fs = _fs(spark, f"{root}/{name}")
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        leaf = status.getPath().getName()
-        if leaf.startswith("batch=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(leaf.split("=", 1)[1]))
-    return sorted(out)
+def committed_batches(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """Batches of ``name`` whose write finished, in order, and where they lie."""
+    if not path_exists(spark, f"{root}/{name}"):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    ids = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+    found = {i: committed_attempt(spark, f"{root}/{name}/batch={i}") for i in ids}
+    return {i: p for i, p in found.items() if p}
 
 
 def latest(spark: SparkSession, root: str, name: str, schema, before: int | None = None) -> DataFrame | None:
-    """Newest committed version of ``name`` (below ``before`` if given)."""
-    ids = [b for b in committed_batches(spark, root, name) if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/{name}/batch={ids[-1]}")
+    """Newest finished version of ``name`` (below ``before`` if given)."""
+    found = [p for b, p in committed_batches(spark, root, name).items() if before is None or b < before]
+    return spark.read.schema(schema).parquet(found[-1]) if found else None
 
 
 def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
     """Write this batch's version unless an earlier attempt of the same batch
-    already committed it (a replay computes the same rows from the same
+    already finished it (a replay computes the same rows from the same
     input), and read it back."""
-    spark = df.sparkSession
-    path = f"{root}/{name}/batch={batch_id}"
-    base, fs = _fs(spark, f"{path}/_SUCCESS")
-    if not fs.exists(base):
-        df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = write_once(df, f"{root}/{name}/batch={batch_id}")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_glob(base: str, name: str) -> str:
