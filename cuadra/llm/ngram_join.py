@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.joins import broadcast_if_small
@@ -37,6 +37,7 @@ SHARED_PERCENT = 10    # n-grams that two similar sets must share at their begin
 FREQUENT = 4           # documents of a block that make an n-gram frequent there
 LAST = 200_000         # frequent n-grams that go last in the global order; this moves work, not results
 BLOCK = 256            # sets in one prefix tree
+LOOK_BACK = 8          # n-grams before a shared one where a pair may have met; this moves work, not results
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -198,18 +199,22 @@ def _may_link(n: str, most: str, m: str, other: str, percent: int) -> Column:
 def _unjoined_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar and lie in different components. Under an n-gram,
     only nodes outside its largest component look for partners, so a large group
-    of linked copies does not meet itself."""
+    of linked copies does not meet itself. A pair that met shortly before, under a
+    smaller n-gram, is not listed again; its smallest one always lists it."""
     placed = members.filter("early").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("ngram", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("ngram").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
                                           F.count("*").alias("groups")).filter("groups > 1")
-    placed = stored(placed.join(largest, "ngram").select("ngram", "node", "n", "most", "root", "largest"), "unjoined")
+    before = Window.partitionBy("node").orderBy("ngram").rowsBetween(-LOOK_BACK, -1)
+    placed = stored(placed.join(largest, "ngram").select(
+        "ngram", "node", "n", "most", "root", "largest", F.collect_list("ngram").over(before).alias("before")), "unjoined")
     few = placed.filter("root <> largest").select(
         F.col("ngram").alias("key"), F.col("node").alias("probe"), F.col("n").alias("m"),
-        F.col("most").alias("other"), F.col("root").alias("own"))
+        F.col("most").alias("other"), F.col("root").alias("own"), F.col("before").alias("met"))
     apart = (F.col("own") != F.col("root")) & (
         (F.col("root") == F.col("largest")) | (F.col("probe") < F.col("node")))
-    return (few.join(placed, (F.col("key") == F.col("ngram")) & apart & _may_link("n", "most", "m", "other", percent))
+    new = ~F.arrays_overlap("before", "met")
+    return (few.join(placed, (F.col("key") == F.col("ngram")) & apart & _may_link("n", "most", "m", "other", percent) & new)
             .select(F.least("probe", "node").alias("probe"), F.greatest("probe", "node").alias("node")).distinct())
 
 
