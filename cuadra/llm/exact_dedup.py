@@ -128,6 +128,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     names = docs.columns
     mark = "_row_" + "_".join(names)  # no column of the input can have this name
     marked = stored(docs.withColumn(mark, F.monotonically_increasing_id()), "exact_copies_rows")
-    digests = text_digests(marked.select(F.col(mark).alias("row_id"), "doc_id", "text"))
-    kept = merge_runs(stored(digests, "exact_copies")).select(F.col("row_id").alias(mark))
-    return marked.join(kept, mark, "left_semi").select(*names)
+    digests = stored(text_digests(marked.select(F.col(mark).alias("row_id"), "doc_id", "text")), "exact_copies")
+    # The rows that go are fewer than those that stay; written, they tell Spark their
+    # size, so that texts only travel where these ids are too many to broadcast.
+    dropped = stored(digests.join(merge_runs(digests), "row_id", "left_anti").select(F.col("row_id").alias(mark)),
+                     "exact_copies_dropped")
+    return marked.join(dropped, mark, "left_anti").select(*names)
