@@ -181,6 +181,7 @@ def _match(percent: int):
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (probe, node) whose sets are similar, as a, b. A probe
     with many partners gets several trees."""
+    pairs = stored(pairs, "candidate_pairs")  # read twice below
     trees = pairs.groupBy("probe").agg(F.ceil(F.count("*") / BLOCK).alias("trees"))
     dealt = pairs.join(trees, "probe").select(
         "probe", F.pmod(F.xxhash64("node"), "trees").alias("tree"), "node")
