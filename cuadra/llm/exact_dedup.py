@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.common import shuffle_partitions, stored
+from cuadra.llm.common import shuffle_partitions, stored, text_parts
 
 FAN = 4  # nodes that exchange runs in one round
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -27,7 +27,7 @@ _TAGS = "row_id long, doc_id long, n_chars long, n_bytes long, digest binary"
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_parts(whole)):
         texts = pc.fill_null(batch.column("text"), "")
         normal = [t.translate(None, WHITE_SPACE)
                   for t in texts.cast(pa.binary()).to_pylist()]

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.joins import broadcast_if_small
-from cuadra.llm.common import stored
+from cuadra.llm.common import stored, text_parts
 from cuadra.llm.components import connected_components
 
 SIZE = 4               # words of an n-gram
@@ -85,7 +85,7 @@ def _describe(size: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sets = ngram_sets(batch.column("text"), size)
+            sets = [s for part in text_parts(batch) for s in ngram_sets(part.column("text"), size)]
             found, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= FREQUENT
             listed = [list(zip(found[often].view(np.int64).tolist(), counts[often].tolist()))]
@@ -107,7 +107,7 @@ def _in_order(ngrams: np.ndarray, last: np.ndarray, ranks: np.ndarray) -> np.nda
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict[int, np.ndarray]]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_parts(whole)):
         yield {_node(s): s for s in ngram_sets(batch.column("text"), size) if len(s)}
 
 
