@@ -322,11 +322,17 @@ def run_export_requests(spark: SparkSession, base: str) -> DataFrame:
     return export_job(spark, frame, REQUEST_EXPORT_COLUMNS, new_run_dir(spark, "export-requests"))
 
 
-def run_export_rules(spark: SparkSession, base: str) -> DataFrame:
-    frame = export_rules_frame(reg.conform_rules(Tables(spark, base).quality_rules))
+def run_export_rules(spark: SparkSession, base: str, **filters) -> DataFrame:
+    """Export the rules that ``filters`` select, all without any; they are those
+    of the rule search. As there, a rule without an active flag is inactive."""
+    rules = search.matching_rules(Tables(spark, base).quality_rules, **filters)
+    frame = export_rules_frame(reg.conform_rules(rules.fillna(False, "activo")))
     return export_job(spark, frame, RULE_EXPORT_COLUMNS, new_run_dir(spark, "export-rules"))
 
 
-def run_export_users(spark: SparkSession, base: str) -> DataFrame:
-    frame = export_users_frame(reg.conform_users(Tables(spark, base).gov_users))
+def run_export_users(spark: SparkSession, base: str, **filters) -> DataFrame:
+    """Export the users that ``filters`` select, all without any; they are those
+    of the user search. As there, a user without an active flag is inactive."""
+    users = search.matching_users(Tables(spark, base).gov_users, **filters)
+    frame = export_users_frame(reg.conform_users(users.fillna(False, "activo")))
     return export_job(spark, frame, USER_EXPORT_COLUMNS, new_run_dir(spark, "export-users"), quote_all=True)

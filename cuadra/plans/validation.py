@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import ts_literal
+from cuadra.functions.dates import ts_literal, wall_text
 from cuadra.operators import rules
 from cuadra.plans import defaults
 from cuadra.session import new_run_dir
+from cuadra.sources.schemas import TABLE_SCHEMAS
 from cuadra.sources.sinks import path_exists
 from cuadra.sources.tables import Tables
 
-INCIDENT_ROWS = ("id_bitacora string, poliza_id_nk string, severidad string, status string, "
-                 "fase_proceso string, fec_deteccion timestamp_ntz, descripcion_error string, "
-                 "valor_incorrecto string, activo boolean")
 FAILURE_COLUMNS = ["row_id", "esquema", "tabla", "id_regla", "nombre_funcion", "severidad",
                    "poliza_id", "valor_incorrecto"]
 
@@ -24,28 +22,40 @@ def run_apply_rules(spark: SparkSession, base: str) -> DataFrame:
     return rules.apply_rules(t.quality_rules, t.landed_rows).select(*FAILURE_COLUMNS)
 
 
+def incident_documents(incidents: DataFrame) -> DataFrame:
+    """New incidents as documents of the stored incident register: times as ISO
+    text, the wrong value among ``valores``, fields that a failure lacks null."""
+    known = {"doc_id": F.col("id_bitacora"),
+             "fec_deteccion": wall_text("fec_deteccion", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+             "valores": F.struct("valor_incorrecto", F.lit(None).cast("string").alias("valor_sugerido"))}
+    known |= {c: F.col(c) for c in incidents.columns if c not in known}
+    return incidents.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                              for f in TABLE_SCHEMAS["incidents"]])
+
+
 def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str, as_of) -> DataFrame:
-    """Append incidents for new rule failures to the incident table at
-    ``target`` (ids already stored there or in the register are skipped,
+    """Append incidents for new rule failures to the stored incident register at
+    ``target`` (ids already there or in the register of ``base`` are skipped,
     so a rerun appends nothing) and return the rows this run added."""
     t = Tables(spark, base)
     failures = rules.apply_rules(t.quality_rules, t.landed_rows)
     existing = t.incidents.select("doc_id")
     if path_exists(spark, target):
-        appended = spark.read.schema(INCIDENT_ROWS).parquet(target)
-        existing = existing.unionByName(appended.select(F.col("id_bitacora").alias("doc_id")))
+        existing = existing.unionByName(
+            spark.read.schema(TABLE_SCHEMAS["incidents"]).parquet(target).select("doc_id"))
     new = rules.failures_to_incidents(failures, existing, ts_literal(as_of))
     # The new rows are materialised first: the append then never races the
     # read of ``target`` that decided which ids are new.
     staged = new_run_dir(spark, "staging")
     new.write.parquet(staged)
     added = spark.read.schema(new.schema).parquet(staged)
-    added.write.mode("append").parquet(target)
+    incident_documents(added).write.mode("append").parquet(target)
     return added
 
 
-def run_rule_failures_to_incidents(spark: SparkSession, base: str) -> DataFrame:
-    return rule_failures_to_incidents_job(spark, base, new_run_dir(spark, "incidents"), defaults.AS_OF)
+def run_rule_failures_to_incidents(spark: SparkSession, base: str, as_of: str = defaults.AS_OF,
+                                   target: str | None = None) -> DataFrame:
+    return rule_failures_to_incidents_job(spark, base, target or new_run_dir(spark, "incidents"), as_of)
 
 
 def run_rule_failure_rates(spark: SparkSession, base: str) -> DataFrame:
