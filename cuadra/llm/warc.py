@@ -168,11 +168,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
     keys = stored(pages.select("page_id", "digest"), "page_digests")
     first = keys.groupBy("digest").agg(F.max("page_id").alias("first"))
-    known = keys.distinct().join(first, "digest").select(F.col("page_id").alias("key"), F.col("digest").alias("sha1"), "first")
-    # Joined by page, so that a payload shared by many pages doesn't gather them.
-    placed = pages.join(known, F.col("page_id").eqNullSafe(F.col("key")) & (F.col("digest") == F.col("sha1")))
+    place = F.concat_ws(":", "page_id", "digest").alias("place")
+    known = keys.distinct().join(first, "digest").select(place, "first")
+    # Joined by page, so that a payload shared by many pages doesn't gather them. The
+    # join keeps the partitions, which hold repeated rows together: pages travel once.
     parts = shuffle_partitions(pages.sparkSession)
-    rows = placed.select("page_id", "url", "html", "digest", "first").repartition(parts, "page_id")
+    rows = (pages.select("*", place).repartition(parts, "place").join(known, "place")
+            .select("page_id", "url", "html", "digest", "first"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return stored(rows.sortWithinPartitions("page_id", "digest")
                   .mapInArrow(_write(folder, date), "path string, n_records long"), "archives")
