@@ -144,7 +144,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(
         _parse, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>"), "page_blocks")
-    noise = unimportant(parsed).groupBy("host").agg(F.collect_set("path").alias("noise"))  # kinds of blocks, not blocks
+    # Kinds of blocks, not blocks. Written, they tell Spark their size, so that pages
+    # only travel where these are too many to broadcast.
+    noise = stored(unimportant(parsed).groupBy("host").agg(F.collect_set("path").alias("noise")), "page_noise")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("noise", b["path"]), F.lit(False)))
     return parsed.join(noise, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
