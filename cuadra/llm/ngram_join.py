@@ -106,6 +106,15 @@ def _in_order(ngrams: np.ndarray, last: np.ndarray, ranks: np.ndarray) -> np.nda
     return np.concatenate([ngrams[~frequent], ngrams[frequent][np.argsort(ranks[at[frequent]])]])
 
 
+def _places(ngrams: np.ndarray, last: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Numbers that ascend in the global order."""
+    places = (ngrams >> np.uint64(1)).view(np.int64) + np.iinfo(np.int64).min
+    if not len(last):
+        return places
+    at = np.minimum(np.searchsorted(last, ngrams), len(last) - 1)
+    return np.where(last[at] == ngrams, ranks[at], places)
+
+
 def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict[int, np.ndarray]]:
     for batch in (part for whole in batches for part in text_parts(whole)):
         yield {_node(s): s for s in ngram_sets(batch.column("text"), size) if len(s)}
@@ -119,19 +128,23 @@ def _beginning(n: int, percent: int) -> tuple[int, int]:
 
 
 def _beginnings(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
-    """The first n-grams of each set: as many as it may lack, and those to share."""
+    """The first n-grams of each set: as many as it may lack, and those to share;
+    with each one's position in the set and the place where they end."""
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, size):
             parts = [_beginning(len(s), percent) for s in sets.values()]
             first = {k: _in_order(s, last, ranks)[:b] for (k, s), (_, b) in zip(sets.items(), parts)}
             lengths = [len(f) for f in first.values()]
+            ends = _places(np.array([f[-1] for f in first.values()], np.uint64), last, ranks)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*first.values(), last[:0]]).view(np.int64)),
                 pa.array(np.repeat(np.array(list(first), np.int64), lengths)),
                 pa.array(np.repeat(np.array([len(s) for s in sets.values()], np.int64), lengths)),
                 pa.array(np.concatenate([np.zeros(0, bool), *(np.arange(len(f)) < a for f, (a, _) in
-                                                               zip(first.values(), parts))]))],
-                names=["ngram", "node", "n", "early"])
+                                                               zip(first.values(), parts))])),
+                pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, lengths)])),
+                pa.array(np.repeat(ends, lengths))],
+                names=["ngram", "node", "n", "early", "at", "end"])
     return begin
 
 
@@ -191,31 +204,37 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                   .applyInArrow(_match(percent), "a long, b long"), "similar_sets")
 
 
-def _may_link(n: str, most: str, m: str, other: str, percent: int) -> Column:
-    """Whether sets of ``n`` and ``m`` n-grams can be similar when each has so
-    many at ``most`` that occur in any other set."""
-    return F.least(most, other) * (100 + percent) >= (F.col(n) + F.col(m)) * percent
+def _may_link(n: str, m: str, common: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` n-grams with at most so many in ``common`` can be similar."""
+    return common * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
 def _unjoined_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar and lie in different components. Under an n-gram,
     only nodes outside its largest component look for partners, so a large group
-    of linked copies does not meet itself. A pair that met shortly before, under a
-    smaller n-gram, is not listed again; its smallest one always lists it."""
+    of linked copies does not meet itself. A pair that met shortly before, under an
+    earlier n-gram, is not listed again; its first one always lists it.
+
+    Under its first common n-gram, a pair has no more in common than either set has
+    from there on. Of the set whose beginning ends first, only those count there that
+    are in another beginning too; the other set may share n-grams beyond that end."""
     placed = members.filter("early").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("ngram", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("ngram").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
                                           F.count("*").alias("groups")).filter("groups > 1")
-    before = Window.partitionBy("node").orderBy("ngram").rowsBetween(-LOOK_BACK, -1)
+    before = Window.partitionBy("node").orderBy("at").rowsBetween(-LOOK_BACK, -1)
     placed = stored(placed.join(largest, "ngram").select(
-        "ngram", "node", "n", "most", "root", "largest", F.collect_list("ngram").over(before).alias("before")), "unjoined")
+        "ngram", "node", "n", "rest", "at", "end", "root", "largest", F.collect_list("ngram").over(before).alias("before")), "unjoined")
     few = placed.filter("root <> largest").select(
         F.col("ngram").alias("key"), F.col("node").alias("probe"), F.col("n").alias("m"),
-        F.col("most").alias("other"), F.col("root").alias("own"), F.col("before").alias("met"))
+        F.col("rest").alias("other_rest"), F.col("at").alias("other_at"), F.col("end").alias("other_end"),
+        F.col("root").alias("own"), F.col("before").alias("met"))
     apart = (F.col("own") != F.col("root")) & (
         (F.col("root") == F.col("largest")) | (F.col("probe") < F.col("node")))
     new = ~F.arrays_overlap("before", "met")
-    return (few.join(placed, (F.col("key") == F.col("ngram")) & apart & _may_link("n", "most", "m", "other", percent) & new)
+    common = (F.when(F.col("end") <= F.col("other_end"), F.least("rest", F.col("m") - F.col("other_at")))
+              .otherwise(F.least("other_rest", F.col("n") - F.col("at"))))
+    return (few.join(placed, (F.col("key") == F.col("ngram")) & apart & _may_link("n", "m", common, percent) & new)
             .select(F.least("probe", "node").alias("probe"), F.greatest("probe", "node").alias("node")).distinct())
 
 
@@ -237,7 +256,7 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     order = np.argsort(last)
     last, ranks = last[order], len(last) - order  # the most frequent n-gram goes last
 
-    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, n long, early boolean")
+    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, n long, early boolean, at long, end long")
     shared = begun.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     members = stored(begun.join(shared, "ngram", "left_semi").distinct(), "shared_ngrams")
     size_begun = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") * SHARED_PERCENT / 100)
@@ -245,7 +264,8 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
         members.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
         .filter(F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) * SHARED_PERCENT / 100))
         .select("node", F.least("n", F.col("n") - size_begun + F.col("shared")).alias("most")), "shared_ngrams")
-    members = stored(members.join(alike, "node"), "shared_ngrams")
+    earlier = F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1
+    members = stored(members.join(alike, "node").withColumn("rest", F.col("most") - earlier), "shared_ngrams")
     sets = stored(texts.select("text").mapInArrow(_whole_sets(size, last, ranks), "node long, ngrams binary")
                   .join(broadcast_if_small(alike.select("node")), "node", "left_semi")
                   .groupBy("node").agg(F.first("ngrams").alias("ngrams")), "similar_sets")
@@ -253,7 +273,7 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     middle = members.groupBy("ngram").agg(F.max(F.struct((F.col("most") / F.col("n")).alias("central"), "n", "node", "most")).alias("middle"))
     pairs = (members.join(middle, "ngram")
              .filter((F.col("middle.node") != F.col("node"))
-                     & _may_link("n", "most", "middle.n", "middle.most", percent))
+                     & _may_link("n", "middle.n", F.greatest("most", "middle.most"), percent))
              .select(F.col("middle.node").alias("probe"), "node").distinct())
     links = _links(pairs, sets, percent)
     rest = _unjoined_pairs(members, connected_components(links), percent)

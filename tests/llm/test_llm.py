@@ -41,6 +41,10 @@ def texts() -> list[tuple]:
     base = [prose(i, 60 + 40 * i) for i in range(12)]
     rows = list(enumerate(base))
     rows += [(100 + i, near(base[3], i, 1 + i % 5)) for i in range(40)]     # a group of near copies
+    for i in range(24):                                                     # texts with an added or a cut passage
+        whole, n = prose(50 + i, 120).split(), 17 + i % 2 * 6
+        shorter = whole[:-n] if i % 4 < 2 else whole[:40] + whole[40 + n - 3:]
+        rows += [(500 + i, " ".join(whole)), (600 + i, " ".join(shorter))]
     rows += [(200 + i, base[4].replace(" ", "  " if i % 2 else "\n")) for i in range(9)]  # copies but for white space
     rows += [(300, None), (301, ""), (302, " \n\t"), (303, "one two"), (304, "One  two"), (305, "x" * 50_000),
              (306, prose(9, 3)), (307, "Ünï çödé text <|endoftext|> \u0085 end"), (None, base[0])]
