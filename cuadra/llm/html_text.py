@@ -2,8 +2,8 @@
 
 The pages of a host are laid over each other. Each kind of block, told by its
 path of tags and classes, becomes a node of the host's style tree. A node's
-importance is the entropy of its contents, measured by that of the pages
-themselves. Where the same text returns on page after page, as in menus, notices
+importance is the entropy of its contents over the pages that hold it, as part of
+what it would be if each had its own. Where the same text returns on page after page, as in menus, notices
 and footers, it is low, and the branch is removed from every page of the host.
 Elements that never hold an article's text, like scripts and forms, go first.
 """
@@ -15,13 +15,14 @@ from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.common import stored
 
-MIN_PAGES = 5          # blocks that a node needs for a verdict
-MIN_IMPORTANCE = 0.3   # part of the pages' entropy that a node's contents need
+MIN_PAGES = 5          # different pages that a node needs for a verdict
+MIN_IMPORTANCE = 0.3   # part of the greatest possible entropy that a node's contents need
 
 # Elements whose text is never part of an article.
 SKIPPED = {"script", "style", "noscript", "template", "title", "head", "nav", "header", "footer", "aside", "form",
@@ -38,6 +39,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
+NUMBERED = re.compile(r"\d{3}")
+
+
+def _step(tag: str, attrs: dict[str, str | None]) -> str:
+    """An element's step of the path: its tag and names, without those that tell one
+    page from another, like the id ``post-123``. A page has one body, whatever its name."""
+    if tag in ("html", "body"):
+        return tag
+    own = attrs.get("id") or ""
+    names = [w for k in ("class", "role") for w in (attrs.get(k) or "").split() if w != own and not NUMBERED.search(w)]
+    if own and tag not in ("article", "main") and not re.search(r"\d", own):
+        names.append("#" + own)
+    return ".".join([tag, *names])
 
 
 class _Page(HTMLParser):
@@ -75,7 +89,7 @@ class _Page(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(NAMED.search(names))
-        self.open.append((tag, f"{tag}.{names}" if names else tag, skipped or bool(self.open and self.open[-1][2])))
+        self.open.append((tag, _step(tag, dict(attrs)), skipped or bool(self.open and self.open[-1][2])))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -102,36 +116,45 @@ def host_of(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-_BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+_BLOCKS = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string())]))
+_NODES = pa.map_(pa.int64(), pa.int64())
+
+
+def _number(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def _contents(blocks: list[dict]) -> dict[int, int]:
+    """A number for what each node of a page holds."""
+    texts: dict[int, list[str]] = {}
+    for block in blocks:
+        texts.setdefault(block["path"], []).append(block["text"])
+    return {path: _number("\n".join(held)) for path, held in texts.items()}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = [text_blocks(h or "") for h in batch.column("html").to_pylist()]
+        pages = [[{"path": _number(p), "text": t} for p, t in text_blocks(h or "")]
+                 for h in batch.column("html").to_pylist()]
+        nodes = [_contents(blocks) for blocks in pages]
         yield pa.RecordBatch.from_arrays([
             batch.column("page_id"), batch.column("url"), pa.array(map(host_of, batch.column("url").to_pylist())),
-            pa.array([[{"path": p, "text": t} for p, t in blocks] for blocks in pages], _BLOCKS)],
-            names=["page_id", "url", "host", "blocks"])
-
-
-def _entropy(contents: DataFrame, *keys: str) -> DataFrame:
-    """Entropy of the column ``content`` and number of rows by ``keys``. Equal
-    contents are counted first, so a host with very many pages stays divided."""
-    counted = contents.groupBy(*keys, "content").agg(F.count("*").alias("n"))
-    return counted.groupBy(*keys).agg(
-        F.sum("n").alias("rows"),
-        (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
+            pa.array(pages, _BLOCKS), pa.array([list(n.items()) for n in nodes], _NODES),
+            pa.array([_number(str(sorted(n.items()))) for n in nodes], pa.int64())],
+            names=["page_id", "url", "host", "blocks", "nodes", "page"])
 
 
 def unimportant(parsed: DataFrame) -> DataFrame:
-    """Nodes (host, path) of low importance in the style trees of ``parsed``. A host
-    whose pages are all alike has none, as nothing tells its articles from its frame."""
-    pages = _entropy(parsed.select("host", F.xxhash64("blocks").alias("content")), "host")
-    nodes = _entropy(parsed.select("host", F.explode("blocks").alias("b")).select(
-        "host", "b.path", F.xxhash64("b.text").alias("content")), "host", "path")
-    pages = pages.select("host", F.col("entropy").alias("whole"))
-    return (nodes.filter(F.col("rows") >= MIN_PAGES).join(pages, "host")
-            .filter(F.col("entropy") < MIN_IMPORTANCE * F.col("whole")).select("host", "path"))
+    """Nodes (host, path) of low importance in the style trees of ``parsed``. Equal
+    pages count once, so where all are alike, nothing tells articles from frame."""
+    held = parsed.select("host", "page", F.explode("nodes").alias("path", "content")).distinct()
+    # Equal contents are counted first, so a host with very many pages stays divided.
+    counted = held.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    nodes = counted.groupBy("host", "path").agg(
+        F.sum("n").alias("pages"),
+        (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
+    return (nodes.filter((F.col("pages") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.log("pages")))
+            .select("host", "path"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -143,7 +166,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     a host share one style tree. Repeated rows stay.
     """
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(
-        _parse, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>"), "page_blocks")
+        _parse, "page_id long, url string, host string, blocks array<struct<path:long,text:string>>, "
+        "nodes map<long,long>, page long"), "page_blocks")
     # Kinds of blocks, not blocks. Written, they tell Spark their size, so that pages
     # only travel where these are too many to broadcast.
     noise = stored(unimportant(parsed).groupBy("host").agg(F.collect_set("path").alias("noise")), "page_noise")

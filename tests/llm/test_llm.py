@@ -237,6 +237,18 @@ def test_page_text(spark):
                      **{20 + i: f"Text {i}" for i in range(9)}, 50: "", 51: "", 52: "unclosed"}
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame([(i, "http://a.example", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_rare_kinds_of_blocks_stay_on_a_large_host(spark):
+    frame = "<div class='top'><p>Welcome</p><p>to us</p></div>"
+    pages = [f"{frame}<div id='post-{i}'><p>Story {i}</p><h6>Read on</h6></div>"
+             + f"<blockquote>Quote {i}</blockquote>" * (i < 5) for i in range(400)]
+    assert page_texts(spark, pages) == [f"Story {i}" + f"\nQuote {i}" * (i < 5) for i in range(400)]
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 300
     pages = [(1, "http://x/\r\nä", long), (2, None, long), (2, None, long), (3, "u", "short"), (4, "u", "short"),
