@@ -27,7 +27,7 @@ MIN_IMPORTANCE = 0.3   # part of the greatest possible entropy that a node's con
 # Elements whose text is never part of an article.
 SKIPPED = {"script", "style", "noscript", "template", "title", "head", "nav", "header", "footer", "aside", "form",
            "button", "select", "textarea", "iframe", "svg", "object", "dialog", "menu"}
-# Words in a class, id or role that name such parts.
+# Words in a class, id or role that often name such parts, but wrappers of articles too.
 NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
                    r"masthead|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
                    r"social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
@@ -55,41 +55,52 @@ def _step(tag: str, attrs: dict[str, str | None]) -> str:
 
 
 class _Page(HTMLParser):
-    """Collects blocks of text with their paths, leaving out the skipped elements."""
+    """Collects blocks of text with their paths, leaving out the skipped elements.
+    Whether a named element is left out is known only at the page's end, so each
+    piece of text has the numbers of those around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []         # tag, step of the path, skipped
-        self.blocks: list[tuple[str, str, bool]] = []       # path, text, within an article
-        self.parts: list[str] = []
+        self.around: list[tuple[int, ...]] = []             # named elements around each open one's text
+        self.articles: set[int] = set()                     # named elements that contain an article
+        self.blocks: list[tuple[str, list, bool]] = []      # path, pieces of text, within an article
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.named = 0
 
     def end_block(self) -> None:
-        text = SPACE.sub(" ", "".join(self.parts)).strip()
-        self.parts = []
-        if text:
+        parts, self.parts = self.parts, []
+        if any(text.strip() for text, _ in parts):
             path = "/".join(step for tag, step, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, any(tag in ("article", "main") for tag, _, _ in self.open)))
+            self.blocks.append((path, parts, any(tag in ("article", "main") for tag, _, _ in self.open)))
 
     def leave(self, wanted: Callable[[str], bool], within: Callable[[str], bool]) -> None:
         """Close the innermost wanted element and all in it, if only ``within`` ones are in it."""
         for i in reversed(range(len(self.open))):
             if wanted(self.open[i][0]):
-                del self.open[i:]
+                del self.open[i:], self.around[i:]
                 return
             if not within(self.open[i][0]):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.handle_data(" ")
         if tag not in INLINE:
             self.end_block()
             self.leave(lambda t: tag in ENDED_BY.get(t, ()), lambda t: t in INLINE)
         if tag in VOID:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(NAMED.search(names))
-        self.open.append((tag, _step(tag, dict(attrs)), skipped or bool(self.open and self.open[-1][2])))
+        skipped = tag in SKIPPED or bool(self.open and self.open[-1][2])
+        around, named = self.around[-1] if self.around else (), bool(NAMED.search(names))
+        if tag in ("article", "main"):
+            if not (named or skipped):  # a reader's comment can be an article, too
+                self.articles.update(around)
+        elif named and tag not in ("html", "body"):
+            around, self.named = (*around, self.named), self.named + 1
+        self.open.append((tag, _step(tag, dict(attrs)), skipped))
+        self.around.append(around)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -98,7 +109,18 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+            self.parts.append((data, self.around[-1] if self.around else ()))
+
+    def left_out(self) -> set[int]:
+        """The named elements to leave out: none with an article or most of the page's
+        text in it, and none at all where they have most of the text together."""
+        pieces = [(sum(map(len, text.split())), around) for _, parts, _ in self.blocks for text, around in parts]
+        whole, sizes = sum(n for n, _ in pieces), [0] * self.named
+        for n, around in pieces:
+            for i in around:
+                sizes[i] += n
+        out = {i for i, n in enumerate(sizes) if i not in self.articles and 2 * n <= whole}
+        return out if 2 * sum(n for n, around in pieces if out.isdisjoint(around)) >= whole else set()
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
@@ -108,7 +130,11 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     page.feed(html)
     page.close()
     page.end_block()
-    return [b[:2] for b in page.blocks if b[2]] or [b[:2] for b in page.blocks]
+    out = page.left_out()
+    blocks = [(path, SPACE.sub(" ", "".join(t for t, around in parts if out.isdisjoint(around))).strip(), within)
+              for path, parts, within in page.blocks]
+    blocks = [b for b in blocks if b[1]]
+    return [b[:2] for b in blocks if b[2]] or [b[:2] for b in blocks]
 
 
 def host_of(url: str | None) -> str:

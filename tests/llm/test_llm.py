@@ -249,6 +249,16 @@ def test_rare_kinds_of_blocks_stay_on_a_large_host(spark):
     assert page_texts(spark, pages) == [f"Story {i}" + f"\nQuote {i}" * (i < 5) for i in range(400)]
 
 
+def test_named_wrappers_keep_their_articles(spark):
+    side = "<div class='sidebar'>Other</div>"
+    widget = "<div class='elementor-widget elementor-widget-text-editor'><p>{}</p></div>"
+    pages = [f"<div class='content-sidebar-wrap'><article><p>A story</p></article>{side}</div>",
+             f"<div class='content-sidebar-wrap'><p>A story in a plain wrapper</p>{side}</div>",
+             "".join(map(widget.format, ("One", "Two", "Six"))),
+             f"<p>A story without a wrapper</p>{side}"]
+    assert page_texts(spark, pages) == ["A story", "A story in a plain wrapper", "One\nTwo\nSix", "A story without a wrapper"]
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 300
     pages = [(1, "http://x/\r\nä", long), (2, None, long), (2, None, long), (3, "u", "short"), (4, "u", "short"),
