@@ -123,9 +123,9 @@ class _Page(HTMLParser):
         return out if 2 * sum(n for n, around in pieces if out.isdisjoint(around)) >= whole else set()
 
 
-def text_blocks(html: str) -> list[tuple[str, str]]:
-    """The blocks (path, text) of a page in order; of a page with an article or
-    main element, only those within it."""
+def text_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """The blocks of a page in order: path, text, and whether an article or main
+    element contains them."""
     page = _Page()
     page.feed(html)
     page.close()
@@ -133,8 +133,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     out = page.left_out()
     blocks = [(path, SPACE.sub(" ", "".join(t for t, around in parts if out.isdisjoint(around))).strip(), within)
               for path, parts, within in page.blocks]
-    blocks = [b for b in blocks if b[1]]
-    return [b[:2] for b in blocks if b[2]] or [b[:2] for b in blocks]
+    return [b for b in blocks if b[1]]
 
 
 def host_of(url: str | None) -> str:
@@ -142,7 +141,7 @@ def host_of(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-_BLOCKS = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string())]))
+_BLOCKS = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string()), ("within", pa.bool_())]))
 _NODES = pa.map_(pa.int64(), pa.int64())
 
 
@@ -160,7 +159,7 @@ def _contents(blocks: list[dict]) -> dict[int, int]:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = [[{"path": _number(p), "text": t} for p, t in text_blocks(h or "")]
+        pages = [[{"path": _number(p), "text": t, "within": w} for p, t, w in text_blocks(h or "")]
                  for h in batch.column("html").to_pylist()]
         nodes = [_contents(blocks) for blocks in pages]
         yield pa.RecordBatch.from_arrays([
@@ -187,16 +186,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of ``pages`` (page_id, url, html; other columns are ignored).
 
     Returns page_id, url and text: the blocks that are left, in order, joined by
-    line feeds. Character references are decoded and white space within a block is
+    line feeds. Where article and main elements hold most of what is left, only
+    their blocks count. Character references are decoded and white space within a block is
     one space. Null html and pages without text give an empty text; pages without
     a host share one style tree. Repeated rows stay.
     """
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(
-        _parse, "page_id long, url string, host string, blocks array<struct<path:long,text:string>>, "
+        _parse, "page_id long, url string, host string, blocks array<struct<path:long,text:string,within:boolean>>, "
         "nodes map<long,long>, page long"), "page_blocks")
     # Kinds of blocks, not blocks. Written, they tell Spark their size, so that pages
     # only travel where these are too many to broadcast.
     noise = stored(unimportant(parsed).groupBy("host").agg(F.collect_set("path").alias("noise")), "page_noise")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("noise", b["path"]), F.lit(False)))
-    return parsed.join(noise, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
+    text = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
+    found = parsed.join(noise, "host", "left").select("page_id", "url", left.alias("left")).select(
+        "page_id", "url", text("left").alias("whole"), text(F.filter("left", lambda b: b["within"])).alias("within"))
+    return found.select("page_id", "url", F.when(2 * F.length("within") > F.length("whole"), F.col("within"))
+                        .otherwise(F.col("whole")).alias("text"))

@@ -259,6 +259,11 @@ def test_named_wrappers_keep_their_articles(spark):
     assert page_texts(spark, pages) == ["A story", "A story in a plain wrapper", "One\nTwo\nSix", "A story without a wrapper"]
 
 
+def test_a_story_beside_teaser_articles_stays(spark):
+    page = "<div><p>A long story that stands in a plain element</p></div><article>Teaser</article>"
+    assert page_texts(spark, [page]) == ["A long story that stands in a plain element\nTeaser"]
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 300
     pages = [(1, "http://x/\r\nä", long), (2, None, long), (2, None, long), (3, "u", "short"), (4, "u", "short"),
