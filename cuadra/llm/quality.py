@@ -74,11 +74,11 @@ def measure(docs: DataFrame) -> DataFrame:
         "uses": F.array(*map(_count_of, _ALL_COMMON))})
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Shares of character classes and of common words in all texts of each
-    language (column ``lang``) that has a word list. Languages without texts are
-    left out. The result has at most one entry per word list."""
-    measured = measure(docs.filter(F.col("lang").isin(list(COMMON_WORDS))))
+def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float] | None]]:
+    """Shares of character classes and, for languages with a word list, of common
+    words in all texts of each language (column ``lang``). Languages without texts
+    are left out."""
+    measured = measure(docs.filter(F.col("lang").isNotNull()))
     total = lambda column, n: [F.sum(F.col(column)[i]) for i in range(n)]
     rows = measured.groupBy("row.lang").agg(
         F.sum("word_chars"), F.sum("n_words"), *total("classes", len(CLASSES)), *total("uses", len(_ALL_COMMON))).collect()
@@ -86,7 +86,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
     def shares(counts: list[int], whole: int) -> list[float]:
         return [c / whole for c in counts] + [max(0.0, 1 - sum(counts) / whole)]
 
-    return {lang: (shares(counts[:len(CLASSES)], chars), shares(counts[len(CLASSES):], words))
+    return {lang: (shares(counts[:len(CLASSES)], chars), shares(counts[len(CLASSES):], words) if lang in COMMON_WORDS else None)
             for lang, chars, words, *counts in rows if words}
 
 
@@ -110,7 +110,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     class_distance and word_distance (to the nearest language; null for texts too
-    short to compare), and kept. Null texts are empty; empty texts fail. Where no
+    short to compare, word_distance also where the text's language has no word list), and kept. Null texts are empty; empty texts fail. Where no
     row has a known language, only the counts decide.
     """
     references = language_references(docs)
@@ -128,13 +128,14 @@ def judge(docs: DataFrame) -> DataFrame:
         .otherwise(F.lit(0)).cast("long")})
 
     def nearest(counts: str, whole: str, which: int, enough: Column) -> Column:
-        found = [js_distance(F.col(counts), F.col(whole), r[which]) for r in references.values()]
+        found = [js_distance(F.col(counts), F.col(whole), r[which]) for r in references.values() if r[which]]
         return F.when(enough, F.array_min(F.array(*found))) if found else F.lit(None).cast("double")
 
+    listed = F.coalesce(F.col("row.lang").isin(list(COMMON_WORDS)), F.lit(True))
     rows = rows.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
         "class_distance": nearest("classes", "word_chars", 0, F.col("word_chars") >= MIN_CHARS),
-        "word_distance": nearest("uses", "n_words", 1, F.col("n_words") >= MIN_COMMON)})
+        "word_distance": nearest("uses", "n_words", 1, (F.col("n_words") >= MIN_COMMON) & listed)})
     strange = (F.coalesce(F.col("class_distance") > MAX_CLASS_DISTANCE, F.lit(False))
                | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
     return rows.withColumn("kept", ~F.col("base_failed") & ~strange).select(

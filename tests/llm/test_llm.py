@@ -189,6 +189,13 @@ def test_quality_measures_equal_brute_force(spark, docs, texts):
     assert {r.doc_id for r in quality.keep_good(rows).collect()} >= set(range(12))
 
 
+def test_clean_texts_in_another_script_are_kept(spark):
+    cyrillic = {ord("a") + i: ord("а") + i for i in range(26)} | {ord("A") + i: ord("А") + i for i in range(26)}
+    rows = [(i, prose(i, 150), "en") for i in range(9)] + [(9 + i, prose(i, 150).translate(cyrillic), "ru") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(12))
+
+
 def test_license_expressions():
     value = lambda text: licenses.evaluate(licenses.to_postfix(text))
     assert licenses.to_postfix("MIT or Apache-2.0 and BSD-3-Clause") == ["MIT", "Apache-2.0", "BSD-3-Clause", "and", "or"]
