@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import bpe, chat, exact_dedup, html_text, licenses, ngram_join, packing, quality, token_files, warc
+from cuadra.llm import (alignment, bpe, chat, embedding_dedup, exact_dedup, html_text, licenses, ngram_join, packing,
+                        quality, resampling, token_files, warc)
 from cuadra.llm.common import table
 from cuadra.session import new_run_dir
 
@@ -24,13 +25,18 @@ def sha256(text: str) -> Column:
     return F.sha2(F.col(text).cast("binary"), 256)
 
 
-def word_tokenizer() -> str:
-    """The word tokenizer's ``tokenizer.json`` text, from ``TOKENIZER_DIR``. The
-    text itself goes to the tasks, so only the driver needs the file."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def tokenizer_file(name: str) -> bytes:
+    """A tokenizer's file from ``TOKENIZER_DIR``. Its content itself goes to the
+    tasks, so only the driver needs the file."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def word_tokenizer() -> str:
+    """The word tokenizer's ``tokenizer.json`` text."""
+    return tokenizer_file("word_bpe_49k.json").decode()
+
+
 def n_ids(ids: str) -> Column:
     return (F.length(ids) / 4).cast("long")
 
@@ -100,6 +106,22 @@ def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, folder, "documents"))
 
 
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer's tokens stand for each other in every document."""
+    return alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
+def run_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of embeddings that point nearly the same way."""
+    return embedding_dedup.similar_vectors(table(spark, folder, "embeddings"))
+
+
+def run_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the documents that are most like the benchmark's texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and describe what can be read back from the output."""
     read = chat.format_chats(turns).select(
