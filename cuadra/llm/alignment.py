@@ -108,7 +108,7 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 def _spelled(ids: np.ndarray, lengths: np.ndarray, pieces: pa.Array, wanted: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of each token, and which documents' tokens spell the ``wanted`` bytes."""
     sizes = pc.binary_length(pieces).to_numpy()[ids]
-    data = memoryview(b"".join(pieces.take(pa.array(ids)).to_pylist()))
+    data = (pieces.take(pa.array(ids)).buffers()[2] or pa.py_buffer(b"")).to_pybytes()  # no object for each token
     ends = list_offsets(sizes)[list_offsets(lengths)]
     return sizes, np.fromiter((data[i:j] == w for i, j, w in zip(ends, ends[1:], wanted)), bool, len(wanted))
 
