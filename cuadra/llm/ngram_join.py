@@ -128,33 +128,31 @@ def _beginning(n: int, percent: int) -> tuple[int, int]:
 
 
 def _beginnings(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
-    """The first n-grams of each set: as many as it may lack, and those to share;
-    with each one's position in the set and the place where they end."""
+    """The first n-grams of each set, with their positions: as many as it may lack,
+    and those to share. A task lists equal sets once."""
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for sets in _distinct_sets(batches, size):
-            parts = [_beginning(len(s), percent) for s in sets.values()]
-            first = {k: _in_order(s, last, ranks)[:b] for (k, s), (_, b) in zip(sets.items(), parts)}
+            first = {k: _in_order(s, last, ranks)[:_beginning(len(s), percent)[1]] for k, s in sets.items() if k not in seen}
+            seen.update(first)
             lengths = [len(f) for f in first.values()]
-            ends = _places(np.array([f[-1] for f in first.values()], np.uint64), last, ranks)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*first.values(), last[:0]]).view(np.int64)),
                 pa.array(np.repeat(np.array(list(first), np.int64), lengths)),
-                pa.array(np.repeat(np.array([len(s) for s in sets.values()], np.int64), lengths)),
-                pa.array(np.concatenate([np.zeros(0, bool), *(np.arange(len(f)) < a for f, (a, _) in
-                                                               zip(first.values(), parts))])),
-                pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, lengths)])),
-                pa.array(np.repeat(ends, lengths))],
-                names=["ngram", "node", "n", "early", "at", "end"])
+                pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, lengths)]).astype(np.int32))],
+                names=["ngram", "node", "at"])
     return begin
 
 
-def _whole_sets(size: int, last: np.ndarray, ranks: np.ndarray):
+def _whole_sets(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
+    """Each set in the global order, with the place where its beginning ends."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, size):
+            ordered = [_in_order(s, last, ranks) for s in sets.values()]
+            ends = np.array([s[_beginning(len(s), percent)[1] - 1] for s in ordered], np.uint64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(sets, pa.int64()),
-                pa.array([_in_order(s, last, ranks).tobytes() for s in sets.values()], pa.binary())],
-                names=["node", "ngrams"])
+                pa.array(sets, pa.int64()), pa.array([s.tobytes() for s in ordered], pa.binary()),
+                pa.array(_places(ends, last, ranks), pa.int64())], names=["node", "ngrams", "end"])
     return whole
 
 
@@ -209,7 +207,7 @@ def _may_link(n: str, m: str, common: Column, percent: int) -> Column:
     return common * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
-def _unjoined_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _unjoined_pairs(members: DataFrame, ends: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar and lie in different components. Under an n-gram,
     only nodes outside its largest component look for partners, so a large group
     of linked copies does not meet itself. A pair that met shortly before, under an
@@ -218,7 +216,7 @@ def _unjoined_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataF
     Under its first common n-gram, a pair has no more in common than either set has
     from there on. Of the set whose beginning ends first, only those count there that
     are in another beginning too; the other set may share n-grams beyond that end."""
-    placed = members.filter("early").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = members.filter("early").join(ends, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("ngram", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("ngram").agg(F.max_by("root", F.struct("size", "root")).alias("largest"),
                                           F.count("*").alias("groups")).filter("groups > 1")
@@ -256,27 +254,32 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     order = np.argsort(last)
     last, ranks = last[order], len(last) - order  # the most frequent n-gram goes last
 
-    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, n long, early boolean, at long, end long")
-    shared = begun.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-    members = stored(begun.join(shared, "ngram", "left_semi").distinct(), "shared_ngrams")
-    size_begun = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") * SHARED_PERCENT / 100)
-    alike = stored(
-        members.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-        .filter(F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) * SHARED_PERCENT / 100))
-        .select("node", F.least("n", F.col("n") - size_begun + F.col("shared")).alias("most")), "shared_ngrams")
-    earlier = F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1
-    members = stored(members.join(alike, "node").withColumn("rest", F.col("most") - earlier), "shared_ngrams")
-    sets = stored(texts.select("text").mapInArrow(_whole_sets(size, last, ranks), "node long, ngrams binary")
-                  .join(broadcast_if_small(alike.select("node")), "node", "left_semi")
-                  .groupBy("node").agg(F.first("ngrams").alias("ngrams")), "similar_sets")
+    # Beginnings move once: what finds the shared n-grams and what selects them read the same shuffle.
+    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, at int").repartition("ngram")
+    shared = begun.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("ngram")
+    n, of_node = F.col("n"), Window.partitionBy("node")
+    one_begun = n - F.ceil(n * percent / 100) + 1
+    most = F.least(n, n - one_begun - F.floor(n * SHARED_PERCENT / 100) + F.col("shared"))
+    members = stored(
+        begun.join(shared, "ngram", "left_semi").distinct()
+        .withColumns({"shared": F.count("*").over(of_node), "earlier": F.row_number().over(of_node.orderBy("at")) - 1})
+        .join(described.select("node", "n").distinct(), "node")
+        .filter(F.col("shared") > F.floor(F.floor(n * percent / 100) * SHARED_PERCENT / 100))
+        .select("ngram", "node", "n", "at", (F.col("at") < one_begun).alias("early"), most.alias("most"),
+                (most - F.col("earlier")).alias("rest")), "shared_ngrams")
+    alike = stored(members.select("node").distinct(), "similar_nodes")
+    sets = stored(texts.select("text").mapInArrow(_whole_sets(size, percent, last, ranks), "node long, ngrams binary, end long")
+                  .join(broadcast_if_small(alike), "node", "left_semi")
+                  .groupBy("node").agg(F.first("ngrams").alias("ngrams"), F.first("end").alias("end")), "similar_sets")
 
     middle = members.groupBy("ngram").agg(F.max(F.struct((F.col("most") / F.col("n")).alias("central"), "n", "node", "most")).alias("middle"))
     pairs = (members.join(middle, "ngram")
              .filter((F.col("middle.node") != F.col("node"))
                      & _may_link("n", "middle.n", F.greatest("most", "middle.most"), percent))
              .select(F.col("middle.node").alias("probe"), "node").distinct())
+    ends, sets = sets.select("node", "end"), sets.select("node", "ngrams")
     links = _links(pairs, sets, percent)
-    rest = _unjoined_pairs(members, connected_components(links), percent)
+    rest = _unjoined_pairs(members, ends, connected_components(links), percent)
     links = links.unionByName(_links(rest.join(pairs, ["probe", "node"], "left_anti"), sets, percent))
     roots = connected_components(links)
 
