@@ -7,11 +7,12 @@ cheap; the landed rows only ever reach it as per-table counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import period_of_schema, reconciliation_cutoff, ts_literal, whole_days
 from cuadra.functions.formatting import report_line
+from cuadra.functions.ranking import position_within_groups
 
 CONTROL_KEY = ["esquema", "database", "tabla"]
 CONTROL_COLUMNS = ["esquema", "database", "tabla", "unloaded", "copied", "diferencia",
@@ -26,7 +27,7 @@ def stored_control(control_totals: DataFrame) -> DataFrame:
     """Stored control rows in the published shape (difference computed)."""
     return control_totals.select(
         "esquema", "database", "tabla", "unloaded", "copied",
-        (F.col("unloaded") - F.col("copied")).alias("diferencia"),
+        F.try_subtract("unloaded", "copied").alias("diferencia"),
         "estatus", "fecha_ejecucion", "pipeline_run_id", "observaciones")
 
 
@@ -72,13 +73,13 @@ def control_upsert(stored: DataFrame, candidates: DataFrame, run_id: str, as_of,
     holds one row per key); a key with a change takes its counts, status
     and note (even null) and the run's id and time; every other stored row
     is kept as it is. Nothing is deleted, and applying the same changes
-    twice gives the same table.
+    twice gives the same table. A difference beyond 64 bits is null.
     """
     chosen = candidates if latest else latest_per_key(candidates, CONTROL_KEY, "line_id")
     changes = chosen.select(*CONTROL_KEY, "unloaded", "copied", "estatus", "observaciones")
     changed = changes.select(
         *CONTROL_KEY, "unloaded", "copied",
-        (F.col("unloaded") - F.col("copied")).alias("diferencia"), "estatus",
+        F.try_subtract("unloaded", "copied").alias("diferencia"), "estatus",
         ts_literal(as_of).alias("fecha_ejecucion"),
         F.lit(run_id).alias("pipeline_run_id"), "observaciones")
     kept = stored.join(changes.select(*CONTROL_KEY), CONTROL_KEY, "left_anti")
@@ -103,13 +104,22 @@ def prepare_period_control(parsed: DataFrame, stored: DataFrame, period: str, as
     return current.select(*CONTROL_COLUMNS).unionByName(new)
 
 
+def _wide_difference() -> Column:
+    """The difference with room for any two 64-bit counts."""
+    return F.col("unloaded").cast("decimal(20,0)") - F.col("copied").cast("decimal(20,0)")
+
+
+def _total(amount: Column) -> Column:
+    """The sum of 64-bit amounts; null if it needs more than 64 bits, 0 without any."""
+    return F.coalesce(F.sum(amount.cast("decimal(28,0)")), F.lit(0)).try_cast("long")
+
+
 def _period_totals(control: DataFrame) -> list:
     return [F.count(F.lit(1)).alias("total_tablas"),
             F.count_if(F.col("unloaded") == F.col("copied")).alias("tablas_ok"),
-            F.coalesce(F.sum("unloaded"), F.lit(0)).cast("long").alias("total_unloaded"),
-            F.coalesce(F.sum("copied"), F.lit(0)).cast("long").alias("total_copied"),
-            F.coalesce(F.sum(F.col("unloaded") - F.col("copied")), F.lit(0)).cast("long")
-            .alias("total_diferencia"),
+            _total(F.col("unloaded")).alias("total_unloaded"),
+            _total(F.col("copied")).alias("total_copied"),
+            _total(_wide_difference()).alias("total_diferencia"),
             F.count_if(F.col("unloaded") != F.col("copied")).alias("n_discrepancias")]
 
 
@@ -124,12 +134,12 @@ def control_summary(control: DataFrame) -> DataFrame:
 
 def discrepancy_ranking(control: DataFrame) -> DataFrame:
     """Differing rows ranked per period by absolute difference, largest
-    first, then table and database (binary order): ranks are unique."""
-    dif = F.col("unloaded") - F.col("copied")
-    w = Window.partitionBy("esquema").orderBy(F.abs(dif).desc(), F.col("tabla"), F.col("database"))
-    return (control.filter(F.col("unloaded") != F.col("copied"))
-            .select("esquema", "database", "tabla", "unloaded", "copied", dif.alias("diferencia"))
-            .withColumn("posicion", F.row_number().over(w).cast("int")))
+    first, then table and database (binary order): ranks are unique. A period
+    with very many tables is ranked by several tasks."""
+    differing = control.filter(F.col("unloaded") != F.col("copied")).select(
+        "esquema", "database", "tabla", "unloaded", "copied", F.try_subtract("unloaded", "copied").alias("diferencia"))
+    ranked = position_within_groups(differing, ["esquema"], [F.abs(_wide_difference()).desc(), F.col("tabla"), F.col("database")])
+    return ranked.withColumn("posicion", F.col("posicion").cast("int"))
 
 
 def report_lines(ranked: DataFrame) -> DataFrame:
@@ -137,8 +147,8 @@ def report_lines(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "esquema", "database", "tabla",
         report_line(F.col("database"), F.col("tabla"), F.col("unloaded"), F.col("copied"),
-                    F.col("diferencia")).alias("linea"),
-        F.when(F.col("diferencia") > 0, "FALTANTE").otherwise("EXCEDENTE").alias("clase"))
+                    _wide_difference()).alias("linea"),
+        F.when(F.col("unloaded") > F.col("copied"), "FALTANTE").otherwise("EXCEDENTE").alias("clase"))
 
 
 def alert_subject(periodo, n) -> "F.Column":
@@ -165,7 +175,7 @@ def discrepancy_report(control: DataFrame) -> DataFrame:
     ranked = discrepancy_ranking(control)
     lines = ranked.select("esquema", "posicion", report_line(
         F.col("database"), F.col("tabla"), F.col("unloaded"), F.col("copied"),
-        F.col("diferencia")).alias("linea"))
+        _wide_difference()).alias("linea"))
     detail = lines.groupBy("esquema").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("posicion", "linea"))),
                                  lambda s: s["linea"]), "\n").alias("detalle"))
@@ -181,7 +191,7 @@ def control_drift(control_totals: DataFrame, row_counts: DataFrame) -> DataFrame
     current = F.coalesce("row_count", F.lit(0).cast("long"))
     return (joined.filter(F.col("copied") != current)
             .select("esquema", "database", "tabla", F.col("copied").alias("stored_copied"),
-                    current.alias("current_copied"), (current - F.col("copied")).alias("delta"),
+                    current.alias("current_copied"), F.try_subtract(current, F.col("copied")).alias("delta"),
                     F.when(F.col("unloaded") == current, "OK").otherwise("DISCREPANCIA")
                     .alias("estatus_now")))
 

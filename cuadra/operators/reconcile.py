@@ -114,11 +114,11 @@ def reconcile_counts(parsed: DataFrame, row_counts: DataFrame) -> DataFrame:
 def control_status(control: DataFrame) -> DataFrame:
     """Difference and computed status of every stored control row, whatever
     its stored status says; ``clase`` tells missing from surplus rows."""
-    dif = F.col("unloaded") - F.col("copied")
+    unloaded, copied = F.col("unloaded"), F.col("copied")
     return control.select(
-        "id", "esquema", "database", "tabla", dif.alias("diferencia"),
-        F.when(dif == 0, "OK").otherwise("DISCREPANCIA").alias("estatus_calc"),
-        F.when(dif > 0, "FALTANTE").when(dif < 0, "EXCEDENTE").alias("clase"))
+        "id", "esquema", "database", "tabla", F.try_subtract(unloaded, copied).alias("diferencia"),
+        F.when(unloaded == copied, "OK").otherwise("DISCREPANCIA").alias("estatus_calc"),
+        F.when(unloaded > copied, "FALTANTE").when(unloaded < copied, "EXCEDENTE").alias("clase"))
 
 
 def unlisted_tables(row_counts: DataFrame, parsed: DataFrame, manifest_periods: DataFrame) -> DataFrame:

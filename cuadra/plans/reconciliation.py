@@ -17,9 +17,9 @@ from cuadra.operators import landing, reconcile
 from cuadra.plans import defaults
 from cuadra.session import job_dir, new_run_dir
 from cuadra.sources import catalog
+from cuadra.sources.control_table import publish_periods, read_control_table
 from cuadra.sources.manifest import manifest_scan
-from cuadra.sources.schemas import CONTROL_MODEL
-from cuadra.sources.sinks import path_exists, publish_partitions, publish_snapshot
+from cuadra.sources.sinks import path_exists, publish_snapshot, write_once
 from cuadra.sources.tables import Tables
 
 
@@ -70,17 +70,25 @@ def run_control_constraints(spark: SparkSession, base: str) -> DataFrame:
     return ctl.control_constraints(run_reconcile_counts(spark, base))
 
 
-def run_control_upsert(spark: SparkSession, base: str, run_id: str = defaults.RUN_ID,
-                       as_of: str = defaults.AS_OF) -> DataFrame:
-    stored = ctl.stored_control(Tables(spark, base).control_totals)
-    return ctl.control_upsert(stored, run_reconcile_counts(spark, base), run_id, as_of)
+def control_upsert_job(spark: SparkSession, base: str, run_id: str, as_of, target: str) -> DataFrame:
+    """Merge the reconciliation of all manifest lines into the control table at
+    ``target`` (the stored ``control_totals`` if nothing was published there) and
+    publish the periods with changes in one step. Returns the whole table."""
+    changes = run_reconcile_counts(spark, base)
+    stored = read_control_table(spark, target)
+    there = not stored.isEmpty()
+    if not there:
+        stored = ctl.stored_control(Tables(spark, base).control_totals)
+    changed = changes.select(F.col("esquema").alias("changed")).distinct()
+    touched = F.col("esquema").eqNullSafe(F.col("changed"))
+    publish_periods(ctl.control_upsert(stored, changes, run_id, as_of).join(changed, touched, "left_semi"), target)
+    published = read_control_table(spark, target)
+    return published if there else published.unionByName(stored.join(changed, touched, "left_anti"))
 
 
-def run_prepare_period_control(spark: SparkSession, base: str, period: str = defaults.PERIOD,
-                               as_of: str = defaults.AS_OF) -> DataFrame:
-    t = Tables(spark, base)
-    parsed = reconcile.manifest_parse(_scan(t, period))
-    return ctl.prepare_period_control(parsed, ctl.stored_control(t.control_totals), period, as_of)
+def run_control_upsert(spark: SparkSession, base: str, run_id: str = defaults.RUN_ID, as_of: str = defaults.AS_OF,
+                       target: str | None = None) -> DataFrame:
+    return control_upsert_job(spark, base, run_id, as_of, target or new_run_dir(spark, "control"))
 
 
 def run_control_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -143,79 +151,52 @@ def run_top_policies(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs
 
-def reconcile_periods(t: Tables, periods: list[str] | None, run_id: str, as_of,
-                      stored: DataFrame | None = None) -> dict:
-    """Parse, count, validate and merge the given periods (all when None)
-    into ``stored`` control rows (default: the stored ``control_totals``).
-
-    Returns the merged control rows of those periods plus the rejected
-    manifest lines and the constraint refusals, all lazy.
-    """
-    scan = manifest_scan(t.manifest_lines)
-    stored = ctl.stored_control(t.control_totals) if stored is None else stored
-    if periods is not None:
-        # The part of the name that holds the period reaches the Parquet scan
-        # as a pushed filter; the exact period test follows.
-        by_name = F.lit(False)
-        for p in periods:
-            by_name = by_name | F.col("file_name").contains(f"cifras_{p}")
-        scan = manifest_scan(t.manifest_lines.filter(by_name)).filter(F.col("periodo").isin(periods))
-        esquemas = [f"insumos_{p}" for p in periods]
-        stored = stored.filter(F.col("esquema").isin(esquemas))
-        counts = _row_counts(t, esquemas)
-    else:
-        counts = _row_counts(t)
-    parsed = reconcile.manifest_parse(scan)
-    candidates = reconcile.reconcile_counts(parsed, counts)
-    refusals = ctl.control_constraints(candidates)
-    # The last line of each key decides; a key whose last line breaks a
-    # per-row constraint is not stored (its stored row, if any, stays).
-    latest = ctl.latest_per_key(candidates.withColumn("_bad", ctl.row_violation()),
-                                ctl.CONTROL_KEY, "line_id")
-    accepted = latest.filter(~F.col("_bad")).drop("_bad")
-    merged = ctl.control_upsert(stored, accepted, run_id, as_of, latest=True)
-    if periods is None:
-        listed = scan.select(schema_of_period("periodo").alias("esquema")).distinct()
-        merged = merged.join(listed, "esquema", "left_semi")
-    return {"control": merged, "rejects": reconcile.manifest_rejects(scan),
-            "refusals": refusals}
-
-
-def _staging_for(spark: SparkSession, base: str, target: str) -> str | None:
-    """A staging folder when the target is the stored control table itself."""
-    stored = f"{base.rstrip('/')}/control_totals.parquet"
-    same = target.rstrip("/") in (stored, base.rstrip("/"))
-    return new_run_dir(spark, "staging") if same else None
-
-
-def read_control_table(spark: SparkSession, path: str) -> DataFrame:
-    """A published control table (partitioned by ``esquema``)."""
-    return spark.read.schema(CONTROL_MODEL).parquet(path).select(*ctl.CONTROL_COLUMNS)
+def reconcile_periods(t: Tables, periods: list[str]) -> dict:
+    """Parse and count the given periods: candidate control rows per manifest
+    line, rejected lines and constraint refusals, all lazy."""
+    # The part of the name that holds the period reaches the Parquet scan
+    # as a pushed filter; the exact period test follows.
+    by_name = F.lit(False)
+    for p in periods:
+        by_name = by_name | F.col("file_name").contains(f"cifras_{p}")
+    scan = manifest_scan(t.manifest_lines.filter(by_name)).filter(F.col("periodo").isin(periods))
+    counts = _row_counts(t, [f"insumos_{p}" for p in periods])
+    candidates = reconcile.reconcile_counts(reconcile.manifest_parse(scan), counts)
+    return {"candidates": candidates, "rejects": reconcile.manifest_rejects(scan),
+            "refusals": ctl.control_constraints(candidates)}
+
+
+def merge_periods(candidates: DataFrame, stored: DataFrame, periods: list[str], run_id: str, as_of) -> DataFrame:
+    """The control rows of ``periods`` after ``candidates``. The last line of each
+    key decides; a key whose last line breaks a per-row constraint is not stored
+    (its stored row, if any, stays)."""
+    here = F.col("esquema").isin([f"insumos_{p}" for p in periods])
+    latest = ctl.latest_per_key(candidates.filter(here).withColumn("_bad", ctl.row_violation()), ctl.CONTROL_KEY, "line_id")
+    return ctl.control_upsert(stored.filter(here), latest.filter(~F.col("_bad")).drop("_bad"), run_id, as_of, latest=True)
+
+
+def _stored_rows(spark: SparkSession, base: str, target: str, merge_into_target: bool) -> DataFrame:
+    """The rows to merge into: those at ``target`` if wanted and there are any."""
+    if merge_into_target and path_exists(spark, target):
+        return read_control_table(spark, target)
+    return ctl.stored_control(Tables(spark, base).control_totals)
 
 
 def monthly_reconciliation_job(spark: SparkSession, base: str, period: str, run_id: str,
                                as_of, target: str, merge_into_target: bool = False) -> dict:
-    """Reconcile one period and publish its partition of the control table
-    at ``target`` (partitioned by ``esquema``); other periods are untouched.
+    """Reconcile one period and publish it in the control table at ``target`` in
+    one step; other periods are untouched.
 
     By default the stored rows come from the tables folder; with
     ``merge_into_target`` the control table at ``target`` is the stored
-    table (the usual deployment), and the merged partition is staged before
-    it replaces the one it was read from. Rerunning with the same inputs
-    writes the same partition again."""
+    table (the usual deployment). Rerunning with the same inputs publishes
+    the same rows again."""
     if not (len(period) == 6 and period.isdigit()):
         raise ValueError("period must be six digits (yyyyMM)")
-    stored = None
-    staging = _staging_for(spark, base, target)
-    if merge_into_target and path_exists(spark, target):
-        stored = read_control_table(spark, target)
-        staging = new_run_dir(spark, "staging")
-    out = reconcile_periods(Tables(spark, base), [period], run_id, as_of, stored)
-    publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
-                       ["esquema"], staging)
-    out["published"] = (spark.read.schema(CONTROL_MODEL).parquet(target)
-                        .filter(F.col("esquema") == f"insumos_{period}")
-                        .select(*ctl.CONTROL_COLUMNS))
+    out = reconcile_periods(Tables(spark, base), [period])
+    stored = _stored_rows(spark, base, target, merge_into_target)
+    publish_periods(merge_periods(out["candidates"], stored, [period], run_id, as_of), target)
+    out["published"] = read_control_table(spark, target).filter(F.col("esquema") == f"insumos_{period}")
     return out
 
 
@@ -228,38 +209,35 @@ def monthly_reconciliation(spark: SparkSession, base: str, period: str = default
                                       merge_into_target=target is not None)["published"]
 
 
-# Periods that a backfill reconciles together: progress is kept after each batch.
-PERIODS_PER_BATCH = 6
-
-
 def reconciliation_backfill_job(spark: SparkSession, base: str, run_id: str, as_of, target: str,
                                 periods_per_batch: int | None = None,
                                 merge_into_target: bool = False) -> dict:
-    """Reconcile every period that has manifest lines and publish each
-    period's partition. Finished periods are recorded per run id, so a run
-    restarted after a stop skips them. ``merge_into_target`` as in
-    ``monthly_reconciliation_job``. Returns the whole control table."""
+    """Reconcile every period that has manifest lines and publish them.
+
+    All periods are parsed and counted in one pass, whose result is kept for the
+    run id, so that a run restarted after a stop goes on from there. Then the
+    periods are published in one step, or ``periods_per_batch`` at a time; finished
+    ones are recorded per run id and skipped by a restarted run.
+    ``merge_into_target`` as in ``monthly_reconciliation_job``. Returns the whole
+    control table."""
     t = Tables(spark, base)
     periods = sorted(r["periodo"] for r in
                      manifest_scan(t.manifest_lines).select("periodo").distinct()
                      .filter(F.col("periodo").isNotNull()).collect())
-    progress = job_dir(spark, "backfill-progress", f"{target}|{run_id}")
+    work = job_dir(spark, "backfill-progress", f"{target}|{run_id}")
     done: set[str] = set()
-    if path_exists(spark, progress):
-        done = {r["periodo"] for r in spark.read.schema("periodo string").parquet(progress).collect()}
+    if path_exists(spark, f"{work}/done"):
+        done = {r["periodo"] for r in spark.read.schema("periodo string").parquet(f"{work}/done").collect()}
     todo = [p for p in periods if p not in done]
-    size = periods_per_batch or PERIODS_PER_BATCH
-    rejects = []
+    if todo:
+        counted = reconcile_periods(t, periods)["candidates"]
+        counted = spark.read.schema(counted.schema).parquet(write_once(counted, f"{work}/counts"))
+    size = periods_per_batch or max(1, len(todo))
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
-        stored, staging = None, _staging_for(spark, base, target)
-        if merge_into_target and path_exists(spark, target):
-            stored, staging = read_control_table(spark, target), new_run_dir(spark, "staging")
-        out = reconcile_periods(t, batch, run_id, as_of, stored)
-        publish_partitions(out["control"].select(*ctl.CONTROL_COLUMNS).repartition("esquema"), target,
-                           ["esquema"], staging)
-        spark.createDataFrame([(p,) for p in batch], "periodo string").write.mode("append").parquet(progress)
-        rejects.append(out["rejects"])
+        stored = _stored_rows(spark, base, target, merge_into_target)
+        publish_periods(merge_periods(counted, stored, batch, run_id, as_of), target)
+        spark.createDataFrame([(p,) for p in batch], "periodo string").write.mode("append").parquet(f"{work}/done")
     published = read_control_table(spark, target)
     if merge_into_target:
         result = published
@@ -294,28 +272,28 @@ def discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
     return discrepancy_report_job(spark, base, new_run_dir(spark, "alerts"))
 
 
-
 def run_stale_pending_controls(spark: SparkSession, base: str) -> DataFrame:
     return ctl.stale_pending_controls(Tables(spark, base).control_totals, defaults.AS_OF)
 
 
 def control_table_write_job(spark: SparkSession, base: str, period: str, as_of, target: str) -> DataFrame:
     """Create the period's control rows (defaults for listed tables, stored
-    rows kept) and publish them as the period's partition at ``target``. Rows
+    rows kept) and publish them in the control table at ``target``. Rows
     that the target already has stay as they are, so preparing a reconciled
     period again changes nothing; without new rows nothing is written."""
-    rows = run_prepare_period_control(spark, base, period, as_of)
-    staging, new = _staging_for(spark, base, target), True
-    if path_exists(spark, target):
-        there = read_control_table(spark, target).filter(F.col("esquema") == f"insumos_{period}")
-        missing = rows.join(there, ctl.CONTROL_KEY, "left_anti").select(*ctl.CONTROL_COLUMNS)
-        new = not missing.isEmpty()
-        rows = there.unionByName(missing)
-        staging = staging or new_run_dir(spark, "staging")
-    if new:
-        publish_partitions(rows.repartition("esquema"), target, ["esquema"], staging)
-    return (spark.read.schema(CONTROL_MODEL).parquet(target)
-            .filter(F.col("esquema") == f"insumos_{period}").select(*ctl.CONTROL_COLUMNS))
+    t = Tables(spark, base)
+    rows = ctl.prepare_period_control(reconcile.manifest_parse(_scan(t, period)),
+                                      ctl.stored_control(t.control_totals), period, as_of)
+    there = read_control_table(spark, target).filter(F.col("esquema") == f"insumos_{period}")
+    missing = rows.join(there, ctl.CONTROL_KEY, "left_anti").select(*ctl.CONTROL_COLUMNS)
+    if not missing.isEmpty():
+        publish_periods(there.unionByName(missing), target)
+    return read_control_table(spark, target).filter(F.col("esquema") == f"insumos_{period}")
+
+
+def run_prepare_period_control(spark: SparkSession, base: str, period: str = defaults.PERIOD,
+                               as_of: str = defaults.AS_OF, target: str | None = None) -> DataFrame:
+    return control_table_write_job(spark, base, period, as_of, target or new_run_dir(spark, "control"))
 
 
 def control_table_write(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Publishing results: partition-wise atomic overwrites, versioned snapshots
-and RFC 4180 CSV exports.
+"""Publishing results: versioned snapshots and RFC 4180 CSV exports.
 
-Jobs never overwrite a table their own plan is still reading: results are
-first materialised in a staging folder and only then published.
+Nothing is overwritten: every finished write has a folder of its own.
 """
 
 from __future__ import annotations
@@ -41,29 +39,6 @@ def write_once(df: DataFrame, folder: str) -> str:
     return done
 
 
-def stage(df: DataFrame, staging_path: str) -> DataFrame:
-    """Materialise ``df`` under ``staging_path`` and return it read back, so
-    the publish step reads a finished copy and not the live inputs."""
-    df.write.mode("errorifexists").parquet(staging_path)
-    return df.sparkSession.read.schema(df.schema).parquet(staging_path)
-
-
-def publish_partitions(df: DataFrame, target: str, partition_cols: list[str],
-                       staging_path: str | None = None) -> None:
-    """Replace only the partitions present in ``df`` under ``target``.
-
-    Dynamic partition overwrite stages the new files and swaps the touched
-    partitions in at job commit, so readers never see half a period and
-    untouched partitions are never rewritten. When ``df`` reads ``target``
-    itself, pass ``staging_path``: the result is first materialised there,
-    so the overwrite never deletes files its own plan still reads.
-    """
-    staged = stage(df, staging_path) if staging_path else df
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(target))
-
-
 def publish_snapshot(df: DataFrame, target: str, version: str) -> str:
     """Write ``df`` as version ``version`` of the snapshot at ``target``.
 

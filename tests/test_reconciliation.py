@@ -9,7 +9,7 @@ from cuadra.operators import control as ctl
 from cuadra.operators import reconcile
 from cuadra.plans import reconciliation as rec
 from cuadra.sources import catalog
-from cuadra.sources.schemas import TABLE_SCHEMAS
+from cuadra.sources.schemas import CONTROL_MODEL, TABLE_SCHEMAS
 
 T0 = dt.datetime(2024, 2, 1, 7, 0)
 
@@ -89,7 +89,7 @@ def test_upsert_is_idempotent(spark, sf001):
 def test_monthly_job_publishes_only_its_period(spark, sf001):
     target = tempfile.mkdtemp(prefix="cuadra-control-")
     other = spark.createDataFrame([("insumos_202301", "x", "y", 1, 1, 0, "OK", None, None, None)],
-                                  rec.CONTROL_MODEL)
+                                  CONTROL_MODEL)
     other.write.partitionBy("esquema").mode("overwrite").parquet(target)
     before = set(os.listdir(os.path.join(target, "esquema=insumos_202301")))
     out = rec.monthly_reconciliation_job(spark, sf001, "202412", "run-1", "2025-01-01 08:00:00", target)
@@ -108,9 +108,10 @@ def test_backfill_resumes_and_matches_one_batch(spark, sf001):
                                               periods_per_batch=7)["control"]
     assert sorted(map(tuple, batched.collect())) == whole
     # A rerun with the same run id finds every period done and rewrites nothing.
-    stamp = {p: os.path.getmtime(os.path.join(target, p)) for p in os.listdir(target) if p.startswith("esquema=")}
+    stamp = {p: os.path.getmtime(os.path.join(target, p)) for p in os.listdir(target)}
+    assert len(stamp) > 1
     rec.reconciliation_backfill_job(spark, sf001, "run-c", "2025-01-01 08:00:00", target, periods_per_batch=7)
-    assert stamp == {p: os.path.getmtime(os.path.join(target, p)) for p in stamp}
+    assert stamp == {p: os.path.getmtime(os.path.join(target, p)) for p in os.listdir(target)}
 
 
 def test_row_counts_keep_empty_tables(spark):
