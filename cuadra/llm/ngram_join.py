@@ -254,14 +254,16 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     order = np.argsort(last)
     last, ranks = last[order], len(last) - order  # the most frequent n-gram goes last
 
-    # Beginnings move once: what finds the shared n-grams and what selects them read the same shuffle.
+    # Beginnings move once: what finds the shared n-grams and what selects them read the
+    # same shuffle. Spark reuses it only where both need all its columns, hence the structs.
     begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, at int").repartition("ngram")
-    shared = begun.groupBy("ngram").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("ngram")
+    place = F.struct("node", "at")
+    shared = begun.groupBy("ngram").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a.node < b.node").select("ngram")
     n, of_node = F.col("n"), Window.partitionBy("node")
     one_begun = n - F.ceil(n * percent / 100) + 1
     most = F.least(n, n - one_begun - F.floor(n * SHARED_PERCENT / 100) + F.col("shared"))
     members = stored(
-        begun.join(shared, "ngram", "left_semi").distinct()
+        begun.join(shared, "ngram").distinct()
         .withColumns({"shared": F.count("*").over(of_node), "earlier": F.row_number().over(of_node.orderBy("at")) - 1})
         .join(described.select("node", "n").distinct(), "node")
         .filter(F.col("shared") > F.floor(F.floor(n * percent / 100) * SHARED_PERCENT / 100))
