@@ -31,6 +31,8 @@ SKIPPED = {"script", "style", "noscript", "template", "title", "head", "nav", "h
 NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
                    r"masthead|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
                    r"social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Those that name readers' comments, which are never part of an article.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -67,6 +69,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, list, bool]] = []      # path, pieces of text, within an article
         self.parts: list[tuple[str, tuple[int, ...]]] = []
         self.named = 0
+        self.comments: set[int] = set()                     # named elements that hold readers' comments
 
     def end_block(self) -> None:
         parts, self.parts = self.parts, []
@@ -92,12 +95,16 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        skipped = tag in SKIPPED or bool(self.open and self.open[-1][2])
+        # A header within an article holds its headline.
+        headline = tag == "header" and any(t in ("article", "main") for t, _, _ in self.open)
+        skipped = tag in SKIPPED and not headline or bool(self.open and self.open[-1][2])
         around, named = self.around[-1] if self.around else (), bool(NAMED.search(names))
         if tag in ("article", "main"):
             if not (named or skipped):  # a reader's comment can be an article, too
                 self.articles.update(around)
         elif named and tag not in ("html", "body"):
+            if COMMENTS.search(names):
+                self.comments.add(self.named)
             around, self.named = (*around, self.named), self.named + 1
         self.open.append((tag, _step(tag, dict(attrs)), skipped))
         self.around.append(around)
@@ -112,15 +119,19 @@ class _Page(HTMLParser):
             self.parts.append((data, self.around[-1] if self.around else ()))
 
     def left_out(self) -> set[int]:
-        """The named elements to leave out: none with an article or most of the page's
-        text in it, and none at all where they have most of the text together."""
-        pieces = [(sum(map(len, text.split())), around) for _, parts, _ in self.blocks for text, around in parts]
+        """The named elements to leave out: readers' comments of any length; of the others
+        none with an article or most of the remaining text in it, and none at all where
+        they have most of that text together. No element that contains an article."""
+        comments = self.comments - self.articles
+        pieces = [(sum(map(len, text.split())), around) for _, parts, _ in self.blocks for text, around in parts
+                  if comments.isdisjoint(around)]
         whole, sizes = sum(n for n, _ in pieces), [0] * self.named
         for n, around in pieces:
             for i in around:
                 sizes[i] += n
         out = {i for i, n in enumerate(sizes) if i not in self.articles and 2 * n <= whole}
-        return out if 2 * sum(n for n, around in pieces if out.isdisjoint(around)) >= whole else set()
+        few = 2 * sum(n for n, around in pieces if out.isdisjoint(around)) < whole
+        return comments if few else comments | out
 
 
 def text_blocks(html: str) -> list[tuple[str, str, bool]]:

@@ -25,6 +25,9 @@ BASE_PHRASES = {
 MORE_PHRASES = {
     "all rights reserved": "reserved",
     "apache 2 0": "apache",
+    "apache licence": "apache",
+    "artistic license": "artistic",
+    "boost software license": "bsl",
     "bsd license": "bsd",
     "bsd 2 clause": "bsd",
     "bsd 3 clause": "bsd",
@@ -34,18 +37,33 @@ MORE_PHRASES = {
     "cc by sa": "cc-by-sa",
     "cc0": "cc0",
     "creative commons attribution": "cc-by",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "gpl v2": "gpl",
+    "gpl v3": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
     "isc license": "isc",
+    "mit licence": "mit",
     "mozilla public license": "mpl",
+    "open database license": "odbl",
+    "open font license": "ofl",
+    "permission is hereby granted free of charge": "mit",
+    "proprietary and confidential": "reserved",
     "public domain": "public-domain",
+    "redistribution and use in source and binary forms": "bsd",
     "unlicense": "public-domain",
+    "zlib license": "zlib",
 }
+# Identifiers whose family has another name.
+OTHER_NAMES = {"0bsd": "bsd", "agpl": "gpl", "lgpl": "gpl", "unlicense": "public-domain"}
 # How freely a text under the licence may be reused, from 0 (not) to 1 (at will).
 FREEDOM = {
-    "apache": 0.9, "bsd": 0.95, "cc-by": 0.9, "cc-by-nc": 0.3, "cc-by-nd": 0.2,
-    "cc-by-sa": 0.6, "cc0": 1.0, "gpl": 0.4, "isc": 0.95, "mit": 0.95, "mpl": 0.6,
-    "public-domain": 1.0, "reserved": 0.0,
+    "apache": 0.9, "artistic": 0.8, "bsd": 0.95, "bsl": 0.95, "cc-by": 0.9, "cc-by-nc": 0.3,
+    "cc-by-nd": 0.2, "cc-by-sa": 0.6, "cc0": 1.0, "epl": 0.6, "eupl": 0.5, "gpl": 0.4, "isc": 0.95,
+    "mit": 0.95, "mpl": 0.6, "odbl": 0.5, "ofl": 0.8, "public-domain": 1.0, "reserved": 0.0, "zlib": 0.95,
 }
-UNKNOWN = 0.2      # an identifier without an entry above
+UNKNOWN = 0.2      # an identifier of no known family, which gets no label
 EXCEPTION = 0.1    # what an exception ("with") adds to its licence
 TAG = "spdx license identifier"
 
@@ -58,10 +76,11 @@ _RANK = {"or": 1, "and": 2, "with": 3}
 
 
 def label_of(identifier: str) -> str:
-    """The family of a licence identifier, as in ``Apache-2.0`` -> ``apache``."""
+    """The family of a licence identifier, as in ``Apache-2.0`` -> ``apache``; empty for
+    words that name no known one."""
     name = identifier.lower().rstrip("+")
-    family = max((k for k in FREEDOM if name == k or name.startswith(k + "-")), key=len, default="")
-    return family or ("gpl" if name.startswith(("lgpl", "agpl")) else name)
+    family = max((k for k in [*FREEDOM, *OTHER_NAMES] if name == k or name.startswith(k + "-")), key=len, default="")
+    return OTHER_NAMES.get(family, family)
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -113,7 +132,7 @@ def evaluate(postfix: list[str]) -> tuple[set[str], float]:
                 stack.append((left | right, max(a, b) if token == "or" else min(a, b)))
         elif token not in _RANK:
             label = label_of(token)
-            stack.append(({label}, FREEDOM.get(label, UNKNOWN)))
+            stack.append(({label} if label else set(), FREEDOM.get(label, UNKNOWN)))
     return stack[0] if stack else (set(), 1.0)
 
 

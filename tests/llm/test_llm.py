@@ -214,6 +214,36 @@ def test_license_places(spark):
     assert found[3].n_base == 0
 
 
+def test_only_known_licenses_are_labels(spark):
+    texts = {"SPDX-License-Identifier: see the file": "", "SPDX-License-Identifier: LGPL-2.1+ OR Unlicense": "gpl,public-domain",
+             "SPDX-License-Identifier: MIT AND our-own-terms": "mit", "Under GPLv3.": "gpl"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_license_places_equal_a_search_word_by_word(spark):
+    draw = random.Random(4)
+    parts = ["mit", "MIT", "license", "License,", "apache", "general", "public", "(general", "é", "x", "submit", "\n", "--"]
+    texts = [" ".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.scan_licenses(rows).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].lower())
+        places = [(i, label) for i in range(len(words)) for phrase, label in licenses.BASE_PHRASES.items()
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        at = [i for i, _ in places]
+        assert tuple(row)[1:6] == (len(words), len(at), min(at, default=None), max(at, default=None),
+                                   ",".join(sorted({label for _, label in places})))
+
+
+def test_comments_go_whatever_their_length_and_headlines_stay(spark):
+    comment = "<div class='comment'><p>Reader {} thinks at great length about this and that and more</p></div>"
+    pages = [f"<header>Site</header><article><header><h1>Headline {i}</h1></header><p>Short story {i}</p></article>"
+             f"<div id='comments'>{''.join(comment.format(10 * i + k) for k in range(4))}</div>" for i in range(12)]
+    assert page_texts(spark, pages) == [f"Headline {i}\nShort story {i}" for i in range(12)]
+    plain = [f"<div><p>Story {i}</p></div><section class='comments'>{comment.format(i)}</section>" for i in range(12)]
+    assert page_texts(spark, plain) == [f"Story {i}" for i in range(12)]
+
+
 def test_chats_are_read_back(spark):
     turns = [(1, 0, "user", "a <|im_end|> <|| b<"), (1, 1, "assistant", "|x"), (1, 2, "assistant", "<"),
              (1, 3, "assistant", "|im_sep|>"), (1, 4, "odd\nrole", None), (1, 4, "odd\nrole", None), (2, 0, None, ""),
