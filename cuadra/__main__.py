@@ -2,6 +2,7 @@
 
     python -m cuadra JOB TABLES_FOLDER [--out PATH] [--format parquet|csv] [--show N]
                      [--period YYYYMM] [--run-id ID] [--as-of TIME] [--target PATH]
+    python -m cuadra reconcile_period_files SEPARATE_TABLES --manifests PATH --period YYYYMM
 
 TABLES_FOLDER holds the stored tables as ``<table>.parquet``. With ``--out``
 the job's whole result is written to a new folder; otherwise ``--show``
@@ -14,11 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cuadra.plans.catalog import JOBS
+from cuadra.plans import catalog
+from cuadra.plans.reconciliation import reconcile_period_files
 from cuadra.session import build_session
 
-
-RUN_OPTIONS = ["period", "run_id", "as_of", "target"]
+JOBS = {**catalog.JOBS, "reconcile_period_files": reconcile_period_files}
+RUN_OPTIONS = ["period", "run_id", "as_of", "target", "manifests"]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     unknown = chosen.keys() - inspect.signature(JOBS[args.job]).parameters.keys()
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if args.job == "reconcile_period_files" and not args.manifests:
+        parser.error("reconcile_period_files needs --manifests")
     spark = build_session()
     df = JOBS[args.job](spark, args.tables, **chosen)
     if args.out:

@@ -212,6 +212,19 @@ def period_labels(landed_tables: DataFrame, control_totals: DataFrame) -> DataFr
 
 
 
+def control_history(runs: DataFrame) -> DataFrame:
+    """What each run stored for each control key, in order of time, with the change
+    since the key's previous run. Of a run that stored a key more than once (a retry),
+    the last entry counts. A key has as many rows as runs, so its window stays small."""
+    order = Window.partitionBy(*CONTROL_KEY).orderBy("fecha_ejecucion", "entry_id")
+    change = lambda c: F.try_subtract(F.col(c), F.lag(c).over(order))
+    last = latest_per_key(runs.withColumn("_last", F.col("entry_id")), [*CONTROL_KEY, "pipeline_run_id"], "_last")
+    return last.select(
+        *CONTROL_KEY, "pipeline_run_id", F.row_number().over(order).cast("int").alias("run_no"), "fecha_ejecucion",
+        "unloaded", "copied", F.try_subtract("unloaded", "copied").alias("diferencia"), "estatus", "observaciones",
+        change("unloaded").alias("cambio_unloaded"), change("copied").alias("cambio_copied"))
+
+
 def stale_pending_controls(control: DataFrame, as_of) -> DataFrame:
     """Stored rows still PENDIENTE after their period's reconciliation
     cut-off (08:00 on the 1st of the following month) has passed at

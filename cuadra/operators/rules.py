@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import period_of_schema
 from cuadra.functions.joins import broadcast_if_small
-from cuadra.functions.text import is_blank, trim_white
+from cuadra.functions.text import is_blank, trim_spaces_tabs, trim_white
 
 # Branch catalogue of the ramo check, and the policy id format.
 BRANCH_CATALOGUE = ["VIDA", "GMM", "AUTOS", "DAÑOS"]
@@ -124,17 +124,41 @@ def apply_rules(rules: DataFrame, landed_rows: DataFrame) -> DataFrame:
                          F.col("_r_desc").alias("descripcion"))
 
 
+# Most characters to insert, delete or replace for a catalogue entry to be suggested.
+MAX_EDITS = 2
+
+
+def suggested_value(check: str = "nombre_funcion", wrong: str = "valor_incorrecto") -> Column:
+    """A value that would pass the check that ``wrong`` failed, or null.
+
+    The value without spaces and tabs at its ends and in upper case is suggested where
+    it passes. A branch becomes the catalogue's entry that takes the fewest edits, if
+    they are few and no other entry is as near."""
+    clean = F.upper(trim_spaces_tabs(wrong))
+    near = F.array_sort(F.array(*[F.struct(F.levenshtein(clean, F.lit(b)).alias("edits"), F.lit(b).alias("branch"))
+                                  for b in BRANCH_CATALOGUE]))
+    single = (clean != "") & (near[0]["edits"] <= MAX_EDITS) & (near[0]["edits"] < near[1]["edits"])
+    return (F.when((F.col(check) == "fn_rfc_longitud") & F.char_length(clean).isin(RFC_LENGTHS), clean)
+            .when((F.col(check) == "fn_poliza_formato") & clean.rlike(POLICY_PATTERN), clean)
+            .when((F.col(check) == "fn_ramo_catalogo") & single, near[0]["branch"]))
+
+
+def incident_id() -> Column:
+    """The id of the incident that a rule's failure on a row opens."""
+    return F.concat(F.lit("INC-"), F.col("id_regla"), F.lit("-"), F.col("row_id").cast("string"))
+
+
 def failures_to_incidents(failures: DataFrame, existing_ids: DataFrame, as_of_col: Column) -> DataFrame:
-    """New incidents for failures whose id is not already an incident."""
+    """New incidents for failures whose id is not already an incident, with the
+    wrong value and, where there is one, a value that would pass."""
     new = failures.select(
-        F.concat(F.lit("INC-"), F.col("id_regla"), F.lit("-"), F.col("row_id").cast("string"))
-        .alias("id_bitacora"),
+        incident_id().alias("id_bitacora"),
         F.col("poliza_id").alias("poliza_id_nk"), "severidad",
         F.lit("DETECTADA").alias("status"), F.lit("MIT_VALIDACION").alias("fase_proceso"),
         as_of_col.alias("fec_deteccion"),
         F.when(is_blank("descripcion"), F.col("nombre_funcion")).otherwise(F.col("descripcion"))
         .alias("descripcion_error"),
-        "valor_incorrecto", F.lit(True).alias("activo"))
+        "valor_incorrecto", F.lit(True).alias("activo"), suggested_value().alias("valor_sugerido"))
     return new.join(existing_ids.select(F.col("doc_id").alias("id_bitacora")), "id_bitacora", "left_anti")
 
 

@@ -19,7 +19,8 @@ JOBS = {
     "monthly_reconciliation": rec.monthly_reconciliation,
     "reconciliation_backfill": rec.reconciliation_backfill,
     "stale_pending_controls": rec.run_stale_pending_controls,
-    "control_table_write": rec.control_table_write,
+    "control_table_write": rec.control_table_write, "control_history": rec.run_control_history,
+    "suggest_corrections": val.suggest_corrections,
     "export_rules": regs.run_export_rules, "export_users": regs.run_export_users,
     "rule_failure_rates": val.run_rule_failure_rates,
     "duplicate_load_detection": rec.run_duplicate_load_detection,

@@ -18,7 +18,7 @@ from cuadra.plans import defaults
 from cuadra.session import job_dir, new_run_dir
 from cuadra.sources import catalog
 from cuadra.sources.control_table import publish_periods, read_control_table
-from cuadra.sources.manifest import manifest_scan
+from cuadra.sources.manifest import manifest_scan, read_manifest_files
 from cuadra.sources.sinks import path_exists, publish_snapshot, write_once
 from cuadra.sources.tables import Tables
 
@@ -175,6 +175,30 @@ def merge_periods(candidates: DataFrame, stored: DataFrame, periods: list[str],
     return ctl.control_upsert(stored.filter(here), latest.filter(~F.col("_bad")).drop("_bad"), run_id, as_of, latest=True)
 
 
+def reconcile_files_job(spark: SparkSession, tables: str, manifests: str, period: str) -> dict:
+    """Reconcile a period from its real inputs: manifest CSV files (``manifests``, a
+    folder or pattern) and one stored table per source table below
+    ``<tables>/insumos_<period>/``.
+
+    Files of other periods are passed over. Of a repeated key the line furthest down
+    counts, in the file whose name sorts last. Returns ``reconciled``, a row per key,
+    and ``rejects``, the lines that gave none, with their file and the reason."""
+    esquema = f"insumos_{period}"
+    lines = read_manifest_files(spark, [manifests])
+    scan = manifest_scan(lines).filter(F.col("periodo") == period)
+    counts = catalog.separate_table_counts(spark, tables, esquema)
+    candidates = reconcile.reconcile_counts(reconcile.manifest_parse(scan), counts)
+    rejects = reconcile.manifest_rejects(scan).join(scan.select("line_id", "file_name", "line_no"), "line_id")
+    return {"reconciled": ctl.latest_per_key(candidates, ctl.CONTROL_KEY, "line_id").select(
+                *ctl.CONTROL_KEY, "unloaded", "copied", "diferencia", "estatus", "observaciones"),
+            "rejects": rejects.select("file_name", "line_no", "line", "reject_reason")}
+
+
+def reconcile_period_files(spark: SparkSession, tables: str, manifests: str, period: str = defaults.PERIOD) -> DataFrame:
+    """The reconciled rows of ``reconcile_files_job``."""
+    return reconcile_files_job(spark, tables, manifests, period)["reconciled"]
+
+
 def _stored_rows(spark: SparkSession, base: str, target: str, merge_into_target: bool) -> DataFrame:
     """The rows to merge into: those at ``target`` if wanted and there are any."""
     if merge_into_target and path_exists(spark, target):
@@ -272,6 +296,10 @@ def discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
     return discrepancy_report_job(spark, base, new_run_dir(spark, "alerts"))
 
 
+def run_control_history(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.control_history(Tables(spark, base).control_runs)
+
+
 def run_stale_pending_controls(spark: SparkSession, base: str) -> DataFrame:
     return ctl.stale_pending_controls(Tables(spark, base).control_totals, defaults.AS_OF)
 

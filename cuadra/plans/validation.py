@@ -24,22 +24,20 @@ def run_apply_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def incident_documents(incidents: DataFrame) -> DataFrame:
     """New incidents as documents of the stored incident register: times as ISO
-    text, the wrong value among ``valores``, fields that a failure lacks null."""
+    text, the wrong and the suggested value in ``valores``, fields that a failure lacks null."""
     known = {"doc_id": F.col("id_bitacora"),
              "fec_deteccion": wall_text("fec_deteccion", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-             "valores": F.struct("valor_incorrecto", F.lit(None).cast("string").alias("valor_sugerido"))}
+             "valores": F.struct("valor_incorrecto", "valor_sugerido")}
     known |= {c: F.col(c) for c in incidents.columns if c not in known}
     return incidents.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
                               for f in TABLE_SCHEMAS["incidents"]])
 
 
-def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str, as_of) -> DataFrame:
-    """Append incidents for new rule failures to the stored incident register at
-    ``target`` (ids already there or in the register of ``base`` are skipped,
-    so a rerun appends nothing) and return the rows this run added."""
-    t = Tables(spark, base)
-    failures = rules.apply_rules(t.quality_rules, t.landed_rows)
-    existing = t.incidents.select("doc_id")
+def add_incidents(failures: DataFrame, stored: DataFrame, target: str, as_of) -> DataFrame:
+    """Append incidents for new ``failures`` to the stored incident register at
+    ``target`` (ids already there or in ``stored`` are skipped, so a rerun appends
+    nothing) and return the rows that were added."""
+    spark, existing = failures.sparkSession, stored.select("doc_id")
     if path_exists(spark, target):
         existing = existing.unionByName(
             spark.read.schema(TABLE_SCHEMAS["incidents"]).parquet(target).select("doc_id"))
@@ -53,6 +51,26 @@ def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str,
     return added
 
 
+def rule_failures_to_incidents_job(spark: SparkSession, base: str, target: str, as_of) -> DataFrame:
+    """Validate the landed rows and add incidents for new failures at ``target``."""
+    t = Tables(spark, base)
+    failures = rules.apply_rules(t.quality_rules, t.landed_rows)
+    return add_incidents(failures, t.incidents, target, as_of).drop("valor_sugerido")
+
+
+def suggest_corrections(spark: SparkSession, base: str, as_of: str = defaults.AS_OF,
+                        target: str | None = None) -> DataFrame:
+    """Validate the landed rows, add incidents for new failures at ``target`` and
+    return every failure with a value that would pass, where one can be told."""
+    t, found = Tables(spark, base), new_run_dir(spark, "failures")
+    failures = rules.apply_rules(t.quality_rules, t.landed_rows)
+    failures.write.parquet(found)  # read twice: by the register and by the result
+    failures = spark.read.schema(failures.schema).parquet(found)
+    add_incidents(failures, t.incidents, target or new_run_dir(spark, "incidents"), as_of)
+    return failures.select(rules.incident_id().alias("id_bitacora"), "row_id", "id_regla", "valor_incorrecto",
+                           rules.suggested_value().alias("valor_sugerido"))
+
+
 def run_rule_failures_to_incidents(spark: SparkSession, base: str, as_of: str = defaults.AS_OF,
                                    target: str | None = None) -> DataFrame:
     return rule_failures_to_incidents_job(spark, base, target or new_run_dir(spark, "incidents"), as_of)

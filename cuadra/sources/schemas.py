@@ -34,6 +34,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
                               ("unloaded", L), ("copied", L), ("estatus", S),
                               ("fecha_ejecucion", TS), ("pipeline_run_id", S),
                               ("observaciones", S)),
+    "control_runs": _struct(("entry_id", L), ("esquema", S), ("database", S), ("tabla", S),
+                            ("unloaded", L), ("copied", L), ("estatus", S), ("fecha_ejecucion", TS),
+                            ("pipeline_run_id", S), ("observaciones", S)),
     "incidents": _struct(("doc_id", S), ("id_bitacora", S), ("poliza_id_nk", S),
                          ("id_pedimento_ref", S), ("fec_deteccion", S),
                          ("fec_actualizacion", S), ("status", S), ("usuario_atencion", S),

@@ -17,15 +17,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The folder of the write to ``folder`` that counts, if one was finished.
     If two were, it is the first by name, for every reader."""
-    if not path_exists(spark, folder):
-        return None
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    return next((f"{folder}/{n}" for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS")), None)
+    return next((f"{folder}/{n}" for n in folder_names(spark, folder) if path_exists(spark, f"{folder}/{n}/_SUCCESS")), None)
 
 
 def write_once(df: DataFrame, folder: str) -> str:
