@@ -30,8 +30,8 @@ def test_no_python_and_no_pair_joins_in_plan(spark, name):
 def test_period_filter_reaches_landed_rows_scan(spark):
     from cuadra.plans import reconciliation as rec
     from cuadra.sources.tables import Tables
-    out = rec.reconcile_periods(Tables(spark, data_dir("sf0.001")), ["202412"], "r", "2025-01-01 08:00:00")
-    plan = out["control"]._jdf.queryExecution().executedPlan().toString()
+    out = rec.reconcile_periods(Tables(spark, data_dir("sf0.001")), ["202412"])
+    plan = out["candidates"]._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(esquema,insumos_202412)" in plan
 
 
