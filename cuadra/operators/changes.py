@@ -9,8 +9,8 @@ create", and the final state of a document is its last full replacement
 aggregations grouped by document (``min``/``max_by``, combined map-side), so
 no document's history is ever gathered in one place.
 
-Users also carry a responsibility list edited by position, so their changes
-fold in order per user (a bounded register: one user's own history).
+Users also carry a responsibility list edited by position; those edits are
+folded in blocks that several tasks share (``list_edits``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cuadra.functions.dates import parse_iso_date, parse_iso_timestamp
+from cuadra.operators.list_edits import edit_lists, in_blocks
 from cuadra.sources import registers as reg
 from cuadra.sources.schemas import (INCIDENT_MODEL, REQUEST_MODEL, RESPONSIBILITY, RULE_MODEL,
                                     USER_MODEL, VALORES)
@@ -248,8 +249,8 @@ def apply_keyed(spec: KeyedRegister, stored: DataFrame, changes: DataFrame,
 
 # --------------------------------------------------------------------- users
 
-RESP_TYPE = ArrayType(RESPONSIBILITY)
 USER_FIELDS = [f.name for f in USER_MODEL.fields if f.name != "id_usuario"]
+FROM_STORED = -1   # stands for "no replacement yet" where a change_id is expected
 
 
 def _user_row_from_payload(p: Column, at: Column) -> Column:
@@ -266,116 +267,110 @@ def _user_row_from_payload(p: Column, at: Column) -> Column:
         at.alias("fec_status"))
 
 
-def _user_ops(ch: DataFrame) -> DataFrame:
-    """One fold step per change: the replacement row, the responsibility to
-    append, the index to remove."""
-    p = F.from_json("payload", USER_PAYLOAD)
-    resp = reg.conform_responsibility(F.from_json("payload", RESPONSIBILITY_PAYLOAD))
-    idx_text = F.get_json_object("payload", "$.index")
-    idx = F.when(idx_text.rlike(r"^-?[0-9]{1,9}$"), idx_text.cast("int"))
-    return ch.select("doc_id", F.struct(
-        F.col("change_id"), F.col("action"), F.col("received_at"),
-        p["nombre_completo"].isNotNull().alias("has_name"),
-        _user_row_from_payload(p, F.col("received_at")).alias("row"),
-        resp.alias("resp"), idx.alias("idx")).alias("op"))
-
-
-def _fold_users(acc: Column, op: Column, edits_only: bool) -> Column:
-    row = acc["row"]
-    resps = F.coalesce(row["responsabilidades"], F.array().cast(RESP_TYPE))
-    a = op["action"]
-    unknown = ~acc["exists"]
-    if edits_only:
-        reason = (F.when(unknown, "unknown_key")
-                  .when((a == "REMOVE_RESP") & (op["idx"].isNull() | (op["idx"] < 0)
-                                                | (op["idx"] >= F.size(resps))), "bad_index")
-                  .when(~a.isin("ADD_RESP", "REMOVE_RESP"), "unknown_action"))
-    else:
-        reason = (F.when((a == "UPSERT") & ~op["has_name"], "missing_required")
-                  .when(a.isin("UPDATE", "DELETE", "ADD_RESP", "REMOVE_RESP") & unknown, "unknown_key")
-                  .when((a == "UPDATE") & ~op["has_name"], "missing_required")
-                  .when((a == "REMOVE_RESP") & (op["idx"].isNull() | (op["idx"] < 0)
-                                                | (op["idx"] >= F.size(resps))), "bad_index")
-                  .when(~a.isin("UPSERT", "UPDATE", "DELETE", "ADD_RESP", "REMOVE_RESP"),
-                        "unknown_action"))
-    at = op["received_at"]
-    removed = F.filter(resps, lambda x, i: i != op["idx"])
-    new_row = (F.when(reason.isNotNull(), row)
-               .when(a.isin("UPSERT", "UPDATE"), op["row"])
-               .when(a == "DELETE", row.withField("activo", F.lit(False)).withField("fec_status", at))
-               .when(a == "ADD_RESP", row.withField("responsabilidades", F.concat(resps, F.array(op["resp"])))
-                     .withField("fec_status", at))
-               .otherwise(row.withField("responsabilidades", removed).withField("fec_status", at)))
-    ok = reason.isNull()
-    return F.struct(
-        (acc["exists"] | (ok & (a == "UPSERT"))).alias("exists"),
-        new_row.alias("row"),
-        (acc["applied"] + F.when(ok, 1).otherwise(0)).alias("applied"),
-        F.when(ok, op["change_id"]).otherwise(acc["last_id"]).alias("last_id"),
-        F.when(ok, acc["refused"]).otherwise(F.concat(acc["refused"], F.array(F.struct(
-            op["change_id"].alias("change_id"), reason.alias("reason"))))).alias("refused"))
-
-
-def _users_fold(stored: DataFrame, ops: DataFrame, edits_only: bool) -> DataFrame:
-    grouped = ops.groupBy("doc_id").agg(F.array_sort(F.collect_list("op")).alias("ops"))
-    cur = stored.select(F.col("id_usuario").alias("doc_id"),
-                        F.struct(*[F.col(f) for f in USER_FIELDS]).alias("_cur"))
-    j = grouped.join(cur, "doc_id", "left")
-    empty_refused = F.array().cast("array<struct<change_id:bigint,reason:string>>")
-    init = F.struct(F.col("_cur").isNotNull().alias("exists"), F.col("_cur").alias("row"),
-                    F.lit(0).alias("applied"), F.lit(None).cast("long").alias("last_id"),
-                    empty_refused.alias("refused"))
-    folded = j.select("doc_id", "_cur", F.aggregate("ops", init, lambda acc, op: _fold_users(acc, op, edits_only))
-                      .alias("_s"))
-    return folded
+def _removed_index() -> Column:
+    """The position that a removal names; null where it can't be one."""
+    text = F.get_json_object("payload", "$.index")
+    return F.when(text.rlike(r"^-?[0-9]{1,9}$") & (text.cast("int") >= 0), text.cast("int"))
+
+
+def _list_edits(changes: DataFrame, *more: str) -> DataFrame:
+    """Additions and removals of responsibilities as edits of a list."""
+    added = reg.conform_responsibility(F.from_json("payload", RESPONSIBILITY_PAYLOAD))
+    return changes.select(
+        "doc_id", F.col("change_id").alias("edit_id"), *more,
+        F.when(F.col("action") == "REMOVE_RESP", _removed_index()).alias("index"),
+        F.when(F.col("action") == "ADD_RESP", added).alias("item"))
+
+
+def _since_replacement(steps: DataFrame) -> DataFrame:
+    """Add ``since``: the change_id of the user's last full replacement up to each
+    step. Each block finds its own; only one row per block is compared beyond it."""
+    own = F.when(F.col("replaces"), F.col("edit_id"))
+    here = Window.partitionBy("doc_id", "block").orderBy("edit_id")
+    earlier = Window.partitionBy("doc_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (steps.groupBy("doc_id", "block").agg(F.max(own).alias("_last"))
+              .select("doc_id", "block", F.max("_last").over(earlier).alias("_before")))
+    return (steps.withColumn("_here", F.max(own).over(here)).join(before, ["doc_id", "block"])
+            .withColumn("since", F.coalesce("_here", "_before", F.lit(FROM_STORED))).drop("_here", "_before"))
+
+
+def decide_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every change of the user register with ``reason`` (null when applied, but for
+    removals past the end of a list, which only the list's edits can tell)."""
+    ch = feed(changes, "usuarios").withColumn("_p", F.from_json("payload", USER_PAYLOAD))
+    action, named = F.col("action"), F.col("_p")["nombre_completo"].isNotNull()
+    early = (F.when(F.col("doc_id").isNull(), "null_doc_id").when(F.col("_resent"), "resent")
+             .when(F.col("_keys").isNull(), "unparseable_payload"))
+    created = (ch.filter(early.isNull() & (action == "UPSERT") & named)
+               .groupBy("doc_id").agg(F.min("change_id").alias("_created")))
+    keys = stored.select(F.col("id_usuario").alias("doc_id"), F.lit(True).alias("_stored"))
+    ch = ch.join(keys, "doc_id", "left").join(created, "doc_id", "left")
+    known = F.coalesce(F.col("_stored"), F.col("_created") < F.col("change_id"), F.lit(False))
+    return ch.withColumn("reason", F.coalesce(
+        early,
+        F.when(~action.isin("UPSERT", "UPDATE", "DELETE", "ADD_RESP", "REMOVE_RESP"), "unknown_action")
+        .when((action != "UPSERT") & ~known, "unknown_key")
+        .when(action.isin("UPSERT", "UPDATE") & ~named, "missing_required")
+        .when((action == "REMOVE_RESP") & _removed_index().isNull(), "bad_index")))
 
 
 def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> dict:
     """New user register: upserts, updates, soft deletes and responsibility
     edits in change order per user; resends ignored. ``cache`` as in
-    ``apply_keyed``."""
-    ch = feed(changes, "usuarios")
-    pre = (F.when(F.col("doc_id").isNull(), "null_doc_id").when(F.col("_resent"), "resent")
-           .when(F.col("_keys").isNull(), "unparseable_payload"))
-    ch = ch.withColumn("reason", pre)
-    early = ch.filter(F.col("reason").isNotNull()).select(
-        "change_id", F.col("register").alias("registro"), "doc_id", "action", "reason")
-    folded = _users_fold(stored, _user_ops(ch.filter(F.col("reason").isNull())), edits_only=False)
+    ``apply_keyed``.
+
+    A full replacement starts a list of responsibilities of its own, and the edits
+    of each list are folded in blocks, so no task holds a user's whole history."""
+    first = decide_users(stored, changes)
+    if cache:
+        first = first.persist()
+    replaces = F.col("action").isin("UPSERT", "UPDATE")
+    row = _user_row_from_payload(F.col("_p"), F.col("received_at"))
+    steps = first.filter(F.col("reason").isNull() & (F.col("action") != "DELETE")).withColumn("replaces", replaces)
+    steps = _since_replacement(in_blocks(_list_edits(steps, "replaces"), ["doc_id", "edit_id"]))
+    lists = stored.select(F.col("id_usuario").alias("doc_id"), F.lit(FROM_STORED).cast("long").alias("since"),
+                          F.col("responsabilidades").alias("items"))
+    lists = lists.unionByName(first.filter(F.col("reason").isNull() & replaces).select(
+        "doc_id", F.col("change_id").alias("since"), row["responsabilidades"].alias("items")))
+    edited, past_end = edit_lists(lists, steps.filter(~F.col("replaces")), ["doc_id", "since"])
+
+    past_end = past_end.select("doc_id", F.col("edit_id").alias("change_id"), F.lit("bad_index").alias("_past_end"))
+    decided = first.join(past_end, ["doc_id", "change_id"], "left").withColumn("reason", F.coalesce("reason", "_past_end"))
     if cache:
-        ch = ch.persist()
-        folded = folded.persist()
-    exists = folded.filter(F.col("_s.exists"))
-    new_rows = exists.select(F.col("doc_id").alias("id_usuario"),
-                             *[F.col("_s.row")[f].alias(f) for f in USER_FIELDS])
-    untouched = stored.join(folded.select(F.col("doc_id").alias("id_usuario")), "id_usuario", "left_anti")
-    snapshot = untouched.select("id_usuario", *USER_FIELDS).unionByName(new_rows)
-    late = folded.select("doc_id", F.explode("_s.refused").alias("r")).select(
-        F.col("r.change_id").alias("change_id"), "doc_id", F.col("r.reason").alias("reason"))
-    late = late.join(ch.select("change_id", "register", "action"), "change_id").select(
+        decided = decided.persist()
+    per_doc = decided.filter(F.col("reason").isNull()).groupBy("doc_id").agg(
+        F.max_by(F.when(replaces, row), F.when(replaces, F.col("change_id"))).alias("_rep"),
+        F.coalesce(F.max(F.when(replaces, F.col("change_id"))), F.lit(FROM_STORED)).alias("since"),
+        F.max(F.when(F.col("action") == "DELETE", F.col("change_id"))).alias("_del_id"),
+        F.max_by("received_at", "change_id").alias("_last_at"),
+        F.max("change_id").alias("last_change_id"), F.count(F.lit(1)).alias("applied"))
+    if cache:
+        per_doc = per_doc.persist()
+    cur = stored.select(F.col("id_usuario").alias("doc_id"), F.struct(*USER_FIELDS).alias("_cur"))
+    j = cur.join(per_doc.join(edited, ["doc_id", "since"], "left"), "doc_id", "full")
+    base = {f: F.when(F.col("_rep").isNotNull(), F.col("_rep")[f]).otherwise(F.col("_cur")[f]) for f in USER_FIELDS}
+    base["responsabilidades"] = F.coalesce("items", base["responsabilidades"])
+    base["activo"] = F.when(F.col("_del_id") > F.col("since"), F.lit(False)).otherwise(base["activo"])
+    base["fec_status"] = F.when(F.col("last_change_id").isNotNull(), F.col("_last_at")).otherwise(base["fec_status"])
+    snapshot = j.select(F.col("doc_id").alias("id_usuario"), *[base[f].alias(f) for f in USER_FIELDS])
+    refusals = decided.filter(F.col("reason").isNotNull()).select(
         "change_id", F.col("register").alias("registro"), "doc_id", "action", "reason")
-    stats = folded.filter(F.col("_s.applied") > 0).select(
-        F.lit("usuarios").alias("registro"), "doc_id", F.col("_s.last_id").alias("last_change_id"),
-        F.col("_s.applied").cast("long").alias("applied"))
-    return {"snapshot": snapshot, "refusals": early.unionByName(late), "stats": stats,
-            "cached": [ch, folded] if cache else []}
+    stats = per_doc.select(F.lit("usuarios").alias("registro"), "doc_id", "last_change_id",
+                           F.col("applied").cast("long").alias("applied"))
+    return {"snapshot": snapshot, "refusals": refusals, "stats": stats,
+            "cached": [first, decided, per_doc] if cache else []}
 
 
 def edit_responsibilities(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Final responsibility lists of users with additions or removals (no
     other change considered; bad payloads and out-of-range indexes skipped)."""
-    ch = (changes.filter((F.col("register") == "usuarios")
-                         & F.col("action").isin("ADD_RESP", "REMOVE_RESP") & F.col("doc_id").isNotNull())
-          .join(users.select(F.col("id_usuario").alias("doc_id")), "doc_id", "left_semi"))
-    valid = F.json_object_keys("payload").isNotNull()
-    ops = _user_ops(ch.filter(valid))
-    folded = _users_fold(users, ops, edits_only=True)
-    with_ops = folded.select(F.col("doc_id").alias("id_usuario"),
-                             F.col("_s.row.responsabilidades").alias("responsabilidades"))
-    all_targets = ch.select(F.col("doc_id").alias("id_usuario")).distinct()
-    untouched = (users.join(all_targets, "id_usuario", "left_semi")
-                 .join(with_ops.select("id_usuario"), "id_usuario", "left_anti")
-                 .select("id_usuario", "responsabilidades"))
-    return with_ops.unionByName(untouched)
+    lists = users.select(F.col("id_usuario").alias("doc_id"), F.col("responsabilidades").alias("items"))
+    ch = (changes.filter((F.col("register") == "usuarios") & F.col("action").isin("ADD_RESP", "REMOVE_RESP"))
+          .join(lists, "doc_id", "left_semi"))
+    usable = F.json_object_keys("payload").isNotNull() & ((F.col("action") == "ADD_RESP") | _removed_index().isNotNull())
+    edited, _ = edit_lists(lists, in_blocks(_list_edits(ch.filter(usable)), ["doc_id", "edit_id"]), ["doc_id"])
+    return (lists.join(ch, "doc_id", "left_semi").join(edited.withColumnRenamed("items", "edited"), "doc_id", "left")
+            .select(F.col("doc_id").alias("id_usuario"), F.coalesce("edited", "items").alias("responsabilidades")))
 
 
 # ----------------------------------------------------- per-change decisions

@@ -177,25 +177,27 @@ def manager_chain(users: DataFrame) -> DataFrame:
                          .otherwise(F.col("id")).alias("cima"), estado.alias("estado"))
 
 
-def _parent_join(requests: DataFrame) -> DataFrame:
-    parents = requests.select(*[F.col(c).alias(f"p_{c}") for c in requests.columns])
+def _parent_join(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    parents = stored.select(*[F.col(c).alias(f"p_{c}") for c in requests.columns])
     return requests.join(parents, requests["id_pedimento_padre"] == parents["p_id_pedimento"], "left")
 
 
-def period_containment(requests: DataFrame) -> DataFrame:
+def period_containment(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Requests whose dates fall outside their direct parent's (inclusive
-    bounds; a null date violates nothing). ``requests`` is conformed."""
-    j = _parent_join(requests).filter(F.col("p_id_pedimento").isNotNull())
+    bounds; a null date violates nothing). ``requests`` is conformed; parents
+    are looked up in ``stored``, which also has requests without a title."""
+    j = _parent_join(requests, stored).filter(F.col("p_id_pedimento").isNotNull())
     early = F.coalesce(F.col("fec_inicio") < F.col("p_fec_inicio"), F.lit(False))
     late = F.coalesce(F.col("fec_fin") > F.col("p_fec_fin"), F.lit(False))
     return j.filter(early | late).select("id_pedimento", F.col("p_id_pedimento").alias("id_padre"),
                                          early.alias("starts_early"), late.alias("ends_late"))
 
 
-def inherit_from_parent(requests: DataFrame) -> DataFrame:
+def inherit_from_parent(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Line and branch taken from the direct parent when it exists (even
-    blank); only one level, the parent's own inheritance is not applied."""
-    j = _parent_join(requests)
+    blank); only one level, the parent's own inheritance is not applied.
+    Tables as in ``period_containment``."""
+    j = _parent_join(requests, stored)
     found = F.col("p_id_pedimento").isNotNull()
     return j.select("id_pedimento",
                     F.when(found, F.col("p_linea_negocio")).otherwise(F.col("linea_negocio"))

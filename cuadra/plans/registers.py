@@ -192,11 +192,13 @@ def run_manager_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_period_containment(spark: SparkSession, base: str) -> DataFrame:
-    return hierarchy.period_containment(_requests(Tables(spark, base)))
+    t = Tables(spark, base)
+    return hierarchy.period_containment(_requests(t), reg.requests_with_defaults(t.work_requests))
 
 
 def run_inherit_from_parent(spark: SparkSession, base: str) -> DataFrame:
-    return hierarchy.inherit_from_parent(_requests(Tables(spark, base)))
+    t = Tables(spark, base)
+    return hierarchy.inherit_from_parent(_requests(t), reg.requests_with_defaults(t.work_requests))
 
 
 def run_schedule_projection(spark: SparkSession, base: str) -> DataFrame:

@@ -71,8 +71,13 @@ def conform_incidents(raw: DataFrame) -> DataFrame:
 
 
 def conform_requests(raw: DataFrame) -> DataFrame:
+    return requests_with_defaults(raw.filter(_conforming(raw, "pedimentos")))
+
+
+def requests_with_defaults(raw: DataFrame) -> DataFrame:
+    """Requests as their model has them, those that miss a required field too."""
     blank = F.lit("")
-    return raw.filter(_conforming(raw, "pedimentos")).select(
+    return raw.select(
         F.col("doc_id").alias("id_pedimento"),
         F.coalesce("id_pedimento_padre", blank).alias("id_pedimento_padre"), "titulo",
         F.coalesce("id_responsable", blank).alias("id_responsable"),

@@ -1,5 +1,8 @@
 """Change feeds: the Spark jobs against a one-change-at-a-time Python fold."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 import brute_changes as brute
@@ -102,3 +105,39 @@ def test_update_can_preserve_fields(spark):
     assert plain["fec_deteccion"] is None
     assert kept["fec_deteccion"] == dt.datetime(2024, 1, 1, 10, 0)
     assert kept["severidad"] == "BAJA" and kept["fec_actualizacion"] == t0
+
+
+def test_long_user_history(spark, tmp_path):
+    """Made-up users, one of whom has most of 4,000 changes, with replacements among them."""
+    import datetime as dt
+    import json
+    import random
+    from pyspark.sql import functions as F
+    from cuadra.sources.schemas import TABLE_SCHEMAS
+    rng = random.Random(3)
+    base = str(tmp_path)
+    given = spark.read.parquet(os.path.join(data_dir("sf0.001"), "gov_users.parquet")).filter(F.col("nombre_completo").isNotNull()).limit(3)
+    pq.write_table(given.toArrow(), f"{base}/gov_users.parquet")
+    ids = [r["doc_id"] for r in given.collect()] + ["new", "never"]
+
+    def change(i):
+        doc = ids[0] if rng.random() < 0.7 else rng.choice(ids)
+        action = rng.choices(["ADD_RESP", "REMOVE_RESP", "UPDATE", "UPSERT", "DELETE"], [50, 45, 0.3, 0.3, 2])[0]
+        if doc == "never" and action == "UPSERT":
+            action = "UPDATE"
+        payload = {"ADD_RESP": {"ramo": f"r{i}"}, "REMOVE_RESP": {"index": rng.choice([0, 1, 2, 30, -1])},
+                   "DELETE": {}}.get(action, {"nombre_completo": f"n{i}", "responsabilidades": [{"ramo": "a"}] * 3})
+        return i, "usuarios", action, doc, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), json.dumps(payload)
+
+    feed = spark.createDataFrame([change(i) for i in range(1, 4001)], TABLE_SCHEMAS["register_changes"])
+    pq.write_table(feed.toArrow(), f"{base}/register_changes.parquet")
+    out = chg.apply_changes("usuarios", spark.read.parquet(f"{base}/gov_users.parquet"),
+                            spark.read.parquet(f"{base}/register_changes.parquet"))
+    want, stats, _ = brute.users(base)
+    got = _rows(out["snapshot"], "id_usuario")
+    assert set(got) == set(want) and "never" not in got
+    for k, w in want.items():
+        assert [tuple(x) for x in got[k]["responsabilidades"]] == w["resp"], k
+        assert (got[k]["activo"], got[k]["fec_status"]) == (w["activo"], w["fec_status"]), k
+    assert {r["doc_id"]: [r["applied"], r["last_change_id"]] for r in out["stats"].collect()} == stats
+    assert out["refusals"].count() == 4000 - sum(n for n, _ in stats.values())

@@ -98,3 +98,18 @@ def test_search_with_ancestors_with_and_without_predicates(spark):
     assert everything == {"R1": True, "A": True, "B": True, "C": True}
     got = {r["id_pedimento"]: r["es_match"] for r in search_with_ancestors(reqs, {"texto": "niet"}).collect()}
     assert got == {"B": True, "A": False, "R1": False}
+
+
+def test_parent_without_title_counts(spark):
+    """Made-up requests: the parent has no title, so it isn't reported itself."""
+    from cuadra.operators import hierarchy
+    from cuadra.sources import registers as reg
+    from cuadra.sources.schemas import TABLE_SCHEMAS
+    schema = TABLE_SCHEMAS["work_requests"]
+    row = lambda **given: tuple(given.get(f.name) for f in schema.fields)
+    raw = spark.createDataFrame([
+        row(doc_id="P", linea_negocio="Vida", fec_inicio="2024-02-01", fec_fin="2024-03-01"),
+        row(doc_id="C", titulo="child", id_pedimento_padre="P", linea_negocio="Autos", fec_inicio="2024-01-01")], schema)
+    requests, stored = reg.conform_requests(raw), reg.requests_with_defaults(raw)
+    assert [tuple(r) for r in hierarchy.period_containment(requests, stored).collect()] == [("C", "P", True, False)]
+    assert [tuple(r) for r in hierarchy.inherit_from_parent(requests, stored).collect()] == [("C", "Vida", "", True)]
