@@ -32,6 +32,7 @@ COMMON_WORDS = {
 }
 MIN_CHARS = 200       # least length for comparing character classes
 MIN_COMMON = 100      # least number of words for comparing common words
+MIN_TEXTS = 3         # least number of sound texts that describe a language
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.25
 
@@ -76,18 +77,24 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float] | None]]:
     """Shares of character classes and, for languages with a word list, of common
-    words in all texts of each language (column ``lang``). Languages without texts
-    are left out."""
+    words in all sound texts of each language (column ``lang``): those with enough
+    words, made of letters by at least half, so that noise can't vouch for itself under
+    a label of its own. Languages with fewer than ``MIN_TEXTS`` of them are left out;
+    their texts are compared with the other languages."""
     measured = measure(docs.filter(F.col("lang").isNotNull()))
-    total = lambda column, n: [F.sum(F.col(column)[i]) for i in range(n)]
+    letters = F.col("classes")[0] + F.col("classes")[1] + F.col("classes")[3]  # a-z, A-Z and beyond ASCII
+    sound = (F.col("n_words") >= MIN_WORDS) & (2 * letters >= F.col("word_chars"))
+    measured = measured.withColumn("sound", sound)
+    summed = lambda column: F.sum(F.when(F.col("sound"), column))
+    total = lambda column, n: [summed(F.col(column)[i]) for i in range(n)]
     rows = measured.groupBy("row.lang").agg(
-        F.sum("word_chars"), F.sum("n_words"), *total("classes", len(CLASSES)), *total("uses", len(_ALL_COMMON))).collect()
+        F.count_if("sound"), summed(F.col("word_chars")), summed(F.col("n_words")), *total("classes", len(CLASSES)), *total("uses", len(_ALL_COMMON))).collect()
 
     def shares(counts: list[int], whole: int) -> list[float]:
         return [c / whole for c in counts] + [max(0.0, 1 - sum(counts) / whole)]
 
     return {lang: (shares(counts[:len(CLASSES)], chars), shares(counts[len(CLASSES):], words) if lang in COMMON_WORDS else None)
-            for lang, chars, words, *counts in rows if words}
+            for lang, texts, chars, words, *counts in rows if texts >= MIN_TEXTS}
 
 
 def js_distance(counts: Column, whole: Column, reference: list[float]) -> Column:

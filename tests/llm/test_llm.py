@@ -196,6 +196,15 @@ def test_clean_texts_in_another_script_are_kept(spark):
     assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(12))
 
 
+def test_noise_does_not_vouch_for_itself(spark):
+    draw = random.Random(8)
+    digits = lambda: " ".join(str(draw.randrange(10 ** 6)) for _ in range(120))  # made-up noise
+    rows = [(i, prose(i, 150), "en") for i in range(9)] + [(9, digits(), "en"), (10, digits(), "yy")]
+    rows += [(11 + i, digits(), "zz") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(9))
+
+
 def test_license_expressions():
     value = lambda text: licenses.evaluate(licenses.to_postfix(text))
     assert licenses.to_postfix("MIT or Apache-2.0 and BSD-3-Clause") == ["MIT", "Apache-2.0", "BSD-3-Clause", "and", "or"]
