@@ -27,6 +27,7 @@ from cuadra.operators.list_edits import edit_lists, in_blocks
 from cuadra.sources import registers as reg
 from cuadra.sources.schemas import (INCIDENT_MODEL, REQUEST_MODEL, RESPONSIBILITY, RULE_MODEL,
                                     USER_MODEL, VALORES)
+from cuadra.sources.sinks import written
 
 CHANGE_COLUMNS = ["change_id", "register", "action", "doc_id", "received_at", "payload"]
 
@@ -273,13 +274,11 @@ def _removed_index() -> Column:
     return F.when(text.rlike(r"^-?[0-9]{1,9}$") & (text.cast("int") >= 0), text.cast("int"))
 
 
-def _list_edits(changes: DataFrame, *more: str) -> DataFrame:
-    """Additions and removals of responsibilities as edits of a list."""
+def _list_edit() -> list[Column]:
+    """An addition or removal of a responsibility as the edit of a list."""
     added = reg.conform_responsibility(F.from_json("payload", RESPONSIBILITY_PAYLOAD))
-    return changes.select(
-        "doc_id", F.col("change_id").alias("edit_id"), *more,
-        F.when(F.col("action") == "REMOVE_RESP", _removed_index()).alias("index"),
-        F.when(F.col("action") == "ADD_RESP", added).alias("item"))
+    return [F.when(F.col("action") == "REMOVE_RESP", _removed_index()).alias("index"),
+            F.when(F.col("action") == "ADD_RESP", added).alias("item")]
 
 
 def _since_replacement(steps: DataFrame) -> DataFrame:
@@ -296,7 +295,8 @@ def _since_replacement(steps: DataFrame) -> DataFrame:
 
 def decide_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Every change of the user register with ``reason`` (null when applied, but for
-    removals past the end of a list, which only the list's edits can tell)."""
+    removals past the end of a list, which only the list's edits can tell), and what
+    it does: ``row`` of a full replacement, ``index`` and ``item`` of a list's edit."""
     ch = feed(changes, "usuarios").withColumn("_p", F.from_json("payload", USER_PAYLOAD))
     action, named = F.col("action"), F.col("_p")["nombre_completo"].isNotNull()
     early = (F.when(F.col("doc_id").isNull(), "null_doc_id").when(F.col("_resent"), "resent")
@@ -306,12 +306,15 @@ def decide_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
     keys = stored.select(F.col("id_usuario").alias("doc_id"), F.lit(True).alias("_stored"))
     ch = ch.join(keys, "doc_id", "left").join(created, "doc_id", "left")
     known = F.coalesce(F.col("_stored"), F.col("_created") < F.col("change_id"), F.lit(False))
-    return ch.withColumn("reason", F.coalesce(
+    reason = F.coalesce(
         early,
         F.when(~action.isin("UPSERT", "UPDATE", "DELETE", "ADD_RESP", "REMOVE_RESP"), "unknown_action")
         .when((action != "UPSERT") & ~known, "unknown_key")
         .when(action.isin("UPSERT", "UPDATE") & ~named, "missing_required")
-        .when((action == "REMOVE_RESP") & _removed_index().isNull(), "bad_index")))
+        .when((action == "REMOVE_RESP") & _removed_index().isNull(), "bad_index"))
+    row = _user_row_from_payload(F.col("_p"), F.col("received_at"))
+    return ch.select("change_id", "register", "doc_id", "action", "received_at", reason.alias("reason"),
+                     F.when(action.isin("UPSERT", "UPDATE"), row).alias("row"), *_list_edit())
 
 
 def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> dict:
@@ -321,17 +324,15 @@ def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> d
 
     A full replacement starts a list of responsibilities of its own, and the edits
     of each list are folded in blocks, so no task holds a user's whole history."""
-    first = decide_users(stored, changes)
-    if cache:
-        first = first.persist()
-    replaces = F.col("action").isin("UPSERT", "UPDATE")
-    row = _user_row_from_payload(F.col("_p"), F.col("received_at"))
-    steps = first.filter(F.col("reason").isNull() & (F.col("action") != "DELETE")).withColumn("replaces", replaces)
-    steps = _since_replacement(in_blocks(_list_edits(steps, "replaces"), ["doc_id", "edit_id"]))
+    first = written(decide_users(stored, changes), "user_changes")
+    ok, replaces = F.col("reason").isNull(), F.col("row").isNotNull()
+    steps = first.filter(ok & (F.col("action") != "DELETE")).select(
+        "doc_id", F.col("change_id").alias("edit_id"), replaces.alias("replaces"), "index", "item")
+    steps = _since_replacement(in_blocks(steps, ["doc_id", "edit_id"]))
     lists = stored.select(F.col("id_usuario").alias("doc_id"), F.lit(FROM_STORED).cast("long").alias("since"),
                           F.col("responsabilidades").alias("items"))
-    lists = lists.unionByName(first.filter(F.col("reason").isNull() & replaces).select(
-        "doc_id", F.col("change_id").alias("since"), row["responsabilidades"].alias("items")))
+    lists = lists.unionByName(first.filter(ok & replaces).select(
+        "doc_id", F.col("change_id").alias("since"), F.col("row.responsabilidades").alias("items")))
     edited, past_end = edit_lists(lists, steps.filter(~F.col("replaces")), ["doc_id", "since"])
 
     past_end = past_end.select("doc_id", F.col("edit_id").alias("change_id"), F.lit("bad_index").alias("_past_end"))
@@ -339,7 +340,7 @@ def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> d
     if cache:
         decided = decided.persist()
     per_doc = decided.filter(F.col("reason").isNull()).groupBy("doc_id").agg(
-        F.max_by(F.when(replaces, row), F.when(replaces, F.col("change_id"))).alias("_rep"),
+        F.max_by("row", F.when(replaces, F.col("change_id"))).alias("_rep"),
         F.coalesce(F.max(F.when(replaces, F.col("change_id"))), F.lit(FROM_STORED)).alias("since"),
         F.max(F.when(F.col("action") == "DELETE", F.col("change_id"))).alias("_del_id"),
         F.max_by("received_at", "change_id").alias("_last_at"),
@@ -358,7 +359,7 @@ def apply_users(stored: DataFrame, changes: DataFrame, cache: bool = False) -> d
     stats = per_doc.select(F.lit("usuarios").alias("registro"), "doc_id", "last_change_id",
                            F.col("applied").cast("long").alias("applied"))
     return {"snapshot": snapshot, "refusals": refusals, "stats": stats,
-            "cached": [first, decided, per_doc] if cache else []}
+            "cached": [decided, per_doc] if cache else []}
 
 
 def edit_responsibilities(users: DataFrame, changes: DataFrame) -> DataFrame:
@@ -368,7 +369,8 @@ def edit_responsibilities(users: DataFrame, changes: DataFrame) -> DataFrame:
     ch = (changes.filter((F.col("register") == "usuarios") & F.col("action").isin("ADD_RESP", "REMOVE_RESP"))
           .join(lists, "doc_id", "left_semi"))
     usable = F.json_object_keys("payload").isNotNull() & ((F.col("action") == "ADD_RESP") | _removed_index().isNotNull())
-    edited, _ = edit_lists(lists, in_blocks(_list_edits(ch.filter(usable)), ["doc_id", "edit_id"]), ["doc_id"])
+    edits = ch.filter(usable).select("doc_id", F.col("change_id").alias("edit_id"), *_list_edit())
+    edited, _ = edit_lists(lists, in_blocks(edits, ["doc_id", "edit_id"]), ["doc_id"])
     return (lists.join(ch, "doc_id", "left_semi").join(edited.withColumnRenamed("items", "edited"), "doc_id", "left")
             .select(F.col("doc_id").alias("id_usuario"), F.coalesce("edited", "items").alias("responsabilidades")))
 

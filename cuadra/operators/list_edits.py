@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.ranking import global_position
+from cuadra.sources.sinks import written
 
 BLOCK_EDITS = 256   # most edits of one list that a group folds
 
@@ -34,7 +35,7 @@ def _nth_kept(dropped: Column, n: Column) -> Column:
 
 
 def _insert(dropped: Column, n: Column) -> Column:
-    return F.array_sort(F.concat(dropped, F.array(n)))
+    return F.sort_array(F.concat(dropped, F.array(n)))
 
 
 def _length_change(edits: Column) -> Column:
@@ -95,16 +96,17 @@ def edit_lists(lists: DataFrame, edits: DataFrame, keys: list[str]) -> tuple[Dat
     edits (``keys``, ``edit_id``)."""
     items_type = lists.schema["items"].dataType
     blocks = (edits.groupBy(*keys, "block")
-              .agg(F.array_sort(F.collect_list(F.struct("edit_id", "index", "item"))).alias("edits")))
+              .agg(F.sort_array(F.collect_list(F.struct("edit_id", "index", "item"))).alias("edits")))
     changes = blocks.select(*keys, F.struct("block", _length_change(F.col("edits")).alias("change")).alias("b"))
-    chained = changes.groupBy(*keys).agg(F.array_sort(F.collect_list("b")).alias("blocks"))
+    chained = changes.groupBy(*keys).agg(F.sort_array(F.collect_list("b")).alias("blocks"))
     firsts = (chained.join(lists.select(*keys, F.size("items").alias("length")), keys)
               .select(*keys, F.explode(_first_lengths(F.col("blocks"), F.col("length"))).alias("f"))
               .select(*keys, "f.block", "f.length"))
     effects = blocks.join(firsts, [*keys, "block"]).select(
         *keys, "block", _effect(F.col("edits"), F.col("length"), items_type).alias("effect"))
+    effects = written(effects, "list_edits")
     refused = effects.select(*keys, F.explode("effect.refused").alias("edit_id"))
-    per_list = effects.groupBy(*keys).agg(F.array_sort(F.collect_list(
+    per_list = effects.groupBy(*keys).agg(F.sort_array(F.collect_list(
         F.struct("block", "effect.gone", "effect.new"))).alias("effects"))
     edited = per_list.join(lists, keys).select(*keys, F.aggregate(
         "effects", F.col("items"), lambda items, e: F.concat(_without(items, e["gone"]), e["new"])).alias("items"))

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadra.session import new_run_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -32,6 +34,14 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return next((f"{folder}/{n}" for n in folder_names(spark, folder) if path_exists(spark, f"{folder}/{n}/_SUCCESS")), None)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back, so that
+    several results share the work and their plans start from a short scan."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_once(df: DataFrame, folder: str) -> str:
     """Write ``df`` below ``folder`` unless an earlier attempt finished, and
     return where the finished one lies. Every attempt has a folder of its own, so
