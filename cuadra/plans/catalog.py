@@ -1,6 +1,7 @@
 """Every runnable job by name: ``JOBS[name](spark, tables_folder) -> DataFrame``."""
 
 from cuadra.plans import changes as chg
+from cuadra.plans import loads
 from cuadra.plans import reconciliation as rec
 from cuadra.plans import registers as regs
 from cuadra.plans import streams
@@ -62,6 +63,9 @@ JOBS = {
     "apply_rule_changes": chg.run_apply_rule_changes,
     "apply_user_changes": chg.run_apply_user_changes, "apply_rules": val.run_apply_rules,
     "rule_failures_to_incidents": val.run_rule_failures_to_incidents,
+    "purge_repeated_loads": loads.purge_repeated_loads, "value_reconciliation": loads.reconcile_values,
+    "policy_master": loads.build_policy_master, "landed_column_profile": loads.run_landed_column_profile,
+    "premium_at_risk": loads.run_premium_at_risk,
     "landing_count_stream": streams.run_landing_count_stream,
     "incident_intake_stream": streams.run_incident_intake_stream,
     "change_feed_stream": streams.run_change_feed_stream,

@@ -30,6 +30,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
                            ("rfc", S), ("linea_negocio", S), ("ramo", S), ("subramo", S),
                            ("cve_producto", S), ("fec_emision", D), ("prima_centavos", L),
                            ("record", S), ("loaded_at", TS)),
+    "landed_row_batches": _struct(("entry_id", L), ("batch_id", L), ("row_id", L)),
     "control_totals": _struct(("id", L), ("esquema", S), ("database", S), ("tabla", S),
                               ("unloaded", L), ("copied", L), ("estatus", S),
                               ("fecha_ejecucion", TS), ("pipeline_run_id", S),

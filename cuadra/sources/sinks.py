@@ -53,6 +53,11 @@ def write_once(df: DataFrame, folder: str) -> str:
     return done
 
 
+def write_result(df: DataFrame, folder: str) -> DataFrame:
+    """``write_once`` and read back what counts."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_once(df, folder))
+
+
 def publish_snapshot(df: DataFrame, target: str, version: str) -> str:
     """Write ``df`` as version ``version`` of the snapshot at ``target``.
 

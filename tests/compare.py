@@ -8,7 +8,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ["manifest_lines", "landed_tables", "landed_rows", "control_totals", "control_runs", "incidents",
+TABLES = ["manifest_lines", "landed_tables", "landed_rows", "landed_row_batches", "control_totals", "control_runs", "incidents",
           "work_requests", "request_comments", "quality_rules", "gov_users", "register_changes"]
 
 
