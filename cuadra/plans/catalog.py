@@ -1,7 +1,7 @@
 """Every runnable job by name: ``JOBS[name](spark, tables_folder) -> DataFrame``."""
 
 from cuadra.plans import changes as chg
-from cuadra.plans import loads
+from cuadra.plans import casework, history, loads
 from cuadra.plans import reconciliation as rec
 from cuadra.plans import registers as regs
 from cuadra.plans import streams
@@ -66,6 +66,9 @@ JOBS = {
     "purge_repeated_loads": loads.purge_repeated_loads, "value_reconciliation": loads.reconcile_values,
     "policy_master": loads.build_policy_master, "landed_column_profile": loads.run_landed_column_profile,
     "premium_at_risk": loads.run_premium_at_risk,
+    "dashboard_daily_update": history.extend_daily_series, "owner_backlog_trend": history.run_owner_backlog_trend,
+    "assign_incidents": casework.assign_incidents, "escalation_notices": casework.escalation_notices,
+    "open_remediation_requests": casework.open_remediation_requests,
     "landing_count_stream": streams.run_landing_count_stream,
     "incident_intake_stream": streams.run_incident_intake_stream,
     "change_feed_stream": streams.run_change_feed_stream,

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import ts_literal, wall_text
 from cuadra.operators import rules
+from cuadra.operators.metrics import REPROCESSED_STATUS
 from cuadra.plans import defaults
+from cuadra.plans.casework import update_documents
 from cuadra.session import new_run_dir
 from cuadra.sources.schemas import TABLE_SCHEMAS
-from cuadra.sources.sinks import path_exists
+from cuadra.sources.sinks import path_exists, write_result
 from cuadra.sources.tables import Tables
 
 FAILURE_COLUMNS = ["row_id", "esquema", "tabla", "id_regla", "nombre_funcion", "severidad",
@@ -71,6 +73,30 @@ def suggest_corrections(spark: SparkSession, base: str, as_of: str = defaults.AS
                            rules.suggested_value().alias("valor_sugerido"))
 
 
+def revalidate_reload(checks: DataFrame, earlier: DataFrame, reloaded: DataFrame, stored: DataFrame,
+                      target: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Validate landed rows again after a corrected reload.
+
+    Returns every (row, rule) that fails in either load: closed if it now passes, else
+    detected, and ``nueva`` if it passed before. Writes the incident register ``stored``
+    with both loads' failures added and those that pass closed; other incidents stay."""
+    before = write_result(rules.apply_rules(checks, earlier), f"{target}/earlier_failures")
+    after = write_result(rules.apply_rules(checks, reloaded), f"{target}/reload_failures")
+    pair = ["row_id", "id_regla"]
+    both = (before.select(*pair, F.lit(True).alias("_before"))
+            .join(after.select(*pair, F.lit(True).alias("_after")), pair, "full"))
+    outcome = both.select(rules.incident_id().alias("id_bitacora"), *pair,
+                          F.when(F.col("_after"), "DETECTADA").otherwise(REPROCESSED_STATUS).alias("status"),
+                          F.col("_before").isNull().alias("nueva"))
+    failures = before.unionByName(after.join(before.select(*pair), pair, "left_anti"))
+    added = incident_documents(rules.failures_to_incidents(failures, stored.select("doc_id"), ts_literal(as_of)))
+    closed = outcome.filter(F.col("status") == REPROCESSED_STATUS).select(
+        F.col("id_bitacora").alias("doc_id"), "status", F.lit(False).alias("activo"),
+        wall_text(ts_literal(as_of), "yyyy-MM-dd'T'HH:mm:ss").alias("fec_actualizacion"))
+    write_result(update_documents(stored.unionByName(added), closed), f"{target}/incidents")
+    return outcome
+
+
 def run_rule_failures_to_incidents(spark: SparkSession, base: str, as_of: str = defaults.AS_OF,
                                    target: str | None = None) -> DataFrame:
     return rule_failures_to_incidents_job(spark, base, target or new_run_dir(spark, "incidents"), as_of)
