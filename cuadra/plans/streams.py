@@ -16,7 +16,7 @@ from cuadra.sources.tables import Tables
 from cuadra.streaming.changes import read_change_feed_state, start_change_feed_stream
 from cuadra.streaming.intake import read_intake_counts, start_incident_intake_stream
 from cuadra.streaming.landing import read_landing_counts, start_landing_count_stream
-from cuadra.streaming.state import table_glob
+from cuadra.streaming.versions import table_glob
 
 
 def run_landing_count_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """The register change feed applied continuously.
 
-Each micro-batch (the feed arrives in change_id order):
-1. drops exact resends of changes seen in earlier batches, using a table of
-   content hashes (sha-256 of the change without its id);
-2. applies the rest to the newest committed snapshot of each register with
-   the same set-at-a-time rules as the batch jobs;
-3. writes the four new snapshots, the refused changes (quarantine), the
-   per-document counters and the hash table as versions of this batch; the
-   four registers are independent and their Spark jobs run side by side,
-   and a register the batch does not touch keeps its newest snapshot.
-A replayed batch rewrites its own versions from the same predecessors, so
+Spark's streaming state tells exact resends apart: it keeps, for every content of a
+change, the first one that came and when. Each micro-batch (the feed arrives in
+change_id order) then
+
+1. writes the changes that are new in it;
+2. applies them to the newest snapshot of each register with the same set-at-a-time
+   rules as the batch jobs;
+3. publishes the new snapshots, the refused changes (quarantine) and what it applied to
+   each document; the four registers are independent and their Spark jobs run side by
+   side, and a register the batch does not touch keeps its newest snapshot.
+A replayed batch finds or repeats its own versions from the same predecessors, so
 nothing is applied twice or lost across restarts.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +26,28 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadra.operators import changes as chg
 from cuadra.sources.schemas import (INCIDENT_MODEL, REQUEST_MODEL, RULE_MODEL, TABLE_SCHEMAS,
                                     USER_MODEL)
-from cuadra.streaming.state import latest, write_version
+from cuadra.streaming.versions import all_versions, latest, write_version
 
 REGISTERS = ["incidencias", "pedimentos", "reglas", "usuarios"]
 MODELS = {"incidencias": INCIDENT_MODEL, "pedimentos": REQUEST_MODEL, "reglas": RULE_MODEL,
           "usuarios": USER_MODEL}
 KEYS = {"incidencias": "id_bitacora", "pedimentos": "id_pedimento", "reglas": "id_incidencia",
         "usuarios": "id_usuario"}
-SEEN = "seen_changes"
+NEW = "new_changes"
 STATS = "document_stats"
 QUARANTINE = "refused_changes"
-SEEN_SCHEMA = "_h string, _first bigint"
 STATS_SCHEMA = "registro string, doc_id string, last_change_id bigint, applied bigint"
 REFUSED_SCHEMA = "change_id bigint, registro string, doc_id string, action string, reason string"
 
 
-def content_hash() -> F.Column:
-    return F.sha2(F.to_json(F.struct("register", "action", "doc_id", "received_at", "payload")), 256)
+def without_resends(changes: DataFrame) -> DataFrame:
+    """The streamed changes whose content hasn't come before; of equal ones in a batch,
+    that with the lowest id. Within a micro-batch, Spark's current time is one fixed
+    value, so a content is new where its first and last arrival agree."""
+    content = F.sha2(F.to_json(F.struct("register", "action", "doc_id", "received_at", "payload")), 256)
+    seen = changes.withColumn("_now", F.current_timestamp()).groupBy(content.alias("_content")).agg(
+        F.min_by(F.struct(*chg.CHANGE_COLUMNS), "change_id").alias("_change"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+    return seen.filter(F.col("_first") == F.col("_last")).select("_change.*")
 
 
 def apply_on_snapshot(register: str, snapshot: DataFrame, changes: DataFrame) -> dict:
@@ -52,43 +59,24 @@ def apply_on_snapshot(register: str, snapshot: DataFrame, changes: DataFrame) ->
 
 def change_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str,
                       initial: dict[str, DataFrame]) -> None:
-    hashed = batch.withColumn("_h", content_hash())
-    seen = latest(spark, out_root, SEEN, SEEN_SCHEMA, before=batch_id)
-    seen = seen if seen is not None else spark.createDataFrame([], SEEN_SCHEMA)
-    fresh = hashed.join(seen, "_h", "left_anti").drop("_h").persist()
-    new_seen = (hashed.groupBy("_h").agg(F.min("change_id").alias("_first"))
-                .unionByName(seen).groupBy("_h").agg(F.min("_first").alias("_first")))
-    prev_stats = latest(spark, out_root, STATS, STATS_SCHEMA, before=batch_id)
-    prev_stats = prev_stats if prev_stats is not None else spark.createDataFrame([], STATS_SCHEMA)
-
-    def one_register(register: str) -> tuple[DataFrame, DataFrame] | None:
+    fresh = write_version(batch, out_root, NEW, batch_id)
+
+    def one_register(register: str) -> None:
         if fresh.filter(F.col("register") == register).limit(1).count() == 0:
-            return None  # untouched: its newest snapshot stays current as it is
+            return  # untouched: its newest snapshot stays current as it is
         prev = latest(spark, out_root, register, MODELS[register], before=batch_id)
         prev = prev if prev is not None else initial[register]
         out = apply_on_snapshot(register, prev, fresh)
         write_version(out["snapshot"].select(*[f.name for f in MODELS[register].fields]),
                       out_root, register, batch_id)
-        stats = write_version(out["stats"].select("registro", "doc_id", "last_change_id", "applied"),
-                              out_root, f"{STATS}_{register}", batch_id)
-        refused = write_version(out["refusals"], out_root, f"{QUARANTINE}_{register}", batch_id)
+        write_version(out["stats"].select("registro", "doc_id", "last_change_id", "applied"),
+                      out_root, f"{STATS}_{register}", batch_id)
+        write_version(out["refusals"], out_root, f"{QUARANTINE}_{register}", batch_id)
         chg.release(out)
-        return stats, refused
 
     # The four registers are independent: their jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(REGISTERS)) as pool:
-        seen_job = pool.submit(write_version, new_seen, out_root, SEEN, batch_id)
-        parts = list(pool.map(one_register, REGISTERS))
-        seen_job.result()
-    stats = prev_stats
-    for part in parts:
-        if part is not None:
-            stats = stats.unionByName(part[0])
-    merged = (stats.groupBy("registro", "doc_id")
-              .agg(F.max("last_change_id").alias("last_change_id"),
-                   F.sum("applied").cast("long").alias("applied")))
-    write_version(merged, out_root, STATS, batch_id)
-    fresh.unpersist()
+        list(pool.map(one_register, REGISTERS))
 
 
 def start_change_feed_stream(spark: SparkSession, source_path: str, initial: dict[str, DataFrame],
@@ -98,21 +86,20 @@ def start_change_feed_stream(spark: SparkSession, source_path: str, initial: dic
     reader = spark.readStream.schema(TABLE_SCHEMAS["register_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(source_path)
+    changes = without_resends(reader.parquet(source_path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         change_feed_batch(spark, batch, batch_id, out_root, initial)
 
-    return (changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (changes.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_change_feed_state(spark: SparkSession, out_root: str) -> DataFrame:
     """Per touched document: last applied change, final activo, applied count."""
-    stats = latest(spark, out_root, STATS, STATS_SCHEMA)
-    if stats is None:
-        return spark.createDataFrame([], "registro string, doc_id string, last_change_id bigint, "
-                                         "activo boolean, applied bigint")
+    stats = reduce(DataFrame.unionByName, [all_versions(spark, out_root, f"{STATS}_{r}", STATS_SCHEMA) for r in REGISTERS])
+    stats = stats.groupBy("registro", "doc_id").agg(F.max("last_change_id").alias("last_change_id"),
+                                                    F.sum("applied").cast("long").alias("applied"))
     actives = None
     for register in REGISTERS:
         snap = latest(spark, out_root, register, MODELS[register])
@@ -121,15 +108,12 @@ def read_change_feed_state(spark: SparkSession, out_root: str) -> DataFrame:
         part = snap.select(F.lit(register).alias("registro"),
                            F.col(KEYS[register]).alias("doc_id"), "activo")
         actives = part if actives is None else actives.unionByName(part)
+    if actives is None:
+        return stats.select("registro", "doc_id", "last_change_id", F.lit(None).cast("boolean").alias("activo"), "applied")
     return stats.join(actives, ["registro", "doc_id"], "left").select(
         "registro", "doc_id", "last_change_id", "activo", "applied")
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """Every refused change of every committed batch, with its reason."""
-    from cuadra.streaming.state import committed_batches
-    paths = [path for r in REGISTERS
-             for path in committed_batches(spark, out_root, f"{QUARANTINE}_{r}").values()]
-    if not paths:
-        return spark.createDataFrame([], REFUSED_SCHEMA)
-    return spark.read.schema(REFUSED_SCHEMA).parquet(*paths)
+    return reduce(DataFrame.unionByName, [all_versions(spark, out_root, f"{QUARANTINE}_{r}", REFUSED_SCHEMA) for r in REGISTERS])

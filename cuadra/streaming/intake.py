@@ -2,11 +2,10 @@
 feed streams in.
 
 A create is accepted when its id is not stored and it is the lowest
-change_id create of that id. Each micro-batch keeps, per new id, its
-earliest create so far (a state table) and adjusts the day/severity counts
-by the difference: +1 where an id's earliest create is new, -1 where it
-replaced a later one. Late rows land on their own day. State and counts are
-written as batch versions, so a replayed batch rewrites the same result.
+change_id create of that id. Spark's streaming state keeps each new id's earliest
+create; every micro-batch publishes only the ids whose earliest create it has seen or
+replaced, and readers take the earliest per id. Late rows land on their own day, and a
+replayed batch publishes the same rows.
 """
 
 from __future__ import annotations
@@ -16,40 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadra.sources.schemas import TABLE_SCHEMAS
-from cuadra.streaming.state import latest, write_version
+from cuadra.streaming.versions import all_versions, write_version
 
-STATE = "intake_first_create"
-COUNTS = "intake_counts"
-STATE_SCHEMA = "doc_id string, change_id bigint, dia date, severidad string"
-COUNTS_SCHEMA = "dia date, severidad string, altas bigint"
+FIRST = "first_creates"
+FIRST_SCHEMA = "doc_id string, change_id bigint, dia date, severidad string"
 
 
-def intake_batch(batch: DataFrame, stored_ids: DataFrame, prev_state: DataFrame | None,
-                 prev_counts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    spark = batch.sparkSession
-    prev_state = prev_state if prev_state is not None else spark.createDataFrame([], STATE_SCHEMA)
-    prev_counts = prev_counts if prev_counts is not None else spark.createDataFrame([], COUNTS_SCHEMA)
-    creates = (batch.filter((F.col("register") == "incidencias") & (F.col("action") == "CREATE")
-                            & F.col("doc_id").isNotNull())
-               .join(stored_ids, "doc_id", "left_anti"))
-    first = creates.groupBy("doc_id").agg(F.min_by(F.struct(
-        F.col("change_id"), F.to_date("received_at").alias("dia"),
-        F.get_json_object("payload", "$.severidad").alias("severidad")), F.col("change_id")).alias("c"))
-    j = first.join(prev_state.select("doc_id", F.struct("change_id", "dia", "severidad").alias("p")),
-                   "doc_id", "left")
-    changed = j.filter(F.col("p").isNull() | (F.col("c.change_id") < F.col("p.change_id")))
-    plus = changed.select(F.col("c.dia").alias("dia"), F.col("c.severidad").alias("severidad"),
-                          F.lit(1).cast("long").alias("d"))
-    minus = changed.filter(F.col("p").isNotNull()).select(
-        F.col("p.dia").alias("dia"), F.col("p.severidad").alias("severidad"),
-        F.lit(-1).cast("long").alias("d"))
-    deltas = plus.unionByName(minus).unionByName(prev_counts.select("dia", "severidad",
-                                                                    F.col("altas").alias("d")))
-    counts = (deltas.groupBy("dia", "severidad").agg(F.sum("d").cast("long").alias("altas"))
-              .filter(F.col("altas") > 0))
-    new_rows = changed.select("doc_id", "c.change_id", "c.dia", "c.severidad")
-    state = prev_state.join(new_rows.select("doc_id"), "doc_id", "left_anti").unionByName(new_rows)
-    return state, counts
+def first_creates(changes: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The earliest create of every incident that is not stored."""
+    creates = changes.filter((F.col("register") == "incidencias") & (F.col("action") == "CREATE") & F.col("doc_id").isNotNull())
+    created = F.struct("change_id", F.to_date("received_at").alias("dia"),
+                       F.get_json_object("payload", "$.severidad").alias("severidad"))
+    return (creates.join(stored_ids, "doc_id", "left_anti").groupBy("doc_id")
+            .agg(F.min_by(created, "change_id").alias("_c")).select("doc_id", "_c.*"))
 
 
 def start_incident_intake_stream(spark: SparkSession, source_path: str, stored_ids: DataFrame,
@@ -58,20 +36,16 @@ def start_incident_intake_stream(spark: SparkSession, source_path: str, stored_i
     reader = spark.readStream.schema(TABLE_SCHEMAS["register_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(source_path)
-    ids = stored_ids.select("doc_id").distinct()
+    firsts = first_creates(reader.parquet(source_path), stored_ids.select("doc_id"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev_state = latest(spark, out_root, STATE, STATE_SCHEMA, before=batch_id)
-        prev_counts = latest(spark, out_root, COUNTS, COUNTS_SCHEMA, before=batch_id)
-        state, counts = intake_batch(batch, ids, prev_state, prev_counts)
-        write_version(state, out_root, STATE, batch_id)
-        write_version(counts, out_root, COUNTS, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, out_root, FIRST, batch_id)
 
-    return (changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (firsts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_intake_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    df = latest(spark, out_root, COUNTS, COUNTS_SCHEMA)
-    return df if df is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    published = all_versions(spark, out_root, FIRST, FIRST_SCHEMA)
+    firsts = published.groupBy("doc_id").agg(F.min_by(F.struct("dia", "severidad"), "change_id").alias("_c"))
+    return firsts.groupBy("_c.dia", "_c.severidad").agg(F.count(F.lit(1)).alias("altas"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadra.functions.dates import reconciliation_cutoff
 from cuadra.sources.schemas import TABLE_SCHEMAS
-from cuadra.streaming.state import latest, write_version
+from cuadra.streaming.versions import latest, write_version
 
 RESULT = "landing_counts"
 

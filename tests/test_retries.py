@@ -10,7 +10,7 @@ from cuadra.plans import reconciliation as rec
 from cuadra.session import new_run_dir
 from cuadra.sources.manifest import manifest_scan
 from cuadra.sources.sinks import publish_snapshot, read_snapshot
-from cuadra.streaming.state import committed_batches, write_version
+from cuadra.streaming.versions import committed_batches, write_version
 
 AT = datetime.datetime(2025, 1, 1, 8)
 

@@ -88,3 +88,26 @@ def test_change_feed_matches_batch_jobs(spark, sf001, tmp_path, layout):
         want += res["stats"].join(act, "doc_id").select(
             "registro", "doc_id", "last_change_id", "activo", "applied").collect()
     assert got == sorted(map(tuple, want))
+
+
+def test_resends_are_applied_once_and_late_creates_move_their_day(spark, tmp_path):
+    """Made-up changes: a resend in the same file and one in the next, and an earlier create that comes late."""
+    import datetime as dt
+    from cuadra.sources.schemas import TABLE_SCHEMAS
+
+    def create(change_id, day, doc="INC-NEW"):
+        payload = '{"poliza_id_nk": "P", "severidad": "ALTA", "descripcion_error": "e", "valores": {}}'
+        return (change_id, "incidencias", "CREATE", doc, dt.datetime(2024, 5, day), payload)
+    src, batches = str(tmp_path / "feed"), [[create(5, 5), create(6, 5)], [create(7, 5), create(8, 6, "INC-2")], [create(2, 2)]]
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    initial = {"incidencias": reg.conform_incidents(t.incidents), "pedimentos": reg.conform_requests(t.work_requests),
+               "reglas": reg.conform_rules(t.quality_rules), "usuarios": reg.conform_users(t.gov_users)}
+    for rows in batches:  # every file is a run of its own: the state must survive restarts
+        spark.createDataFrame(rows, TABLE_SCHEMAS["register_changes"]).coalesce(1).write.mode("append").parquet(src)
+        start_change_feed_stream(spark, src, initial, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+        start_incident_intake_stream(spark, src, t.incidents, str(tmp_path / "in"), str(tmp_path / "in-ckpt")).awaitTermination()
+        if len(rows) == 2 and rows[0][0] == 7:
+            got = {r.doc_id: (r.last_change_id, r.applied) for r in read_change_feed_state(spark, str(tmp_path / "out")).collect()}
+            assert got == {"INC-NEW": (5, 1), "INC-2": (8, 1)}
+    assert sorted(map(tuple, read_intake_counts(spark, str(tmp_path / "in")).collect())) == [
+        (dt.date(2024, 5, 2), "ALTA", 1), (dt.date(2024, 5, 6), "ALTA", 1)]
