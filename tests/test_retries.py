@@ -10,7 +10,7 @@ from cuadra.plans import reconciliation as rec
 from cuadra.session import new_run_dir
 from cuadra.sources.manifest import manifest_scan
 from cuadra.sources.sinks import publish_snapshot, read_snapshot
-from cuadra.streaming.versions import committed_batches, write_version
+from cuadra.streaming.versions import all_versions, latest, write_version
 
 AT = datetime.datetime(2025, 1, 1, 8)
 
@@ -20,7 +20,8 @@ def test_files_of_an_interrupted_write_are_not_read(spark):
     # What an attempt that was stopped leaves behind: files without the marker.
     for folder in ("state/batch=3", "snap/version=a"):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/{folder}/attempt-0")
-    assert not committed_batches(spark, root, "state")
+    assert latest(spark, root, "state", rows.schema) is None
+    assert all_versions(spark, root, "state", rows.schema).count() == 0
     assert write_version(rows, root, "state", 3).count() == 5
     assert write_version(spark.range(9), root, "state", 3).count() == 5
     publish_snapshot(rows, f"{root}/snap", "a")
