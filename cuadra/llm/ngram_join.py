@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,9 +116,12 @@ def _places(ngrams: np.ndarray, last: np.ndarray, ranks: np.ndarray) -> np.ndarr
     return np.where(last[at] == ngrams, ranks[at], places)
 
 
-def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict[int, np.ndarray]]:
+def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict[int, np.ndarray], pa.Array]]:
+    """The distinct sets of some texts at a time, and a text of each."""
     for batch in (part for whole in batches for part in text_parts(whole)):
-        yield {_node(s): s for s in ngram_sets(batch.column("text"), size) if len(s)}
+        sets = ngram_sets(batch.column("text"), size)
+        rows = {_node(s): i for i, s in enumerate(sets) if len(s)}
+        yield {k: sets[i] for k, i in rows.items()}, batch.column("text").take(pa.array(rows.values(), pa.int64()))
 
 
 def _beginning(n: int, percent: int) -> tuple[int, int]:
@@ -132,7 +136,7 @@ def _beginnings(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
     and those to share. A task lists equal sets once."""
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for sets in _distinct_sets(batches, size):
+        for sets, _ in _distinct_sets(batches, size):
             first = {k: _in_order(s, last, ranks)[:_beginning(len(s), percent)[1]] for k, s in sets.items() if k not in seen}
             seen.update(first)
             lengths = [len(f) for f in first.values()]
@@ -144,15 +148,16 @@ def _beginnings(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
     return begin
 
 
-def _whole_sets(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
-    """Each set in the global order, with the place where its beginning ends."""
+def _set_texts(size: int, percent: int, last: np.ndarray, ranks: np.ndarray):
+    """A text of each set, with the place where the set's beginning ends. Compressed, a
+    text is a third of its n-grams' hashes, which do not compress."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _distinct_sets(batches, size):
-            ordered = [_in_order(s, last, ranks) for s in sets.values()]
-            ends = np.array([s[_beginning(len(s), percent)[1] - 1] for s in ordered], np.uint64)
+        packer = zstandard.ZstdCompressor(level=3)
+        for sets, texts in _distinct_sets(batches, size):
+            ends = np.array([_in_order(s, last, ranks)[_beginning(len(s), percent)[1] - 1] for s in sets.values()], np.uint64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(sets, pa.int64()), pa.array([s.tobytes() for s in ordered], pa.binary()),
-                pa.array(_places(ends, last, ranks), pa.int64())], names=["node", "ngrams", "end"])
+                pa.array(sets, pa.int64()), pa.array(map(packer.compress, texts.cast(pa.binary()).to_pylist()), pa.binary()),
+                pa.array(_places(ends, last, ranks), pa.int64())], names=["node", "packed", "end"])
     return whole
 
 
@@ -180,26 +185,28 @@ def walk_tree(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[i
     return found
 
 
-def _match(percent: int):
+def _match(size: int, percent: int):
     def match(rows: pa.Table) -> pa.Table:
         probe, nodes = rows["probe"][0].as_py(), rows["node"].to_pylist()
-        sets = [np.frombuffer(x, np.uint64) for x in rows["ngrams"].to_pylist()]
+        unpacker = zstandard.ZstdDecompressor()
+        texts = pa.array(map(unpacker.decompress, rows["packed"].to_pylist()), pa.binary()).cast(pa.string())
+        texts = pa.RecordBatch.from_arrays([texts], names=["text"])
+        sets = [s for part in text_parts(texts) for s in ngram_sets(part.column("text"), size)]
         found = [nodes[i] for i in walk_tree(sets[nodes.index(probe)], sets, percent) if nodes[i] != probe]
         return pa.table({"a": pa.array([probe] * len(found), pa.int64()), "b": pa.array(found, pa.int64())})
     return match
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (probe, node) whose sets are similar, as a, b. A probe
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (probe, node) whose sets are similar, as a, b. A probe
     with many partners gets several trees."""
-    pairs = stored(pairs, "candidate_pairs")  # read twice below
     trees = pairs.groupBy("probe").agg(F.ceil(F.count("*") / BLOCK).alias("trees"))
     dealt = pairs.join(trees, "probe").select(
         "probe", F.pmod(F.xxhash64("node"), "trees").alias("tree"), "node")
     probes = trees.select("probe", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).alias("tree"),
                           F.col("probe").alias("node"))
-    return stored(dealt.unionByName(probes).join(sets, "node").groupBy("probe", "tree")
-                  .applyInArrow(_match(percent), "a long, b long"), "similar_sets")
+    return stored(dealt.unionByName(probes).join(texts, "node").groupBy("probe", "tree")
+                  .applyInArrow(_match(size, percent), "a long, b long"), "similar_sets")
 
 
 def _may_link(n: str, m: str, common: Column, percent: int) -> Column:
@@ -254,35 +261,35 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     order = np.argsort(last)
     last, ranks = last[order], len(last) - order  # the most frequent n-gram goes last
 
-    # Beginnings move once: what finds the shared n-grams and what selects them read the
-    # same shuffle. Spark reuses it only where both need all its columns, hence the structs.
-    begun = texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, at int").repartition("ngram")
-    place = F.struct("node", "at")
-    shared = begun.groupBy("ngram").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a.node < b.node").select("ngram")
+    # Beginnings move once. An n-gram is shared if its first and last node differ.
+    of_ngram = Window.partitionBy("ngram")
+    begun = (texts.select("text").mapInArrow(_beginnings(size, percent, last, ranks), "ngram long, node long, at int")
+             .withColumns({"first": F.min("node").over(of_ngram), "last": F.max("node").over(of_ngram)})
+             .filter("first < last").select("ngram", "node", "at").distinct())
     n, of_node = F.col("n"), Window.partitionBy("node")
     one_begun = n - F.ceil(n * percent / 100) + 1
     most = F.least(n, n - one_begun - F.floor(n * SHARED_PERCENT / 100) + F.col("shared"))
     members = stored(
-        begun.join(shared, "ngram").distinct()
-        .withColumns({"shared": F.count("*").over(of_node), "earlier": F.row_number().over(of_node.orderBy("at")) - 1})
+        begun.withColumns({"shared": F.count("*").over(of_node), "earlier": F.row_number().over(of_node.orderBy("at")) - 1})
         .join(described.select("node", "n").distinct(), "node")
         .filter(F.col("shared") > F.floor(F.floor(n * percent / 100) * SHARED_PERCENT / 100))
         .select("ngram", "node", "n", "at", (F.col("at") < one_begun).alias("early"), most.alias("most"),
                 (most - F.col("earlier")).alias("rest")), "shared_ngrams")
     alike = stored(members.select("node").distinct(), "similar_nodes")
-    sets = stored(texts.select("text").mapInArrow(_whole_sets(size, percent, last, ranks), "node long, ngrams binary, end long")
+    sets = stored(texts.select("text").mapInArrow(_set_texts(size, percent, last, ranks), "node long, packed binary, end long")
                   .join(broadcast_if_small(alike), "node", "left_semi")
-                  .groupBy("node").agg(F.first("ngrams").alias("ngrams"), F.first("end").alias("end")), "similar_sets")
+                  .groupBy("node").agg(F.first("packed").alias("packed"), F.first("end").alias("end")), "similar_sets")
 
     middle = members.groupBy("ngram").agg(F.max(F.struct((F.col("most") / F.col("n")).alias("central"), "n", "node", "most")).alias("middle"))
-    pairs = (members.join(middle, "ngram")
+    pairs = stored(members.join(middle, "ngram")
              .filter((F.col("middle.node") != F.col("node"))
                      & _may_link("n", "middle.n", F.greatest("most", "middle.most"), percent))
-             .select(F.col("middle.node").alias("probe"), "node").distinct())
-    ends, sets = sets.select("node", "end"), sets.select("node", "ngrams")
-    links = _links(pairs, sets, percent)
+             .select(F.col("middle.node").alias("probe"), "node").distinct(), "candidate_pairs")
+    ends, sets = sets.select("node", "end"), sets.select("node", "packed")
+    links = _links(pairs, sets, size, percent)
     rest = _unjoined_pairs(members, ends, connected_components(links), percent)
-    links = links.unionByName(_links(rest.join(pairs, ["probe", "node"], "left_anti"), sets, percent))
+    rest = stored(rest.join(pairs, ["probe", "node"], "left_anti"), "candidate_pairs")
+    links = links.unionByName(_links(rest, sets, size, percent))
     roots = connected_components(links)
 
     placed = described.drop("frequent").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -344,3 +344,22 @@ def test_empty_tables(spark, spec):
                quality.judge(docs), licenses.scan_licenses(docs), html_text.extract_text(pages), chat.format_chats(turns),
                warc.read_archives(warc.write_archives(pages, new_run_dir(spark, "w")))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_beginnings_move_once_and_sets_travel_as_texts(spark, monkeypatch):
+    """The join writes a text of each set, less than its n-grams' hashes, and makes each set's beginning once."""
+    written, common_stored = {}, ngram_join.stored
+
+    def stored(df, job):
+        found = common_stored(df, job)
+        written.setdefault(job, []).append((df._jdf.queryExecution().optimizedPlan().toString(), found))
+        return found
+
+    monkeypatch.setattr(ngram_join, "stored", stored)
+    text = prose(5, 400)
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+    assert written["shared_ngrams"][0][0].count("MapInArrow") == 1
+    sets = written["similar_sets"][0][1].drop("node", "end").collect()
+    assert len(sets) == 2 and all(len(r[0]) < 8 * 397 / 2 for r in sets)
