@@ -44,13 +44,18 @@ def _compress(bounds: list[int], end_id: int):
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            texts = [(x or b"") + ending for x in batch.column("ids").to_pylist()]
+            sizes, checksums, packed = [], [], []
+            for ids in batch.column("ids"):  # one document at a time, so that a batch's ids are not copied together
+                text = (ids.as_py() or b"") + ending
+                sizes.append(len(text))
+                checksums.append(xxhash.xxh64_intdigest(text) & 0xFFFFFFFF)
+                # The compressor's result keeps a buffer as large as its input; a copy does not.
+                packed.append(bytes(memoryview(packer.compress(text))))
             files = np.searchsorted(bounds, [bounds[0] if k is None else k for k in keys]) if bounds else [0] * len(keys)
             yield pa.RecordBatch.from_arrays([
                 pa.array([0 if k is None else f for k, f in zip(keys, files)], pa.int32()),
-                batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
-                pa.array([xxhash.xxh64_intdigest(t) & 0xFFFFFFFF for t in texts], pa.int64()),
-                pa.array(map(packer.compress, texts), pa.binary())],
+                batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                pa.array(checksums, pa.int64()), pa.array(packed, pa.binary())],
                 names=["file", "doc_id", "content", "checksum", "frame"])
     return compress
 

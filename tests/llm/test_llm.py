@@ -9,8 +9,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -363,3 +365,13 @@ def test_beginnings_move_once_and_sets_travel_as_texts(spark, monkeypatch):
     assert written["shared_ngrams"][0][0].count("MapInArrow") == 1
     sets = written["similar_sets"][0][1].drop("node", "end").collect()
     assert len(sets) == 2 and all(len(r[0]) < 8 * 397 / 2 for r in sets)
+
+
+def test_token_files_hold_one_document_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "ids": [bytes(400_000)] * 50})
+    tracemalloc.start()
+    frames = [r for b in token_files._compress([], 2)([batch]) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["content"] for r in frames] == [400_004] * 50
+    assert peak < 4_000_000
