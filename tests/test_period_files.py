@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.rules import suggested_value
 from cuadra.plans.reconciliation import reconcile_files_job
+from cuadra.sources.catalog import LISTING_TASKS, separate_table_counts
 
 
 def test_files_and_separate_tables(spark, tmp_path):
@@ -27,6 +28,23 @@ def test_files_and_separate_tables(spark, tmp_path):
     assert [(r.tabla, r.copied, r.observaciones) for r in none] == [("polizas", 0, "Tabla no encontrada en insumos_202411")]
 
 
+def test_few_tasks_list_many_tables(spark, tmp_path):
+    many = 2 * spark.sparkContext.defaultParallelism + 40
+    spark.range(many).withColumn("t", F.col("id")).write.partitionBy("t").parquet(f"{tmp_path}/written")
+    (tmp_path / "tables").mkdir()
+    for i in range(many):
+        (tmp_path / "written" / f"t={i}").rename(tmp_path / "tables" / f"t{i}")
+    usual = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup(str(tmp_path), "")
+    counts = separate_table_counts(spark, str(tmp_path), "tables")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    known = spark.sparkContext.statusTracker()
+    stages = [known.getStageInfo(s) for j in known.getJobIdsForGroup(str(tmp_path)) for s in known.getJobInfo(j).stageIds]
+    assert 0 < sum(s.numTasks for s in stages) < many
+    assert spark.conf.get(LISTING_TASKS) == usual
+    assert {r.tabla: r.row_count for r in counts.collect()} == {f"t{i}": 1 for i in range(many)}
+
+
 def test_suggested_values(spark):
     wanted = [("fn_ramo_catalogo", " vidda", "VIDA"), ("fn_ramo_catalogo", "danos", "DAÑOS"), ("fn_ramo_catalogo", "Gmm ", "GMM"),
               ("fn_ramo_catalogo", "", None), ("fn_ramo_catalogo", None, None), ("fn_ramo_catalogo", "hogar", None),
